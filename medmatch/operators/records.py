@@ -7,7 +7,7 @@ is not null.  Repeated lines and repeated ids stay as separate rows; the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER_COLUMNS = [
@@ -22,24 +22,36 @@ PROFILE_TEXT_COLUMNS = [
 GRADE_TO_RATING = {"3": 5, "4": 4, "5": 3, "6": 2, "7": 1}
 
 
-def valid_orders(orders: DataFrame) -> DataFrame:
-    """Active orders (status exactly '0') with a diagnosis and a disease direction."""
-    keep = (
+def valid_order_condition() -> Column:
+    """Active (status exactly '0') with a diagnosis and a disease direction."""
+    return (
         F.col("diagnosis").isNotNull()
         & F.col("direction").isNotNull()
         & (F.col("status") == F.lit("0"))
     )
-    return orders.where(keep).select(*ORDER_COLUMNS)
 
 
-def valid_feedback(feedback: DataFrame, grades=tuple(GRADE_TO_RATING)) -> DataFrame:
-    """Feedback about an expert (target '2') naming an order, with a grade 3..7."""
-    keep = (
+def valid_feedback_condition(grades=tuple(GRADE_TO_RATING)) -> Column:
+    """About an expert (target '2'), naming an order, with a grade 3..7."""
+    return (
         F.col("order_id").isNotNull()
         & F.col("grade").isin(list(grades))
         & (F.col("target") == F.lit("2"))
     )
-    return feedback.where(keep).select(*FEEDBACK_COLUMNS)
+
+
+def active_doctor_condition() -> Column:
+    return F.col("status") == F.lit("0")
+
+
+def valid_orders(orders: DataFrame) -> DataFrame:
+    """Active orders (status exactly '0') with a diagnosis and a disease direction."""
+    return orders.where(valid_order_condition()).select(*ORDER_COLUMNS)
+
+
+def valid_feedback(feedback: DataFrame, grades=tuple(GRADE_TO_RATING)) -> DataFrame:
+    """Feedback about an expert (target '2') naming an order, with a grade 3..7."""
+    return feedback.where(valid_feedback_condition(grades)).select(*FEEDBACK_COLUMNS)
 
 
 def feedback_by_role(valid: DataFrame, role: str) -> DataFrame:

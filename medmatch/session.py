@@ -20,6 +20,7 @@ def build_session(
     master: str = "local[*]",
     shuffle_partitions: int = 8,
     app_name: str = "medmatch",
+    driver_memory: str = "8g",
     extra_conf: dict | None = None,
 ) -> SparkSession:
     """A session with adaptive execution and skew-join splitting switched on."""
@@ -33,6 +34,8 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
@@ -59,12 +62,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder below the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    path = os.path.join(base, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path; other paths unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
     if path.startswith("file:"):
-        return path
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+        return path[len("file:"):]
     return path
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder name below the shared folder for one run of one job."""
+    base = local_path(shared_dir(spark))
+    return os.path.join(base, "runs", f"{job}-{uuid.uuid4().hex[:12]}")

@@ -93,16 +93,24 @@ def field_count(line_col="line"):
     return F.size(export_fields(line_col))
 
 
-def read_export(lines: DataFrame, layout: ExportLayout) -> DataFrame:
-    """Keep lines with exactly ``layout.n_fields`` fields and name the fields we use."""
+def parse_export(lines: DataFrame, layout: ExportLayout) -> DataFrame:
+    """Every line with its named fields and ``_well_formed`` (exact field count)."""
     parsed = lines.select("line_no", export_fields("line").alias("_fields"))
-    kept = parsed.where(F.size("_fields") == layout.n_fields)
     cols = [
         null_if_sentinel(F.get(F.col("_fields"), pos)).alias(name)
         for name, pos in layout.columns
     ]
-    out = kept.select(F.col("line_no").cast("long").alias("line_no"), *cols)
-    return out.to(layout.schema())
+    return parsed.select(
+        F.col("line_no").cast("long").alias("line_no"),
+        *cols,
+        (F.size("_fields") == layout.n_fields).alias("_well_formed"),
+    )
+
+
+def read_export(lines: DataFrame, layout: ExportLayout) -> DataFrame:
+    """Keep lines with exactly ``layout.n_fields`` fields and name the fields we use."""
+    kept = parse_export(lines, layout).where(F.col("_well_formed")).drop("_well_formed")
+    return kept.to(layout.schema())
 
 
 def read_order_export(lines: DataFrame) -> DataFrame:
