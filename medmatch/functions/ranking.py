@@ -2,8 +2,8 @@
 
 ``dense_index`` numbers rows 0..n-1 in a total order without funnelling the
 table through one partition: the rows are range-partitioned on the key,
-sorted inside each partition and materialised once with a reliable
-checkpoint, so the range bounds cannot shift between the two passes.  Each
+sorted inside each partition and stored once in the shared folder, so the
+range bounds cannot shift between the two passes.  Each
 row's place inside its partition comes from ``monotonically_increasing_id``
 (partition id in the upper bits, row number in the lower 33 bits) and the
 partition's starting offset from a running sum over one count per partition.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medmatch.session import shared_dir
+from medmatch.sources.tables import stage
 
 
 def dense_index(
@@ -29,15 +29,14 @@ def dense_index(
     The result does not depend on the input's partitioning or file order.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n_parts, F.col(order_col))
         .sortWithinPartitions(order_col)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ranged = stage(ranged, "dense-index")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so this small window is bounded by the partition count.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

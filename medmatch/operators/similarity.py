@@ -7,11 +7,15 @@ the document norm.
 Pairwise similarity never joins every posting of a feature with every other
 posting of it, which would be quadratic in the feature's document frequency.
 Instead it uses exact prefix filtering (Bayardo, Ma and Srikant, WWW 2007):
-with unit vectors and features in a global order of falling document
-frequency, a document's leading features whose cumulative squared weight
-stays below t^2 cannot on their own lift a dot product to t.  Only the
-remaining, rarer features are indexed, queries probe that index with all
-their features, and each candidate pair is rescored exactly.
+with unit vectors and features in one global order of falling document
+frequency, a document's leading (frequent, low-weight) features whose
+cumulative squared weight stays below t^2 are left out of its index.  If
+two documents reach cosine t they share a feature that both of them index:
+otherwise every common feature lies in the left-out part of the document
+whose index ends first in the global order, and the dot product stays
+below that part's norm, which is below t.  So candidates come from joining
+the two indexes, which hold mostly rare features, and each candidate pair is
+rescored exactly from the full vectors.
 
 Top-k per query (zero scores included) runs the same filter in a cascade of
 falling thresholds: queries that already have k pairs at or above the current
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 
 from medmatch.functions.ranking import top_k_per_group
 from medmatch.operators.tfidf import unseen_idf
-from medmatch.session import shared_dir
+from medmatch.sources.tables import stage
 
 
 def query_weights(query_tokens: DataFrame, idf: DataFrame, n_docs: int, feature: str = "term") -> DataFrame:
@@ -85,14 +89,22 @@ def unit_vectors(weights: DataFrame, doc_col: str = "line_no", feature: str = "t
     )
 
 
-def prefix_index(unit: DataFrame, threshold: float, doc_col: str, feature: str) -> DataFrame:
+def feature_order(unit: DataFrame, feature: str) -> DataFrame:
+    """Document frequency of each feature: the key of the global feature order."""
+    return unit.groupBy(feature).agg(F.count(F.lit(1)).alias("_df"))
+
+
+def prefix_index(
+    unit: DataFrame, threshold: float, doc_col: str, feature: str, order: DataFrame | None = None
+) -> DataFrame:
     """Entries of each document outside its leading low-norm prefix, for threshold t.
 
-    Features are ordered by falling document frequency, then by value.  An
-    entry is indexed once the running sum of squares including it reaches t^2.
+    Features are ordered by falling document frequency (``order``), then by
+    value; a feature missing from ``order`` sorts last.  An entry is indexed
+    once the running sum of squares including it reaches t^2.
     """
-    df = unit.groupBy(feature).agg(F.count(F.lit(1)).alias("_df"))
-    ordered = unit.join(df, feature)
+    df = feature_order(unit, feature) if order is None else order
+    ordered = unit.join(df, feature, "left").withColumn("_df", F.coalesce(F.col("_df"), F.lit(0)))
     w = (
         Window.partitionBy(doc_col)
         .orderBy(F.col("_df").desc(), F.col(feature).asc())
@@ -137,11 +149,10 @@ def all_pairs_cosine(
         raise ValueError("all_pairs_cosine needs a positive min_score")
     unit = _rename(unit_vectors(weights, doc_col, feature), doc_col, feature)
     unit = unit.persist(StorageLevel.MEMORY_AND_DISK)
-    index = prefix_index(unit, min_score, "_doc", "_f")
-    probe = unit.select(F.col("_doc").alias("q"), "_f")
-    indexed = index.select(F.col("_doc").alias("d"), "_f")
-    cand = probe.join(indexed, "_f").where(F.col("q") != F.col("d"))
-    pairs = cand.select(F.least("q", "d").alias("q"), F.greatest("q", "d").alias("d")).distinct()
+    index = prefix_index(unit, min_score, "_doc", "_f").persist(StorageLevel.MEMORY_AND_DISK)
+    left = index.select(F.col("_doc").alias("q"), "_f")
+    right = index.select(F.col("_doc").alias("d"), "_f")
+    pairs = left.join(right, "_f").where(F.col("q") < F.col("d")).select("q", "d").distinct()
     maps = vector_maps(unit, "_doc", "_f")
     scored = score_pairs(pairs, maps, maps).where(F.col("score") >= min_score)
     return scored.select(
@@ -164,32 +175,32 @@ def top_k_cosine(
     smaller target key, and a query with zero norm gets no rows.  Returns
     ``(q, rank, d, score)``.
     """
-    shared_dir(query_weights_long.sparkSession)
     q_unit = _rename(unit_vectors(query_weights_long, doc_col, feature), doc_col, feature)
     t_unit = _rename(unit_vectors(target_weights, doc_col, feature), doc_col, feature)
     q_unit = q_unit.persist(StorageLevel.MEMORY_AND_DISK)
     t_unit = t_unit.persist(StorageLevel.MEMORY_AND_DISK)
     q_maps = vector_maps(q_unit, "_doc", "_f").persist(StorageLevel.MEMORY_AND_DISK)
     t_maps = vector_maps(t_unit, "_doc", "_f").persist(StorageLevel.MEMORY_AND_DISK)
-    probe_all = q_unit.select(F.col("_doc").alias("q"), "_f")
+    order = feature_order(t_unit, "_f").persist(StorageLevel.MEMORY_AND_DISK)
 
-    # Each round is checkpointed to the shared folder: it cuts the growing
-    # lineage and lets a lost executor restart from the last round.
-    open_queries = q_maps.select(F.col("_doc").alias("q")).checkpoint(eager=True)
+    # Each round is stored in the shared folder: it cuts the growing lineage
+    # and lets a lost executor restart from the last round.
+    open_queries = stage(q_maps.select(F.col("_doc").alias("q")), "topk-open")
     finished: list[DataFrame] = []
     for t in thresholds:
-        if open_queries.isEmpty():
+        if open_queries.count() == 0:
             break
-        index = prefix_index(t_unit, t, "_doc", "_f").select(F.col("_doc").alias("d"), "_f")
-        probe = probe_all.join(open_queries, "q", "left_semi")
+        index = prefix_index(t_unit, t, "_doc", "_f", order).select(F.col("_doc").alias("d"), "_f")
+        open_unit = q_unit.join(open_queries.withColumnRenamed("q", "_doc"), "_doc", "left_semi")
+        probe = prefix_index(open_unit, t, "_doc", "_f", order).select(F.col("_doc").alias("q"), "_f")
         cand = probe.join(index, "_f").select("q", "d")
         if exclude_self:
             cand = cand.where(F.col("q") != F.col("d"))
         scored = score_pairs(cand.distinct(), q_maps, t_maps).where(F.col("score") >= t)
-        scored = scored.checkpoint(eager=True)
+        scored = stage(scored, "topk-scored")
         done = scored.groupBy("q").count().where(F.col("count") >= k).select("q")
-        finished.append(scored.join(done, "q", "left_semi").checkpoint(eager=True))
-        open_queries = open_queries.join(done, "q", "left_anti").checkpoint(eager=True)
+        finished.append(scored.join(done, "q", "left_semi"))
+        open_queries = stage(open_queries.join(done, "q", "left_anti"), "topk-open")
 
     # Queries still open: every target sharing a feature, plus zero-score fill.
     probe = q_unit.join(open_queries, F.col("_doc") == F.col("q"), "left_semi").select(

@@ -26,6 +26,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Store an intermediate result below the session's shared folder and read it back.
+
+    This computes the plan once (unlike an eager ``checkpoint()``, which runs
+    an uncached plan a second time to write it), cuts the lineage, and keeps
+    the data on shared storage where a restarted task can read it.
+    """
+    from medmatch.session import new_run_dir
+
+    return write_table(df, new_run_dir(df.sparkSession, label))
+
+
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write one text column as a folder of text files, one value per line."""
     lines.select(column).write.mode("overwrite").text(path)
