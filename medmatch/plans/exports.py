@@ -124,3 +124,120 @@ def grade_to_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_rows(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
     return records.head_rows(inputs.valid_orders(spark, data_dir), n)
+
+
+# --- Reference SQL ---------------------------------------------------------------------------
+# DuckDB statements over the raw line tables (registered as views under their
+# table names) that state what the jobs above return.  They are independent
+# restatements of the same rules, used by the tests to check the Spark plans.
+
+# Fields of a line: split on every comma, trailing empty pieces dropped; a
+# line made only of commas has no field and a blank line has one empty field.
+EXPORT_FIELDS_SQL = (
+    "CASE WHEN regexp_matches(line, '^,+$') THEN []::VARCHAR[] "
+    "ELSE string_split(regexp_replace(line, ',+$', ''), ',') END"
+)
+
+PARSED_EXPORTS_SQL = f"""
+orders AS (
+  SELECT line_no,
+         nullif(f[1], 'NULL') AS order_id, nullif(f[3], 'NULL') AS user_id,
+         nullif(f[12], 'NULL') AS purpose, nullif(f[13], 'NULL') AS hospital_id,
+         nullif(f[26], 'NULL') AS status, nullif(f[31], 'NULL') AS diagnosis,
+         nullif(f[32], 'NULL') AS direction, nullif(f[36], 'NULL') AS expert_id
+  FROM (SELECT line_no, {EXPORT_FIELDS_SQL} AS f FROM consult_order_lines)
+  WHERE len(f) = 36
+),
+feedback AS (
+  SELECT line_no,
+         nullif(f[2], 'NULL') AS user_id, nullif(f[3], 'NULL') AS role,
+         nullif(f[8], 'NULL') AS comment, nullif(f[9], 'NULL') AS order_id,
+         nullif(f[10], 'NULL') AS target, nullif(f[11], 'NULL') AS grade
+  FROM (SELECT line_no, {EXPORT_FIELDS_SQL} AS f FROM feedback_lines)
+  WHERE len(f) = 18
+),
+doctors AS (
+  SELECT line_no,
+         nullif(f[1], 'NULL') AS doctor_id, nullif(f[12], 'NULL') AS specialty,
+         nullif(f[20], 'NULL') AS department, nullif(f[21], 'NULL') AS std_department,
+         nullif(f[24], 'NULL') AS bio, nullif(f[28], 'NULL') AS sub_direction,
+         nullif(f[29], 'NULL') AS diseases, nullif(f[32], 'NULL') AS expert_code,
+         nullif(f[34], 'NULL') AS status
+  FROM (SELECT line_no, {EXPORT_FIELDS_SQL} AS f FROM doctor_lines)
+  WHERE len(f) = 43
+),
+valid_orders AS (
+  SELECT line_no, order_id, user_id, purpose, hospital_id, diagnosis, direction, expert_id
+  FROM orders
+  WHERE diagnosis IS NOT NULL AND direction IS NOT NULL AND status = '0'
+),
+valid_feedback AS (
+  SELECT * FROM feedback
+  WHERE order_id IS NOT NULL AND grade IN ('3', '4', '5', '6', '7') AND target = '2'
+),
+requester_feedback AS (
+  SELECT line_no, user_id, comment, order_id, grade FROM valid_feedback WHERE role = '1'
+),
+feedback_triples AS (
+  SELECT line_no, order_id, user_id, grade FROM requester_feedback
+  WHERE order_id IS NOT NULL AND user_id IS NOT NULL AND grade IS NOT NULL
+),
+order_expert_pairs AS (
+  SELECT line_no, order_id, expert_id FROM valid_orders
+  WHERE order_id IS NOT NULL AND expert_id IS NOT NULL
+),
+expert_profiles AS (
+  SELECT line_no, doctor_id, specialty, department, std_department, bio, sub_direction, diseases
+  FROM doctors WHERE status = '0' AND expert_code IS DISTINCT FROM '-1'
+)"""
+
+READ_ORDER_EXPORT_SQL = f"WITH {PARSED_EXPORTS_SQL} SELECT * FROM orders"
+READ_FEEDBACK_EXPORT_SQL = f"WITH {PARSED_EXPORTS_SQL} SELECT * FROM feedback"
+READ_DOCTOR_EXPORT_SQL = f"WITH {PARSED_EXPORTS_SQL} SELECT * FROM doctors"
+
+QUARANTINED_LINES_SQL = f"""
+SELECT export, line_no, field_count, line FROM (
+  SELECT 'orders' AS export, line_no, len({EXPORT_FIELDS_SQL})::INT AS field_count, line, 36 AS expected
+  FROM consult_order_lines
+  UNION ALL
+  SELECT 'feedback', line_no, len({EXPORT_FIELDS_SQL})::INT, line, 18 FROM feedback_lines
+  UNION ALL
+  SELECT 'doctors', line_no, len({EXPORT_FIELDS_SQL})::INT, line, 43 FROM doctor_lines
+) WHERE field_count <> expected
+"""
+
+EXPORT_OUTCOME_COUNTS_SQL = f"""
+WITH {PARSED_EXPORTS_SQL},
+line_counts AS (
+  SELECT 'orders' AS export, count(*) AS n FROM consult_order_lines
+  UNION ALL SELECT 'feedback', count(*) FROM feedback_lines
+  UNION ALL SELECT 'doctors', count(*) FROM doctor_lines
+),
+kept AS (
+  SELECT 'orders' AS export, count(*) AS parsed, (SELECT count(*) FROM valid_orders) AS valid FROM orders
+  UNION ALL SELECT 'feedback', count(*), (SELECT count(*) FROM valid_feedback) FROM feedback
+  UNION ALL SELECT 'doctors', count(*), count(*) FILTER (WHERE status = '0') FROM doctors
+)
+SELECT l.export, o.outcome,
+       CASE o.outcome WHEN 'malformed' THEN l.n - k.parsed
+                      WHEN 'filtered' THEN k.parsed - k.valid
+                      ELSE k.valid END::BIGINT AS lines
+FROM line_counts l JOIN kept k USING (export)
+CROSS JOIN (VALUES ('malformed'), ('filtered'), ('valid')) AS o(outcome)
+"""
+
+VALID_ORDERS_SQL = f"WITH {PARSED_EXPORTS_SQL} SELECT * FROM valid_orders"
+VALID_FEEDBACK_SQL = f"WITH {PARSED_EXPORTS_SQL} SELECT * FROM valid_feedback"
+REQUESTER_FEEDBACK_SQL = f"WITH {PARSED_EXPORTS_SQL} SELECT * FROM requester_feedback"
+EXPERT_FEEDBACK_SQL = f"""WITH {PARSED_EXPORTS_SQL}
+SELECT line_no, user_id, comment, order_id, grade FROM valid_feedback WHERE role = '2'"""
+EXPERT_PROFILES_SQL = f"WITH {PARSED_EXPORTS_SQL} SELECT * FROM expert_profiles"
+ORDINARY_DOCTORS_SQL = f"""WITH {PARSED_EXPORTS_SQL}
+SELECT line_no, doctor_id, expert_code, status FROM doctors WHERE expert_code = '-1' AND status = '0'"""
+FEEDBACK_TRIPLES_SQL = f"WITH {PARSED_EXPORTS_SQL} SELECT * FROM feedback_triples"
+ORDER_EXPERT_PAIRS_SQL = f"WITH {PARSED_EXPORTS_SQL} SELECT * FROM order_expert_pairs"
+ORDER_TEXT_SQL = f"""WITH {PARSED_EXPORTS_SQL}
+SELECT line_no, order_id, concat_ws(' ', purpose, diagnosis, direction) AS text FROM valid_orders"""
+GRADE_TO_RATING_SQL = f"""WITH {PARSED_EXPORTS_SQL}
+SELECT line_no, order_id, user_id, (8 - CAST(grade AS INT))::INT AS rating FROM feedback_triples"""
+HEAD_ROWS_SQL = f"WITH {PARSED_EXPORTS_SQL} SELECT * FROM valid_orders ORDER BY line_no LIMIT 7"
