@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from medmatch.functions.columns import dot
 from medmatch.operators import blocked, collaborative, evaluation, ids, records
 from medmatch.plans import inputs
+from medmatch.plans.exports import PARSED_EXPORTS_SQL
 from medmatch.session import new_run_dir
 from medmatch.sources.tables import read_table, write_table
 
@@ -251,3 +252,117 @@ def als_ranking_metrics_job(
     ranks = write_table(ranks, os.path.join(out_dir, "rankings"))
     metrics = evaluation.ranking_metrics(ranks, ratings, k)
     return metrics.select("map", F.col("map_at_k").alias(f"map_at_{k}"))
+
+
+# --- Reference SQL ---------------------------------------------------------------------------
+# DuckDB statements over the raw tables that state what the exact jobs above
+# return; the tests compare the Spark plans with them.
+
+DOCTOR_KEYS_SQL = """
+doctor_keys AS (
+  SELECT DISTINCT CASE WHEN strpos(line, ',') = 0 THEN line
+                       ELSE substr(line, 1, strpos(line, ',') - 1) END AS doctor_key
+  FROM doctor_lines
+),
+id_dictionary AS (
+  SELECT doctor_key, (row_number() OVER (ORDER BY doctor_key) - 1)::INT AS idx FROM doctor_keys
+)"""
+
+MATCHED_FEEDBACK_SQL = """
+feedback_with_expert AS (
+  SELECT f.line_no AS fb_line_no, o.line_no AS order_line_no, f.user_id, o.expert_id, f.grade
+  FROM feedback_triples f JOIN order_expert_pairs o ON f.order_id = o.order_id
+),
+ratings AS (
+  SELECT m.fb_line_no, m.order_line_no, u.idx AS "user", i.idx AS item,
+         (8 - CAST(m.grade AS INT))::DOUBLE AS rating
+  FROM feedback_with_expert m
+  JOIN id_dictionary u ON m.user_id = u.doctor_key
+  JOIN id_dictionary i ON m.expert_id = i.doctor_key
+)"""
+
+DISTINCT_DOCTOR_KEYS_SQL = f"WITH {DOCTOR_KEYS_SQL} SELECT doctor_key FROM doctor_keys"
+DOCTOR_ID_DICTIONARY_SQL = f"WITH {DOCTOR_KEYS_SQL} SELECT doctor_key, idx FROM id_dictionary"
+FEEDBACK_WITH_EXPERT_SQL = f"WITH {PARSED_EXPORTS_SQL}, {DOCTOR_KEYS_SQL}, {MATCHED_FEEDBACK_SQL} SELECT * FROM feedback_with_expert"
+RATING_TRIPLES_SQL = f"WITH {PARSED_EXPORTS_SQL}, {DOCTOR_KEYS_SQL}, {MATCHED_FEEDBACK_SQL} SELECT * FROM ratings"
+
+# Rating lines: the first three '::' fields; integer ids of 32 bits and a
+# finite decimal rating, anything else dropped.
+PARSED_RATING_LINES_SQL = """
+rating_fields AS (
+  SELECT line_no, string_split(line, '::') AS f FROM rating_lines
+),
+rating_rows AS (
+  SELECT line_no, TRY_CAST(f[1] AS INT) AS "user", TRY_CAST(f[2] AS INT) AS item,
+         TRY_CAST(f[3] AS DOUBLE) AS rating
+  FROM rating_fields
+  WHERE len(f) >= 3
+    AND regexp_full_match(f[1], '[+-]?[0-9]+')
+    AND regexp_full_match(f[2], '[+-]?[0-9]+')
+    AND regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+),
+rated AS (
+  SELECT * FROM rating_rows
+  WHERE "user" IS NOT NULL AND item IS NOT NULL AND rating IS NOT NULL AND isfinite(rating)
+)"""
+
+# Stand-in factors: the vector at row (id mod R) of the stored vectors sorted by word.
+STAND_IN_FACTORS_SQL = """
+vector_rows AS (
+  SELECT row_number() OVER (ORDER BY word) - 1 AS r, vector::DOUBLE[] AS v FROM term_vectors
+),
+n_vectors AS (SELECT count(*) AS n FROM vector_rows),
+users AS (SELECT DISTINCT "user" FROM rated),
+items AS (SELECT DISTINCT item FROM rated),
+user_factors AS (
+  SELECT u."user", v.v FROM users u, n_vectors n
+  JOIN vector_rows v ON v.r = ((u."user" % n.n) + n.n) % n.n
+),
+item_factors AS (
+  SELECT i.item, v.v FROM items i, n_vectors n
+  JOIN vector_rows v ON v.r = ((i.item % n.n) + n.n) % n.n
+),
+scores AS (
+  SELECT u."user", i.item, list_dot_product(u.v, i.v) AS score FROM user_factors u, item_factors i
+),
+ranks AS (
+  SELECT "user", (row_number() OVER (PARTITION BY "user" ORDER BY score DESC, item))::INT AS rank, item, score
+  FROM scores
+),
+relevant AS (SELECT DISTINCT "user", item FROM rated),
+relevant_sizes AS (SELECT "user", count(*) AS r FROM relevant GROUP BY "user"),
+hits AS (
+  SELECT k."user", k.rank,
+         row_number() OVER (PARTITION BY k."user" ORDER BY k.rank) AS j
+  FROM ranks k JOIN relevant USING ("user", item)
+),
+average_precision AS (
+  SELECT u."user",
+         CASE WHEN coalesce(s.r, 0) = 0 THEN 0.0
+              ELSE coalesce((SELECT sum(j / rank) FROM hits h WHERE h."user" = u."user"), 0.0) / s.r END AS ap,
+         CASE WHEN coalesce(s.r, 0) = 0 THEN 0.0
+              ELSE coalesce((SELECT sum(j / rank) FROM hits h WHERE h."user" = u."user" AND rank <= 2000), 0.0)
+                   / least(s.r, 2000) END AS ap_k
+  FROM (SELECT DISTINCT "user" FROM ranks) u LEFT JOIN relevant_sizes s USING ("user")
+)"""
+
+RATING_TRIPLE_LINES_SQL = f"WITH {PARSED_RATING_LINES_SQL} SELECT * FROM rated"
+USER_ITEMS_SQL = f"""WITH {PARSED_RATING_LINES_SQL}
+SELECT "user", list(item ORDER BY item) AS items FROM rated GROUP BY "user" """
+STAND_IN_SCORES_SQL = f'WITH {PARSED_RATING_LINES_SQL}, {STAND_IN_FACTORS_SQL} SELECT "user", item, score FROM scores'
+STAND_IN_RANKS_SQL = f'WITH {PARSED_RATING_LINES_SQL}, {STAND_IN_FACTORS_SQL} SELECT "user", rank, item FROM ranks'
+STAND_IN_TOP_3_SQL = f"""WITH {PARSED_RATING_LINES_SQL}, {STAND_IN_FACTORS_SQL}
+SELECT "user", rank, item, score FROM ranks WHERE rank <= 3"""
+STAND_IN_ACTUAL_VS_PREDICTED_SQL = f"""WITH {PARSED_RATING_LINES_SQL}, {STAND_IN_FACTORS_SQL}
+SELECT r.line_no, r."user", r.item, r.rating AS actual, s.score AS predicted
+FROM rated r JOIN scores s USING ("user", item)"""
+STAND_IN_RATING_ERRORS_SQL = f"""WITH {PARSED_RATING_LINES_SQL}, {STAND_IN_FACTORS_SQL}
+SELECT avg((r.rating - s.score) ^ 2) AS mse, sqrt(avg((r.rating - s.score) ^ 2)) AS rmse
+FROM rated r JOIN scores s USING ("user", item)"""
+STAND_IN_RANKED_VS_RELEVANT_SQL = f"""WITH {PARSED_RATING_LINES_SQL}, {STAND_IN_FACTORS_SQL}
+SELECT k."user", k.ranked, r.relevant
+FROM (SELECT "user", list(item ORDER BY rank) AS ranked FROM ranks GROUP BY "user") k
+JOIN (SELECT "user", list(item ORDER BY item) AS relevant FROM relevant GROUP BY "user") r USING ("user")"""
+STAND_IN_MAP_SQL = f"WITH {PARSED_RATING_LINES_SQL}, {STAND_IN_FACTORS_SQL} SELECT avg(ap) AS map FROM average_precision"
+STAND_IN_MAP_AT_2000_SQL = f"""WITH {PARSED_RATING_LINES_SQL}, {STAND_IN_FACTORS_SQL}
+SELECT 2000::INT AS k, avg(ap_k) AS map_at_k FROM average_precision"""
