@@ -17,6 +17,18 @@ from pyspark.sql import functions as F
 from medmatch.sources.tables import stage
 
 
+# Scores that agree to this many decimals rank as ties.  Sums of products
+# arrive in shuffle order, so mathematically equal scores (of identical
+# documents, say) can differ in their last bits; rounding before ordering keeps
+# the tie-break by key deterministic.  Reported scores are not rounded.
+SCORE_TIE_DIGITS = 12
+
+
+def tie_rounded(score: Column) -> Column:
+    """The ordering key of a floating-point score."""
+    return F.round(score, SCORE_TIE_DIGITS)
+
+
 def dense_index(
     df: DataFrame,
     order_col: str,

@@ -31,7 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medmatch.functions.ranking import top_k_per_group
+from medmatch.functions.ranking import tie_rounded, top_k_per_group
 from medmatch.operators.tfidf import unseen_idf
 from medmatch.sources.tables import stage
 
@@ -74,7 +74,7 @@ def query_cosine(
 
 def rank_scores(scored: DataFrame, k: int, doc_col: str = "line_no") -> DataFrame:
     """The k best rows by score descending, nulls last, ties by ascending doc key."""
-    order = [F.col("score").desc_nulls_last(), F.col(doc_col).asc()]
+    order = [tie_rounded(F.col("score")).desc_nulls_last(), F.col(doc_col).asc()]
     best = scored.orderBy(*order).limit(k)
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -221,5 +221,5 @@ def top_k_cosine(
     candidates = rest
     for part in finished:
         candidates = candidates.unionByName(part.select("q", "d", "score"))
-    ranked = top_k_per_group(candidates, ["q"], [F.col("score").desc(), F.col("d").asc()], k)
+    ranked = top_k_per_group(candidates, ["q"], [tie_rounded(F.col("score")).desc(), F.col("d").asc()], k)
     return ranked.select("q", F.col("rank").cast("int").alias("rank"), "d", F.col("score").cast("double"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medmatch.functions.columns import dot, squared_norm
+from medmatch.functions.ranking import tie_rounded
 from medmatch.operators.blocked import top_k_pairs
 
 # Word-vector settings: 100 dimensions, min count 5, window 5, one pass.
@@ -77,7 +78,7 @@ def word_synonyms(vectors: DataFrame, query: str | None, n: int = 5) -> DataFram
     others = words.where(F.col("word") != F.lit(query))
     sim = dot(F.col("vector"), q_vec) / (F.col("_norm") * F.lit(float(found["_norm"])))
     scored = others.select("word", sim.alias("similarity"))
-    order = [F.col("similarity").desc(), F.col("word").asc()]
+    order = [tie_rounded(F.col("similarity")).desc(), F.col("word").asc()]
     best = scored.orderBy(*order).limit(n)
     return best.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "word", "similarity"

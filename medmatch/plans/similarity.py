@@ -8,8 +8,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from medmatch.functions.ranking import tie_rounded
 from medmatch.operators import records, similarity, text, tfidf
 from medmatch.plans import inputs
+from medmatch.plans.exports import PARSED_EXPORTS_SQL
+from medmatch.plans.text import RESOLVED_LEXICON_SQL, SEGMENTED_DOCS_SQL
 from medmatch.session import new_run_dir
 from medmatch.sources.tables import write_table
 
@@ -126,8 +129,9 @@ def experts_of_similar_orders(
     per_expert = scores.join(pairs.select("line_no", "expert_id"), "line_no").groupBy("expert_id").agg(
         F.max("score").alias("score")
     )
-    ranked = per_expert.orderBy(F.col("score").desc(), F.col("expert_id").asc()).limit(k)
-    w = Window.orderBy(F.col("score").desc(), F.col("expert_id").asc())
+    order = [tie_rounded(F.col("score")).desc(), F.col("expert_id").asc()]
+    ranked = per_expert.orderBy(*order).limit(k)
+    w = Window.orderBy(*order)
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "expert_id", "score")
 
 
@@ -183,3 +187,168 @@ def profile_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     return best.join(index.lists.select("line_no", "doctor_id"), "line_no").select(
         "line_no", "doctor_id", "rank", "term", "weight"
     )
+
+
+# --- Reference SQL ---------------------------------------------------------------------------
+# DuckDB statements that state what the exact-term similarity jobs return.
+# Documents are the valid order rows; a free-text request joins them as
+# document -1 so that it is segmented by the same statement.
+
+ORDER_DOCS_SQL = """
+docs AS (SELECT line_no AS doc, concat_ws(' ', purpose, diagnosis, direction) AS text FROM valid_orders)"""
+
+ORDER_AND_REQUEST_DOCS_SQL = """
+docs AS (
+  SELECT line_no AS doc, concat_ws(' ', purpose, diagnosis, direction) AS text FROM valid_orders
+  UNION ALL
+  SELECT -1, text FROM (SELECT text FROM corpus_texts ORDER BY text_id LIMIT 1)
+)"""
+
+ORDER_INDEX_SQL = """
+order_tokens AS (
+  SELECT o.line_no, o.order_id, t.tokens FROM valid_orders o JOIN token_lists t ON t.doc = o.line_no
+),
+n_docs AS (SELECT count(*) AS n FROM order_tokens),
+tf AS (
+  SELECT line_no, term, count(*) AS tf
+  FROM (SELECT line_no, unnest(tokens) AS term FROM order_tokens) GROUP BY line_no, term
+),
+idf AS (
+  SELECT t.term, count(*) AS df, ln((n.n + 1.0) / (count(*) + 1.0)) AS idf, n.n AS n_docs
+  FROM tf t CROSS JOIN n_docs n GROUP BY t.term, n.n
+),
+weights AS (SELECT tf.line_no, tf.term, tf.tf * idf.idf AS weight FROM tf JOIN idf USING (term)),
+norms AS (SELECT line_no, sqrt(sum(weight * weight)) AS norm FROM weights GROUP BY line_no)"""
+
+FIRST_ORDER_QUERY_SQL = "query AS (SELECT tokens FROM order_tokens ORDER BY line_no LIMIT 1)"
+REQUEST_QUERY_SQL = "query AS (SELECT tokens FROM token_lists WHERE doc = -1)"
+
+QUERY_SCORES_SQL = """
+query_tf AS (SELECT term, count(*) AS qtf FROM (SELECT unnest(tokens) AS term FROM query) GROUP BY term),
+query_weights AS (
+  SELECT q.term, q.qtf * coalesce(i.idf, ln(n.n + 1.0)) AS qw
+  FROM query_tf q CROSS JOIN n_docs n LEFT JOIN idf i USING (term)
+),
+query_norm AS (SELECT sqrt(coalesce(sum(qw * qw), 0.0)) AS qn FROM query_weights),
+dots AS (
+  SELECT w.line_no, sum(w.weight * q.qw) AS dot FROM weights w JOIN query_weights q USING (term) GROUP BY w.line_no
+),
+scores AS (
+  SELECT o.line_no, o.order_id,
+         CASE WHEN coalesce(m.norm, 0) > 0 AND qn.qn > 0 THEN coalesce(d.dot, 0.0) / (m.norm * qn.qn) END AS score
+  FROM order_tokens o CROSS JOIN query_norm qn
+  LEFT JOIN norms m USING (line_no) LEFT JOIN dots d USING (line_no)
+),
+ranked_scores AS (
+  SELECT (row_number() OVER (ORDER BY round(score, 12) DESC NULLS LAST, line_no))::INT AS rank,
+         line_no, order_id, score
+  FROM scores
+)"""
+
+_ORDER_PREFIX = f"WITH RECURSIVE {PARSED_EXPORTS_SQL}, {RESOLVED_LEXICON_SQL}, {ORDER_DOCS_SQL}, {SEGMENTED_DOCS_SQL}, {ORDER_INDEX_SQL}"
+
+ORDER_TERM_FREQUENCIES_SQL = f"{_ORDER_PREFIX} SELECT line_no, term, tf FROM tf"
+ORDER_IDF_SQL = f"{_ORDER_PREFIX} SELECT term, df, idf, n_docs FROM idf"
+ORDER_TFIDF_WEIGHTS_SQL = f"{_ORDER_PREFIX} SELECT line_no, term, weight FROM weights"
+FIRST_ORDER_TOKENS_SQL = f"{_ORDER_PREFIX} SELECT line_no, order_id, tokens FROM order_tokens ORDER BY line_no LIMIT 1"
+FIRST_ORDER_COSINES_SQL = f"{_ORDER_PREFIX}, {FIRST_ORDER_QUERY_SQL}, {QUERY_SCORES_SQL} SELECT line_no, order_id, score FROM scores"
+FIRST_ORDER_TOP_4_SQL = f"""{_ORDER_PREFIX}, {FIRST_ORDER_QUERY_SQL}, {QUERY_SCORES_SQL}
+SELECT rank, line_no, order_id, score FROM ranked_scores WHERE rank <= 4"""
+REQUEST_TOP_4_SQL = f"""WITH RECURSIVE {PARSED_EXPORTS_SQL}, {RESOLVED_LEXICON_SQL}, {ORDER_AND_REQUEST_DOCS_SQL},
+{SEGMENTED_DOCS_SQL}, {ORDER_INDEX_SQL}, {REQUEST_QUERY_SQL}, {QUERY_SCORES_SQL}
+SELECT rank, line_no, order_id, score FROM ranked_scores WHERE rank <= 4"""
+FIRST_ORDER_EXPERTS_SQL = f"""{_ORDER_PREFIX}, {FIRST_ORDER_QUERY_SQL}, {QUERY_SCORES_SQL},
+own AS (SELECT line_no FROM order_tokens ORDER BY line_no LIMIT 1),
+per_expert AS (
+  SELECT p.expert_id, max(s.score) AS score
+  FROM scores s JOIN order_expert_pairs p USING (line_no)
+  WHERE s.score IS NOT NULL AND p.expert_id <> '' AND s.line_no NOT IN (SELECT line_no FROM own)
+  GROUP BY p.expert_id
+)
+SELECT rank, expert_id, score FROM (
+  SELECT (row_number() OVER (ORDER BY round(score, 12) DESC, expert_id))::INT AS rank, expert_id, score
+  FROM per_expert
+) WHERE rank <= 5"""
+
+ORDER_PAIRS_SQL = """
+pair_dots AS (
+  SELECT a.line_no AS q, b.line_no AS d, sum(a.weight * b.weight) AS dot
+  FROM weights a JOIN weights b ON a.term = b.term AND a.line_no <> b.line_no
+  GROUP BY a.line_no, b.line_no
+),
+nonzero AS (SELECT line_no, norm FROM norms WHERE norm > 0)"""
+
+ORDER_PAIRS_AT_LEAST_HALF_SQL = f"""{_ORDER_PREFIX}, {ORDER_PAIRS_SQL}
+SELECT q AS line_no1, d AS line_no2, score FROM (
+  SELECT p.q, p.d, p.dot / (a.norm * b.norm) AS score
+  FROM pair_dots p JOIN nonzero a ON a.line_no = p.q JOIN nonzero b ON b.line_no = p.d
+  WHERE p.q < p.d
+) WHERE score >= 0.5"""
+
+ORDER_TOP_4_NEIGHBOURS_SQL = f"""{_ORDER_PREFIX}, {ORDER_PAIRS_SQL},
+candidates AS (
+  SELECT a.line_no AS q, b.line_no AS d, coalesce(p.dot, 0.0) / (a.norm * b.norm) AS score
+  FROM nonzero a JOIN nonzero b ON a.line_no <> b.line_no
+  LEFT JOIN pair_dots p ON p.q = a.line_no AND p.d = b.line_no
+)
+SELECT q AS query_line_no, rank, d AS line_no, score FROM (
+  SELECT q, d, score, (row_number() OVER (PARTITION BY q ORDER BY round(score, 12) DESC, d))::INT AS rank
+  FROM candidates
+) WHERE rank <= 4"""
+
+ORDER_PROFILE_TOP_3_SQL = f"""WITH RECURSIVE {PARSED_EXPORTS_SQL}, {RESOLVED_LEXICON_SQL},
+order_docs AS (SELECT line_no, concat_ws(' ', purpose, diagnosis, direction) AS text FROM valid_orders),
+profile_docs AS (
+  SELECT line_no, concat_ws(' ', specialty, department, std_department, bio, sub_direction, diseases) AS text
+  FROM expert_profiles
+),
+docs AS (
+  SELECT 2 * line_no AS doc, text FROM order_docs UNION ALL SELECT 2 * line_no + 1, text FROM profile_docs
+),
+{SEGMENTED_DOCS_SQL},
+n_docs AS (SELECT count(*) AS n FROM token_lists),
+tf AS (SELECT doc, term, count(*) AS tf FROM (SELECT doc, unnest(tokens) AS term FROM token_lists) GROUP BY doc, term),
+idf AS (SELECT t.term, ln((n.n + 1.0) / (count(*) + 1.0)) AS idf FROM tf t CROSS JOIN n_docs n GROUP BY t.term, n.n),
+weights AS (SELECT tf.doc, tf.term, tf.tf * idf.idf AS weight FROM tf JOIN idf USING (term)),
+norms AS (SELECT doc, sqrt(sum(weight * weight)) AS norm FROM weights GROUP BY doc HAVING sqrt(sum(weight * weight)) > 0),
+pair_dots AS (
+  SELECT a.doc AS o, b.doc AS p, sum(a.weight * b.weight) AS dot
+  FROM weights a JOIN weights b ON a.term = b.term AND a.doc % 2 = 0 AND b.doc % 2 = 1
+  GROUP BY a.doc, b.doc
+),
+candidates AS (
+  SELECT a.doc AS o, b.doc AS p, coalesce(x.dot, 0.0) / (a.norm * b.norm) AS score
+  FROM norms a JOIN norms b ON a.doc % 2 = 0 AND b.doc % 2 = 1
+  LEFT JOIN pair_dots x ON x.o = a.doc AND x.p = b.doc
+),
+ranked AS (
+  SELECT o // 2 AS order_line_no, p // 2 AS profile_line_no, score,
+         (row_number() OVER (PARTITION BY o ORDER BY round(score, 12) DESC, p))::INT AS rank
+  FROM candidates
+)
+SELECT r.order_line_no, r.rank, r.profile_line_no, e.doctor_id, r.score
+FROM ranked r JOIN expert_profiles e ON e.line_no = r.profile_line_no
+WHERE r.rank <= 3"""
+
+_KEYWORDS_SQL = """
+n_docs AS (SELECT count(*) AS n FROM token_lists),
+tf AS (SELECT doc, term, count(*) AS tf FROM (SELECT doc, unnest(tokens) AS term FROM token_lists) GROUP BY doc, term),
+idf AS (SELECT t.term, ln((n.n + 1.0) / (count(*) + 1.0)) AS idf FROM tf t CROSS JOIN n_docs n GROUP BY t.term, n.n),
+keywords AS (
+  SELECT doc, term, weight, (row_number() OVER (PARTITION BY doc ORDER BY weight DESC, term))::INT AS rank
+  FROM (SELECT tf.doc, tf.term, tf.tf * idf.idf AS weight FROM tf JOIN idf USING (term)) WHERE weight > 0
+)"""
+
+CORPUS_KEYWORDS_SQL = f"""WITH RECURSIVE {RESOLVED_LEXICON_SQL},
+docs AS (SELECT text_id AS doc, text FROM corpus_texts),
+{SEGMENTED_DOCS_SQL}, {_KEYWORDS_SQL}
+SELECT doc AS text_id, rank, term, weight FROM keywords WHERE rank <= 5"""
+
+PROFILE_KEYWORDS_SQL = f"""WITH RECURSIVE {PARSED_EXPORTS_SQL}, {RESOLVED_LEXICON_SQL},
+docs AS (
+  SELECT line_no AS doc, concat_ws(' ', specialty, department, std_department, bio, sub_direction, diseases) AS text
+  FROM expert_profiles
+),
+{SEGMENTED_DOCS_SQL}, {_KEYWORDS_SQL}
+SELECT k.doc AS line_no, e.doctor_id, k.rank, k.term, k.weight
+FROM keywords k JOIN expert_profiles e ON e.line_no = k.doc WHERE k.rank <= 5"""
