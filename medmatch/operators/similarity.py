@@ -116,25 +116,34 @@ def prefix_index(
 
 
 def vector_maps(unit: DataFrame, doc_col: str, feature: str) -> DataFrame:
-    """One row per document with its unit vector as a map from feature to weight."""
-    return unit.groupBy(doc_col).agg(
-        F.map_from_entries(F.collect_list(F.struct(feature, "u"))).alias("_vec")
+    """One row per document: its features (``_keys``) and unit vector as a map (``_vec``)."""
+    vec = F.map_from_entries(F.collect_list(F.struct(feature, "u")))
+    return unit.groupBy(doc_col).agg(vec.alias("_vec")).select(
+        doc_col, F.map_keys("_vec").alias("_keys"), "_vec"
     )
 
 
-def _map_dot(a: Column, b: Column) -> Column:
+def _sparse_dot(a_keys: Column, a: Column, b_keys: Column, b: Column) -> Column:
+    """Dot product of two sparse vectors held as maps.
+
+    The shared features come from a hash-based array intersection, so only
+    those are looked up; a pair costs about the sum of the two lengths plus a
+    few lookups, not the product of the lengths.
+    """
+    shared = F.array_intersect(a_keys, b_keys)
     return F.aggregate(
-        F.map_entries(a),
+        shared,
         F.lit(0.0).cast("double"),
-        lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at(b, e["key"]), F.lit(0.0)),
+        lambda acc, key: acc + F.element_at(a, key) * F.element_at(b, key),
     )
 
 
 def score_pairs(pairs: DataFrame, q_maps: DataFrame, t_maps: DataFrame) -> DataFrame:
     """Exact cosine of candidate pairs ``(q, d)`` from the two sides' unit vectors."""
-    qm = q_maps.withColumnRenamed("_doc", "q").withColumnRenamed("_vec", "_qv")
-    tm = t_maps.withColumnRenamed("_doc", "d").withColumnRenamed("_vec", "_tv")
-    return pairs.join(qm, "q").join(tm, "d").select("q", "d", _map_dot(F.col("_qv"), F.col("_tv")).alias("score"))
+    qm = q_maps.select(F.col("_doc").alias("q"), F.col("_keys").alias("_qk"), F.col("_vec").alias("_qv"))
+    tm = t_maps.select(F.col("_doc").alias("d"), F.col("_keys").alias("_tk"), F.col("_vec").alias("_tv"))
+    score = _sparse_dot(F.col("_qk"), F.col("_qv"), F.col("_tk"), F.col("_tv"))
+    return pairs.join(qm, "q").join(tm, "d").select("q", "d", score.alias("score"))
 
 
 def _rename(unit: DataFrame, doc_col: str, feature: str) -> DataFrame:
@@ -167,7 +176,7 @@ def top_k_cosine(
     doc_col: str = "line_no",
     feature: str = "term",
     exclude_self: bool = False,
-    thresholds: tuple[float, ...] = (0.6, 0.3, 0.1),
+    thresholds: tuple[float, ...] = (0.6, 0.4, 0.3, 0.2, 0.15, 0.1),
 ) -> DataFrame:
     """Per query document, the k target documents with the highest cosine.
 
