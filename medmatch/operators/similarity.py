@@ -138,10 +138,32 @@ def _sparse_dot(a_keys: Column, a: Column, b_keys: Column, b: Column) -> Column:
     )
 
 
-def score_pairs(pairs: DataFrame, q_maps: DataFrame, t_maps: DataFrame) -> DataFrame:
-    """Exact cosine of candidate pairs ``(q, d)`` from the two sides' unit vectors."""
+# Largest vector table (estimated bytes) that is shipped to every executor for
+# scoring candidate pairs; beyond it the pairs are shuffled to the vectors.
+MAX_BROADCAST_VECTOR_BYTES = 256 * 1024 * 1024
+
+# Rough size of one posting in a vector map: key text, weight and overhead.
+BYTES_PER_POSTING = 64
+
+
+def broadcast_fits(n_postings: int, limit: int = MAX_BROADCAST_VECTOR_BYTES) -> bool:
+    """Whether a vector table with this many postings is small enough to broadcast."""
+    return n_postings * BYTES_PER_POSTING <= limit
+
+
+def score_pairs(
+    pairs: DataFrame, q_maps: DataFrame, t_maps: DataFrame, broadcast_vectors: bool = False
+) -> DataFrame:
+    """Exact cosine of candidate pairs ``(q, d)`` from the two sides' unit vectors.
+
+    With ``broadcast_vectors`` (decided by the caller from a counted size) the
+    vector tables are broadcast, so the candidate pairs, which can outnumber
+    the documents by orders of magnitude, are scored where they are.
+    """
     qm = q_maps.select(F.col("_doc").alias("q"), F.col("_keys").alias("_qk"), F.col("_vec").alias("_qv"))
     tm = t_maps.select(F.col("_doc").alias("d"), F.col("_keys").alias("_tk"), F.col("_vec").alias("_tv"))
+    if broadcast_vectors:
+        qm, tm = F.broadcast(qm), F.broadcast(tm)
     score = _sparse_dot(F.col("_qk"), F.col("_qv"), F.col("_tk"), F.col("_tv"))
     return pairs.join(qm, "q").join(tm, "d").select("q", "d", score.alias("score"))
 
@@ -163,7 +185,8 @@ def all_pairs_cosine(
     right = index.select(F.col("_doc").alias("d"), "_f")
     pairs = left.join(right, "_f").where(F.col("q") < F.col("d")).select("q", "d").distinct()
     maps = vector_maps(unit, "_doc", "_f")
-    scored = score_pairs(pairs, maps, maps).where(F.col("score") >= min_score)
+    small = broadcast_fits(unit.count())
+    scored = score_pairs(pairs, maps, maps, small).where(F.col("score") >= min_score)
     return scored.select(
         F.col("q").alias(f"{doc_col}1"), F.col("d").alias(f"{doc_col}2"), F.col("score").cast("double")
     )
@@ -191,6 +214,7 @@ def top_k_cosine(
     q_maps = vector_maps(q_unit, "_doc", "_f").persist(StorageLevel.MEMORY_AND_DISK)
     t_maps = vector_maps(t_unit, "_doc", "_f").persist(StorageLevel.MEMORY_AND_DISK)
     order = feature_order(t_unit, "_f").persist(StorageLevel.MEMORY_AND_DISK)
+    small = broadcast_fits(q_unit.count() + t_unit.count())
 
     # Each round is stored in the shared folder: it cuts the growing lineage
     # and lets a lost executor restart from the last round.
@@ -205,7 +229,7 @@ def top_k_cosine(
         cand = probe.join(index, "_f").select("q", "d")
         if exclude_self:
             cand = cand.where(F.col("q") != F.col("d"))
-        scored = score_pairs(cand.distinct(), q_maps, t_maps).where(F.col("score") >= t)
+        scored = score_pairs(cand.distinct(), q_maps, t_maps, small).where(F.col("score") >= t)
         scored = stage(scored, "topk-scored")
         done = scored.groupBy("q").count().where(F.col("count") >= k).select("q")
         finished.append(scored.join(done, "q", "left_semi"))
