@@ -199,7 +199,7 @@ def top_k_cosine(
     doc_col: str = "line_no",
     feature: str = "term",
     exclude_self: bool = False,
-    thresholds: tuple[float, ...] = (0.6, 0.4, 0.3, 0.2, 0.15, 0.1),
+    thresholds: tuple[float, ...] = (0.5, 0.3, 0.2, 0.15, 0.1),
 ) -> DataFrame:
     """Per query document, the k target documents with the highest cosine.
 
