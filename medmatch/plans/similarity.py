@@ -154,6 +154,11 @@ def similar_orders_for_all(spark: SparkSession, data_dir: str, k: int = 4) -> Da
     )
 
 
+# Threshold steps for matching orders to profiles.  Profiles are far fewer than
+# orders, so each step admits few candidates and fewer, wider steps cost less.
+PROFILE_MATCH_THRESHOLDS = (0.6, 0.3, 0.1)
+
+
 def order_profile_similarity(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each valid order's k most similar expert profiles; idf over both sets together."""
     orders = inputs.order_token_lists(spark, data_dir).select(F.lit(0).alias("_set"), "line_no", "tokens")
@@ -166,7 +171,7 @@ def order_profile_similarity(spark: SparkSession, data_dir: str, k: int = 3) ->
     weights = weights.select(F.col("_doc._set").alias("_set"), F.col("_doc.line_no").alias("line_no"), "term", "weight")
     order_w = weights.where(F.col("_set") == 0).drop("_set")
     profile_w = weights.where(F.col("_set") == 1).drop("_set")
-    best = similarity.top_k_cosine(order_w, profile_w, k)
+    best = similarity.top_k_cosine(order_w, profile_w, k, thresholds=PROFILE_MATCH_THRESHOLDS)
     names = profiles.select(F.col("line_no").alias("d"), "doctor_id")
     return best.join(names, "d").select(
         F.col("q").alias("order_line_no"), "rank", F.col("d").alias("profile_line_no"), "doctor_id", "score"
