@@ -5,9 +5,9 @@ and a few mantissa bits.  Bands of those registers propose pairs, an estimate of
 for chance collisions thins them out, and the full shingle sets confirm what is left.
 
 Documents with equal shingle sets count as one from the start.  A band that many documents share is never expanded
-into all pairs: first each member is compared with the band's first document; only where that leaves a band in
-several components are members of different components compared, and then only those that the triangle inequality
-of the Jaccard distance doesn't already rule out.
+into pairs.  Each member is compared with one document of the band, picked at random, and its most similar pick is
+confirmed.  What is still apart then, but not far from the same documents, is compared within blocks of bounded size,
+which report one link for each document and component.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medmatch.llm.components import connected_components
+from medmatch.llm.exchange import shuffle_partitions
 from medmatch.llm.hashing import Words, hash_runs, hash_words, scramble
 from medmatch.sources.tables import stage
 
@@ -29,8 +30,11 @@ BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
-#: Texts worked on at a time in a task.
-SLICE = 500
+#: Registers without a value take that of the first one in their own random order that has one (optimal densification,
+#: Shrivastava, 2017); else short texts would match on what few registers they have.
+DONORS = np.stack([np.random.default_rng(i).permutation(REGISTERS) for i in range(REGISTERS)])
+#: Texts worked on at a time in a task, and documents in a block, about.
+SLICE, BLOCK = 500, 1000
 
 
 def shingle_hashes(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -56,18 +60,20 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     zeros = 52 - ((number >> 52) - 1023)
     mantissa = (number >> (52 - MANTISSA_BITS)) & ((1 << MANTISSA_BITS) - 1)
     packed = (zeros << MANTISSA_BITS | mantissa).astype(np.uint16)
-    packed[least == np.iinfo(np.uint64).max] = EMPTY
+    empty = least == np.iinfo(np.uint64).max
+    packed[empty] = EMPTY
+    if 0 < (gaps := np.flatnonzero(empty)).size < REGISTERS:
+        donors = DONORS[gaps]
+        packed[gaps] = packed[donors[np.arange(len(gaps)), (~empty)[donors].argmax(axis=1)]]
     return packed
 
 
-def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Jaccard estimates of rows of registers, less what chance collisions add, and the registers each rests on."""
-    used = (a != EMPTY) | (b != EMPTY)
-    n = np.maximum(used.sum(axis=1), 1)
+def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Jaccard estimates of rows of registers, less what chance collisions add."""
     ratio = size_a / size_b
     # Expected share of equal registers of disjoint sets (Yu and Weber, HyperMinHash, 2017).
     chance = 0.169919 * 4 * ratio / (1 + ratio) ** 2 / 2**MANTISSA_BITS
-    return np.clip(((used & (a == b)).sum(axis=1) / n - chance) / (1 - chance), 0, 1), n
+    return np.clip(((a == b).mean(axis=1) - chance) / (1 - chance), 0, 1)
 
 
 def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
@@ -84,36 +90,74 @@ def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInPandas(sign, "id long, n_shingles long, shingle_set binary, registers binary")
 
 
-def _likely(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b`` with their estimated similarity, and whether it may reach ``least`` (4 standard errors)."""
+def _judged(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` with the highest similarity that they may have: the estimate and 4 standard errors."""
 
-    @F.pandas_udf("estimate double, likely boolean")
-    def judge(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("double")
+    def judge(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
         both = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
-        estimate, n = estimate_similarity(*both, size_a.to_numpy(), size_b.to_numpy())
-        error = 4 * np.sqrt(least * (1 - least) / n)
-        fits = np.minimum(size_a, size_b) >= least * np.maximum(size_a, size_b)
-        return pd.DataFrame({"estimate": np.minimum(estimate + error, 1), "likely": fits & (estimate + error >= least)})
+        low, high = np.minimum(size_a, size_b).to_numpy(), np.maximum(size_a, size_b).to_numpy()
+        estimate = estimate_similarity(*both, low, high)
+        error = 4 * np.sqrt(np.maximum(estimate * (1 - estimate), 0.01) / np.minimum(high, REGISTERS))
+        return pd.Series(np.minimum(estimate + error, low / high))
 
     side = lambda x: signed.select(F.col("id").alias(x), F.col("registers").alias(f"r{x}"), F.col("n_shingles").alias(f"n{x}"))
-    found = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("found", judge("ra", "rb", "na", "nb"))
-    return found.select("a", "b", "found.*")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", judge("ra", "rb", "na", "nb").alias("similarity"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
-    """Pairs with the sizes of the intersection and union of their full shingle sets."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets agree as far as asked."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), SLICE):
                 part = batch.iloc[i : i + SLICE]
                 sides = (shingle_hashes(hash_words(part[x], lower=True), shingle) for x in ("text_a", "text_b"))
-                rows = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in zip(*sides, strict=True)]
-                shared, total = np.array(rows, np.int64).T
-                yield pd.DataFrame({"a": part["a"].to_numpy(), "b": part["b"].to_numpy(), "shared": shared, "joined": total - shared})
+                shared = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in zip(*sides, strict=True)]
+                yield part.loc[[100 * n >= percent * (total - n) for n, total in shared], ["a", "b"]]
 
     side = lambda x: texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
-    return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").mapInPandas(compare, "a long, b long, shared long, joined long")
+    return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").mapInPandas(compare, "a long, b long")
+
+
+def _links_within(clusters: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between components of the same cluster, given ``cluster, component, id``.
+
+    The documents outside a cluster's largest component are compared with all others of the cluster, a block of the
+    ones against a block of the others.  For each of them, one link to each component in the block is enough.
+    """
+    sizes = clusters.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
+    main = stage(main.where("parts > 1").select("cluster", F.col("top.component").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks")), "clusters")
+    own, every = F.pmod(F.xxhash64("id"), "blocks"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    placed = clusters.join(main, "cluster").withColumn("apart", F.col("component") != F.col("main"))
+    others = placed.select("cluster", "component", "id", F.lit(False).alias("apart"), own.alias("row"), F.explode(every).alias("column"))
+    apart = placed.where("apart").select("cluster", "component", "id", "apart", F.explode(every).alias("row"), own.alias("column"))
+    cells = F.pmod(F.xxhash64("cluster", "row", "column"), F.lit(4 * shuffle_partitions(texts))).alias("cell")
+    cells = others.union(apart).select("*", cells).join(texts, "id")
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        for _, block in cell.groupby(["cluster", "row", "column"]):
+            ones, rest = block[block["apart"]], block[~block["apart"]]
+            if not len(ones) or not len(rest):
+                continue
+            sets = list(shingle_hashes(hash_words(rest["text"], lower=True), shingle))
+            sizes, every = np.array([len(x) for x in sets]), np.concatenate(sets)
+            ids, components = rest["id"].to_numpy(), rest["component"].to_numpy()
+            order = np.argsort(every, kind="stable")
+            ordered, owner = every[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            for key, component, own in zip(ones["id"], ones["component"], shingle_hashes(hash_words(ones["text"], lower=True), shingle), strict=True):
+                low, high = np.searchsorted(ordered, own, "left"), np.searchsorted(ordered, own, "right")
+                n = high - low
+                at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+                shared = np.bincount(owner[at], minlength=len(sets))
+                linked = np.flatnonzero((100 * shared >= percent * (len(own) + sizes - shared)) & (components != component))
+                _, first = np.unique(components[linked], return_index=True)
+                links += [(key, ids[i]) for i in linked[first]]
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    return cells.groupBy("cell").applyInPandas(compare, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 75) -> DataFrame:
@@ -135,40 +179,21 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         distinct.select("id", F.explode(F.array(*(F.when(piece(i) != F.lit(b"\xff" * width), F.xxhash64(F.lit(i), piece(i))) for i in range(BANDS)))).alias("band"))
         .where("band is not null")
     )
-    first = stage(bands.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("band", "a"), "bands")
-    members = stage(bands.join(first, "band").select("band", "a", F.col("id").alias("b")), "members")
-    candidates = members.select(F.col("b").alias("id")).distinct()
-    texts = stage(texts.join(candidates, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-    signed_candidates = distinct.join(candidates, "id", "left_semi")
-
-    least = percent / 100
-    linked = F.col("shared") * 100 >= F.col("joined") * percent
-    judged = stage(_likely(members.where("a <> b").select("a", "b").distinct(), signed_candidates, least), "judged")
-    compared = stage(_confirmed(judged.where("likely"), texts, shingle), "compared")
-    links = compared.where(linked).select("a", "b")
-
-    # Distance to the band's first document: exact where the sets were compared, else at least what the estimate says.
-    distance = judged.join(compared, ["a", "b"], "left").select(
-        "a", "b", F.coalesce(1 - F.col("shared") / F.col("joined"), 1 - F.col("estimate")).alias("low"), F.coalesce(1 - F.col("shared") / F.col("joined"), F.lit(1.0)).alias("high")
-    )
+    picked = bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band").alias("draw"), "id"))["id"].alias("a"), F.count(F.lit(1)).alias("n"))
+    picked = stage(picked.where("n > 1").select("band", "a"), "bands")
+    pairs = stage(bands.join(picked, "band").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "pairs")
+    # By the triangle inequality of the Jaccard distance, whatever is linked to a document linked to the pick is at
+    # least this similar to the pick.
+    near = stage(_judged(pairs, distinct).where(F.col("similarity") >= 2 * percent / 100 - 1), "near")
+    involved = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
+    texts = stage(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), "texts")
+
+    closest = near.groupBy("b").agg(F.max(F.struct("similarity", "a")).alias("best")).where(F.col("best.similarity") >= percent / 100)
+    links = stage(_confirmed(closest.select(F.col("best.a").alias("a"), "b"), texts, shingle, percent), "links")
     component = connected_components(links)
-    placed = (
-        members.where("a <> b").join(distance, ["a", "b"])
-        .join(component.withColumnRenamed("id", "b"), "b", "left")
-        .join(component.select(F.col("id").alias("a"), F.col("component").alias("home")), "a", "left")
-        .select("band", "b", "low", "high", F.coalesce("component", "b").alias("component"), F.coalesce("home", "a").alias("home"))
-    )
-    placed = stage(placed, "placed")
-    apart = placed.where("component <> home").select("band", F.col("b").alias("x"), F.col("low").alias("x_low"), F.col("high").alias("x_high"), F.col("component").alias("x_component"))
-    rest = (
-        apart.join(placed, "band")
-        .where("x_component <> component and (component = home or x < b)")
-        .where(f"x_low - high <= {1 - least + 1e-9} and low - x_high <= {1 - least + 1e-9}")
-        .select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b"))
-        .distinct()
-    )
-    more = _confirmed(_likely(rest, signed_candidates, least).where("likely"), texts, shingle).where(linked).select("a", "b")
-    component = connected_components(links.union(more))
+    clusters = connected_components(near).select("id", F.col("component").alias("cluster")).join(component, "id", "left")
+    clusters = stage(clusters.select("cluster", F.coalesce("component", "id").alias("component"), "id"), "clusters")
+    component = connected_components(links.union(_links_within(clusters, texts, shingle, percent)))
 
     lead = classes.join(component, "id", "left").select("shingle_set", F.coalesce("component", "id").alias("component_id"))
     return signed.join(lead, "shingle_set", "left").select(

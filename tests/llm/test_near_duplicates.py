@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from medmatch.llm import near_duplicates
 from medmatch.llm.hashing import hash_words
 from medmatch.llm.near_duplicates import estimate_similarity, group_near_duplicates, registers, shingle_hashes
 
@@ -54,6 +55,21 @@ def test_groups_match_all_pairs(spark):
     assert {r["id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == plain_groups({r[0]: r[1] for r in rows})
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    """Made up for the test: copies of one text whose edits leave some of them linked to a few others only."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        for _ in range(rng.choice([0, 1, 2, 3, 4, 5])):
+            copy[rng.randrange(150)] = f"v{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy), None, None))
+    got = group_near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert {r["id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == plain_groups({r[0]: r[1] for r in rows})
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -64,5 +80,5 @@ def test_estimates_are_close():
     for cut in (0, 300, 1500):
         a, b = shingle_hashes(hash_words([" ".join(words), " ".join(words[cut:] + [f"x{i}" for i in range(cut)])]), 5)
         true = len(np.intersect1d(a, b)) / len(np.union1d(a, b))
-        found, _ = estimate_similarity(registers(a)[None], registers(b)[None], np.array([len(a)]), np.array([len(b)]))
+        found = estimate_similarity(registers(a)[None], registers(b)[None], np.array([len(a)]), np.array([len(b)]))
         assert abs(found[0] - true) < 0.13
