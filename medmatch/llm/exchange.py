@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Buckets of documents for each shuffle partition; one bucket at a time is held in memory.
+BUCKETS = 2
 PACKED = "shard int, bucket int, data array<binary>"
 
 
@@ -26,7 +28,7 @@ def shuffle_partitions(df: DataFrame) -> int:
 def deal_documents(docs: DataFrame, id_col: str, text_col: str, carry: Iterable[str] = ()) -> DataFrame:
     """Rows ``bucket, id, text`` and the string columns ``carry``; rows without an id are left out."""
     return docs.where(F.col(id_col).isNotNull()).select(
-        F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(shuffle_partitions(docs))).cast("int").alias("bucket"),
+        F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(BUCKETS * shuffle_partitions(docs))).cast("int").alias("bucket"),
         F.col(id_col).cast("long").alias("id"),
         F.col(text_col).cast("string").alias("text"),
         *(F.col(c).cast("string").alias(f"carry_{c}") for c in carry),

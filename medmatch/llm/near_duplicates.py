@@ -170,13 +170,14 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = stage(_signatures(texts, shingle), "signatures")
-    classes = stage(signed.where("shingle_set is not null").groupBy("shingle_set").agg(F.min("id").alias("id")), "classes")
-    distinct = signed.join(classes, ["id", "shingle_set"], "left_semi").dropDuplicates(["id"])
+    # Size and registers follow from the set.
+    same = F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")
+    classes = stage(signed.where("shingle_set is not null").groupBy("shingle_set").agg(*same), "classes")
 
     width = 2 * ROWS
     piece = lambda i: F.substring("registers", i * width + 1, width)
     bands = (
-        distinct.select("id", F.explode(F.array(*(F.when(piece(i) != F.lit(b"\xff" * width), F.xxhash64(F.lit(i), piece(i))) for i in range(BANDS)))).alias("band"))
+        classes.select("id", F.explode(F.array(*(F.when(piece(i) != F.lit(b"\xff" * width), F.xxhash64(F.lit(i), piece(i))) for i in range(BANDS)))).alias("band"))
         .where("band is not null")
     )
     picked = bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band").alias("draw"), "id"))["id"].alias("a"), F.count(F.lit(1)).alias("n"))
@@ -184,9 +185,10 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = stage(bands.join(picked, "band").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "pairs")
     # By the triangle inequality of the Jaccard distance, whatever is linked to a document linked to the pick is at
     # least this similar to the pick.
-    near = stage(_judged(pairs, distinct).where(F.col("similarity") >= 2 * percent / 100 - 1), "near")
+    near = stage(_judged(pairs, classes).where(F.col("similarity") >= 2 * percent / 100 - 1), "near")
     involved = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    texts = stage(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    # The ids grow with the corpus, so they are never broadcast.
+    texts = stage(texts.join(involved.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
 
     closest = near.groupBy("b").agg(F.max(F.struct("similarity", "a")).alias("best")).where(F.col("best.similarity") >= percent / 100)
     links = stage(_confirmed(closest.select(F.col("best.a").alias("a"), "b"), texts, shingle, percent), "links")
