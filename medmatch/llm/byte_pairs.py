@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 _S = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 #: Contractions, letters, digits, other signs (each with a space before it), and white space.
 SPLIT_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
-#: Pieces remembered by a Python worker.
-REMEMBERED = 200_000
+#: Pieces remembered by a Python worker, and texts worked on at a time.
+REMEMBERED, SLICE = 200_000, 250
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -66,14 +66,13 @@ class BytePairs:
             tokens[rank] = token
         # Both have the fixed size of the vocabulary, a few megabytes at most.
         self._ranks = spark.sparkContext.broadcast(dict(ranks))
-        self._tokens = spark.sparkContext.broadcast(tokens)
+        self._hex_tokens = ",".join(token.hex() for token in tokens)
 
     def encode(self, text: Column) -> Column:
         """Token ids of a whole text as ``array<int>``; a null or empty text has none."""
         shared, memory = self._ranks, {}
 
-        @F.arrow_udf("array<int>")
-        def encode_pieces(pieces: pa.Array) -> pa.Array:
+        def encode_part(pieces: pa.Array) -> pa.Array:
             flat = pieces.flatten().dictionary_encode()
             ranks, known = shared.value, []
             for piece in flat.dictionary.to_pylist():
@@ -86,22 +85,24 @@ class BytePairs:
                         memory[piece] = ids
                 known.append(ids)
             tokens = pa.array(known, pa.list_(pa.int32())).take(flat.indices)
-            ends, texts = _bounds(tokens), _bounds(pieces)
-            return pa.ListArray.from_arrays(ends.take(texts).cast(pa.int32()), tokens.flatten())
+            return pa.ListArray.from_arrays(_bounds(tokens).take(_bounds(pieces)).cast(pa.int32()), tokens.flatten())
+
+        @F.arrow_udf("array<int>")
+        def encode_pieces(pieces: pa.Array) -> pa.Array:
+            return _by_parts(pieces, encode_part)
 
         return encode_pieces(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0)))
 
     def decode(self, ids: Column) -> Column:
-        """The bytes that token ids stand for; null ids give no bytes."""
-        shared = self._tokens
+        """The bytes that token ids stand for, joined; null ids give no bytes."""
+        token = F.split(F.lit(self._hex_tokens), ",")
+        pieces = F.transform(F.coalesce(ids, F.array().cast("array<int>")), lambda i: token[i])
+        return F.unhex(F.array_join(pieces, ""))
 
-        @F.arrow_udf("binary")
-        def join_tokens(ids: pa.Array) -> pa.Array:
-            parts = pa.array(shared.value, pa.large_binary()).take(ids.flatten())
-            texts = pa.LargeListArray.from_arrays(_bounds(ids), parts)
-            return pc.binary_join(texts, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
-        return join_tokens(F.coalesce(ids, F.array().cast("array<int>")))
+def _by_parts(column: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Apply ``work`` to a few texts at a time, which bounds the memory for their pieces."""
+    return pa.concat_arrays([work(column.slice(i, SLICE)) for i in range(0, max(1, len(column)), SLICE)])
 
 
 def _bounds(lists: pa.Array) -> pa.Array:

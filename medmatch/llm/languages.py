@@ -2,34 +2,36 @@
 
 For each language, a suffix automaton holds every substring of a sample of labelled text.  A text is parsed into the
 longest phrases found there; the language that needs the fewest phrases, relative to what it needs for text of its
-own, wins (cross-parsing entropy after Ziv and Merhav).  Phrases end with their word, so a distinct word is parsed
-once however often it occurs.
+own, wins (cross-parsing entropy after Ziv and Merhav).  Phrases end with their word, so each distinct word of a
+batch is parsed once, and all of them side by side.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Words remembered by a Python worker.
-REMEMBERED = 200_000
+#: Texts worked on at a time in a task.
+SLICE = 250
 
 
-def letters_of(word: str) -> str:
-    """A word's letters in lower case, with a space at either end; empty without letters."""
-    letters = word if word.isalpha() else "".join(filter(str.isalpha, word))
-    return f" {letters.lower()} " if letters else ""
+def letters_of(words: pa.Array) -> pa.Array:
+    """The letters of each word in lower case, with a space at either end; empty without letters."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL]+", "")
+    spaced = pc.binary_join_element_wise("", letters, "", " ")
+    return pc.if_else(pc.equal(letters, ""), "", spaced)
 
 
-def suffix_automaton(text: str) -> list[dict[str, int]]:
+def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     """Transitions of the smallest automaton that accepts every substring of the text; 0 is its start."""
-    moves: list[dict[str, int]] = [{}]
+    moves: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for c in text:
         new = len(moves)
@@ -57,56 +59,68 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
     return moves
 
 
-def count_phrases(text: str, moves: list[dict[str, int]]) -> int:
-    """Phrases of the greedy parse of a text into longest known substrings; an unknown letter is one phrase."""
-    phrases, at = 0, 0
-    for c in text:
-        step = moves[at].get(c) if at else None
-        if step is None:
-            phrases += 1
-            step = moves[0].get(c, 0)
-        at = step
-    return phrases
+class Phrases:
+    """Counts the phrases that words take when parsed greedily into the longest substrings of a sample."""
+
+    def __init__(self, sample: bytes):
+        moves = suffix_automaton(sample)
+        self.code = np.zeros(256, np.int64)  # 0: a byte that the sample lacks
+        used = np.unique(np.frombuffer(sample, np.uint8))
+        self.code[used] = np.arange(1, len(used) + 1)
+        self.moves = np.zeros((len(moves), len(used) + 1), np.int32)
+        for state, row in enumerate(moves):
+            self.moves[state, self.code[list(row)]] = list(row.values())
+
+    def count(self, words: pa.Array) -> np.ndarray:
+        """Phrases of each word; a byte that the sample lacks is a phrase of its own."""
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+        data, sizes = np.frombuffer(words.buffers()[2] or b"", np.uint8), np.diff(offsets)
+        order = np.argsort(-sizes, kind="stable")
+        starts, longer = offsets[:-1][order], np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
+        phrases, state = np.zeros(len(words), np.int64), np.zeros(len(words), np.int32)
+        for i, n in enumerate(longer):  # the n words that have a byte i
+            code = self.code[data[starts[:n] + i]]
+            step = self.moves[state[:n], code]
+            ends = (step == 0) | (state[:n] == 0)
+            phrases[:n] += ends
+            state[:n] = np.where(step == 0, self.moves[0, code], step)
+        out = np.empty_like(phrases)
+        out[order] = phrases
+        return out
 
 
 class CrossParser:
-    """Automata of several languages, and the phrases that each needs for a letter of its own text."""
+    """The samples of several languages, and the phrases that each needs for a byte of its own text."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
-        self.names = [name for name, _ in samples]
-        self.automata, rates = [], []
+        self.names, self.phrases, rates = [name for name, _ in samples], [], []
         for _, sample in samples:
-            words = [w for w in map(letters_of, sample.split()) if w]
+            words = letters_of(pa.array(sample.split(), pa.string()))
             cut = max(1, len(words) * 4 // 5)
-            self.automata.append(suffix_automaton("".join(words[:cut])))
-            rest = words[cut:] or words
-            rates.append(sum(count_phrases(w, self.automata[-1]) for w in rest) / max(1, sum(map(len, rest))))
-        self.rates = np.array(rates)
-        self.known: dict[str, int] = {}
-        self.phrases = np.zeros((REMEMBERED + 1, len(samples)))
-
-    def _row(self, word: str) -> int:
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        row = self.known[word] = len(self.known)
-        letters = letters_of(word)
-        self.phrases[row] = [count_phrases(letters, a) for a in self.automata]
-        return row
-
-    def judge(self, text: str | None) -> tuple[str, float]:
-        counts = Counter((text or "").split())
-        total, words = np.zeros(len(self.names)), list(counts.items())
-        for i in range(0, len(words), REMEMBERED // 4):
-            part = words[i : i + REMEMBERED // 4]
-            if len(self.known) + len(part) > REMEMBERED:
-                self.known.clear()
-            rows = [self._row(w) if (row := self.known.get(w)) is None else row for w, _ in part]
-            total += np.array([n for _, n in part], np.float64) @ self.phrases[rows]
-        if not total.any():
-            return UNKNOWN, 0.0
-        cost = total / self.rates
-        order = np.argsort(cost, kind="stable")
-        return self.names[order[0]], float(1 - cost[order[0]] / cost[order[1]]) if len(order) > 1 else 1.0
+            self.phrases.append(Phrases("".join(words[:cut].to_pylist()).encode()))
+            rest = pa.array(words[cut:].to_pylist() or words.to_pylist(), pa.string())
+            rates.append(self.phrases[-1].count(rest).sum() / max(1, pc.sum(pc.binary_length(rest)).as_py() or 0))
+        self.rates = np.maximum(np.array(rates), 1e-9)
+
+    def judge(self, texts: pa.Array) -> list[tuple[str, float]]:
+        """The best language of each text, and by what share it beats the second."""
+        words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
+        flat = words.flatten().dictionary_encode()
+        letters = letters_of(flat.dictionary)
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        place = flat.indices.to_numpy(zero_copy_only=False)
+        cost = np.zeros((len(texts), len(self.names)))
+        for i, phrases in enumerate(self.phrases):
+            total = np.concatenate([[0], np.cumsum(phrases.count(letters)[place])])
+            cost[:, i] = (total[bounds[1:]] - total[bounds[:-1]]) / self.rates[i]
+        out = []
+        for row in cost:
+            order = np.argsort(row, kind="stable")
+            if not row.any():
+                out.append((UNKNOWN, 0.0))
+            else:
+                out.append((self.names[order[0]], float(1 - row[order[0]] / row[order[1]]) if len(order) > 1 else 1.0))
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -115,7 +129,7 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def learn_languages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", texts: int = 200, chars: int = 400
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", texts: int = 100, chars: int = 300
 ) -> tuple[tuple[str, str], ...]:
     """A sample of labelled text per language, ascending by name: the model.
 
@@ -138,7 +152,8 @@ def predict_language(text: Column, samples: tuple[tuple[str, str], ...]) -> Colu
 
     @F.pandas_udf("lang string, score double")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        parser = _parser(samples)
-        return pd.DataFrame([parser.judge(t) for t in texts], columns=["lang", "score"])
+        column = pa.array(texts, pa.string(), from_pandas=True)
+        found = [x for i in range(0, len(column), SLICE) for x in _parser(samples).judge(column.slice(i, SLICE))]
+        return pd.DataFrame(found, columns=["lang", "score"])
 
     return judge(text)

@@ -2,12 +2,13 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from medmatch.llm.byte_pairs import BytePairs, merge_bytes, read_ranks
-from medmatch.llm.languages import count_phrases, learn_languages, predict_language, suffix_automaton
+from medmatch.llm.languages import Phrases, learn_languages, predict_language
 from medmatch.llm.queries import VOCABULARY, document_languages
 from medmatch.sources.tables import read_table
 
@@ -42,8 +43,8 @@ def test_merges_take_the_lowest_rank_first():
 
 
 def test_phrases_are_the_longest_known_substrings():
-    moves = suffix_automaton("abcabd")
-    assert [count_phrases(t, moves) for t in ("", "abca", "abdabc", "xab", "ddd")] == [0, 1, 2, 2, 3]
+    words = pa.array(["skipped", "", "abca", "abdabc", "xab", "ddd"]).slice(1)
+    assert Phrases(b"abcabd").count(words).tolist() == [0, 1, 2, 2, 3]
 
 
 def test_languages_of_held_out_documents(spark, small_dir):
