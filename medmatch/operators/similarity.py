@@ -188,7 +188,10 @@ def all_pairs_cosine(
     small = broadcast_fits(unit.count())
     scored = score_pairs(pairs, maps, maps, small).where(F.col("score") >= min_score)
     return scored.select(
-        F.col("q").alias(f"{doc_col}1"), F.col("d").alias(f"{doc_col}2"), F.col("score").cast("double")
+        F.col("q").alias(f"{doc_col}1"),
+        F.col("d").alias(f"{doc_col}2"),
+        # Rounding can lift the score of equal documents above 1.
+        F.least(F.col("score").cast("double"), F.lit(1.0)).alias("score"),
     )
 
 

@@ -178,7 +178,8 @@ def segment_arrays(
     if method == "broadcast":
         return _segment_broadcast(docs, terms, text_col)
     if method == "join":
-        return _segment_join(docs, terms, id_cols, text_col)
+        # The first id column names a row; others may be null and would not join.
+        return _segment_join(docs, terms, id_cols[:1], text_col)
     raise ValueError(f"unknown segmentation method {method!r}")
 
 

@@ -22,15 +22,10 @@ WINDOW_SIZE = 5
 MAX_ITER = 1
 W2V_SEED = 42
 
-# Sentences per training partition.  Word2Vec trains each partition on its own
-# and averages the results after every pass, so one partition reproduces the
-# single-machine model exactly while more partitions bound the work per task.
-SENTENCES_PER_PARTITION = 2_000_000
-
-
-def training_partitions(n_sentences: int, per_partition: int = SENTENCES_PER_PARTITION) -> int:
-    """Partitions for a corpus of this size: one for small corpora, growing with the data."""
-    return max(1, -(-n_sentences // per_partition))
+# Word2Vec trains each partition on its own and averages the results after every
+# pass, so the number of partitions is part of the model.  It never follows the
+# data; raise it with the corpus and the cluster.
+TRAINING_PARTITIONS = 4
 
 
 def vocabulary(token_lists: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -50,16 +45,13 @@ def train_word_vectors(
     window_size: int = WINDOW_SIZE,
     max_iter: int = MAX_ITER,
     seed: int = W2V_SEED,
-    num_partitions: int | None = None,
+    num_partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Fit Word2Vec on token lists and return its vectors as a table.
 
-    The partition count defaults to one per ``SENTENCES_PER_PARTITION``
-    sentences, so a given corpus always trains with the same layout and a
-    fixed seed repeats the vectors.
+    A given corpus trains with the same layout each time, so a fixed seed
+    repeats the vectors.
     """
-    if num_partitions is None:
-        num_partitions = training_partitions(token_lists.count())
     w2v = Word2Vec(
         vectorSize=vector_size,
         minCount=min_count,

@@ -74,6 +74,21 @@ def build_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return ratings
 
 
+def expert_rating_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per expert with ratings: how many, their mean, and how many requesters gave them.
+
+    Shows, before any training, whether a few experts or requesters dominate the ratings.
+    """
+    ratings, dictionary = rating_tables(spark, data_dir, out_dir or new_run_dir(spark, "expert-summary"))
+    summary = ratings.groupBy("item").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.avg("rating").alias("mean_rating"),
+        F.countDistinct("user").alias("requesters"),
+    )
+    names = dictionary.select(F.col("idx").alias("item"), F.col("doctor_key").alias("expert_id"))
+    return summary.join(names, "item").select("expert_id", "ratings", "mean_rating", "requesters")
+
+
 # --- ALS on expert ratings ------------------------------------------------------------------
 
 def trained_factors(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -286,6 +301,11 @@ DOCTOR_ID_DICTIONARY_SQL = f"WITH {DOCTOR_KEYS_SQL} SELECT doctor_key, idx FROM
 FEEDBACK_WITH_EXPERT_SQL = f"WITH {PARSED_EXPORTS_SQL}, {DOCTOR_KEYS_SQL}, {MATCHED_FEEDBACK_SQL} SELECT * FROM feedback_with_expert"
 RATING_TRIPLES_SQL = f"WITH {PARSED_EXPORTS_SQL}, {DOCTOR_KEYS_SQL}, {MATCHED_FEEDBACK_SQL} SELECT * FROM ratings"
 
+EXPERT_RATING_SUMMARY_SQL = f"""
+WITH triples AS ({RATING_TRIPLES_SQL}), keys AS ({DOCTOR_ID_DICTIONARY_SQL})
+SELECT doctor_key AS expert_id, count(*) AS ratings, avg(rating) AS mean_rating, count(DISTINCT "user") AS requesters
+FROM triples JOIN keys ON item = idx GROUP BY doctor_key"""
+
 # Rating lines: the first three '::' fields; integer ids of 32 bits and a
 # finite decimal rating, anything else dropped.
 PARSED_RATING_LINES_SQL = """

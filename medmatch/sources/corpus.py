@@ -33,7 +33,7 @@ def read_rating_triples(lines: DataFrame) -> DataFrame:
     """
     fields = lines.select(
         F.col("line_no").cast("long").alias("line_no"),
-        split_keep_inner(F.col("line"), "::").alias("_f"),
+        F.split(F.col("line"), "::", -1).alias("_f"),
     )
     raw_user = F.get(F.col("_f"), 0)
     raw_item = F.get(F.col("_f"), 1)

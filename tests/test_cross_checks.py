@@ -73,4 +73,4 @@ def test_segments_concatenate_back_to_text(spark, small_dir):
 
 def test_all_pairs_scores_are_symmetric_and_bounded(spark, small_dir):
     pairs = similarity.all_pairs_cosine(spark, small_dir, 0.3).collect()
-    assert all(r.line_no1 < r.line_no2 and 0.3 - 1e-9 <= r.score <= 1 + 1e-9 for r in pairs)
+    assert all(r.line_no1 < r.line_no2 and 0.3 - 1e-9 <= r.score <= 1 for r in pairs)

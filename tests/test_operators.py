@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medmatch.functions.columns import term_bucket
-from medmatch.operators import evaluation, ids, records, similarity, text, tfidf, word_vectors
+from medmatch.operators import blocked, evaluation, ids, records, similarity, text, tfidf, word_vectors
 from medmatch.sources import corpus, exports
 
 
@@ -247,3 +247,25 @@ def test_word2vec_vocabulary_law(spark):
     trained = word_vectors.train_word_vectors(sentences, vector_size=8)
     assert set(vocab) == {r.word for r in trained.collect()} == {"x", "y", ""}
     assert all(len(r.vector) == 8 and all(math.isfinite(v) for v in r.vector) for r in trained.collect())
+
+
+def test_both_segmentation_plans_keep_rows_with_null_ids(spark):
+    docs = spark.createDataFrame([(1, None, "abcab"), (2, "o", "abx"), (3, None, "")], "line_no long, order_id string, text string")
+    lexicon = spark.createDataFrame([("ab", "n", 1), ("abc", "n", 1)], "term string, tag string, freq long")
+    for method in ("broadcast", "join"):
+        lists = text.filtered_token_lists(docs, lexicon, None, ["line_no", "order_id"], method=method).collect()
+        assert {r.line_no: (r.order_id, r.tokens) for r in lists} == {1: (None, ["abc", "ab"]), 2: ("o", ["ab", "x"]), 3: (None, [])}
+
+
+def test_rating_lines_may_have_empty_further_fields(spark):
+    rows = corpus.read_rating_triples(lines(spark, ["1::2::3:::", "1::2::4::", "1::2::", "1::2"])).collect()
+    assert sorted((r.line_no, r.rating) for r in rows) == [(0, 3.0), (1, 4.0)]
+
+
+def test_proportional_vectors_tie_by_item(spark):
+    """Unit vectors of one direction, computed from different lengths, differ in their last bits only."""
+    unit = lambda scale: [x * scale / (math.sqrt(0.14) * scale) for x in (0.1, 0.2, 0.3)]
+    items = spark.createDataFrame([(i, unit(s)) for i, s in enumerate((3.0, 0.7, 1.1, 0.1, 7.3))], "item int, features array<double>")
+    users = spark.createDataFrame([(u, [0.3, 0.5, 0.7]) for u in range(20)], "user int, features array<double>")
+    rows = blocked.top_k_pairs(users, items, 3, block_items=2).collect()
+    assert sorted((r.user, r.rank, r.item) for r in rows) == [(u, k + 1, k) for u in range(20) for k in range(3)]
