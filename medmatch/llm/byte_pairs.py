@@ -102,7 +102,10 @@ class BytePairs:
 
 def _by_parts(column: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Apply ``work`` to a few texts at a time, which bounds the memory for their pieces."""
-    return pa.concat_arrays([work(column.slice(i, SLICE)) for i in range(0, max(1, len(column)), SLICE)])
+    done = pa.concat_arrays([work(column.slice(i, SLICE)) for i in range(0, max(1, len(column)), SLICE)])
+    # Workers outlive their task, and what Arrow keeps for them adds up.
+    pa.default_memory_pool().release_unused()
+    return done
 
 
 def _bounds(lists: pa.Array) -> pa.Array:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -150,10 +149,12 @@ def predict_language(text: Column, samples: tuple[tuple[str, str], ...]) -> Colu
     ``und`` with score 0 stands for a null text, one without letters, or no learned language.
     """
 
-    @F.pandas_udf("lang string, score double")
-    def judge(texts: pd.Series) -> pd.DataFrame:
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        found = [x for i in range(0, len(column), SLICE) for x in _parser(samples).judge(column.slice(i, SLICE))]
-        return pd.DataFrame(found, columns=["lang", "score"])
+    @F.arrow_udf("lang string, score double")
+    def judge(texts: pa.Array) -> pa.Array:
+        found = [x for i in range(0, len(texts), SLICE) for x in _parser(samples).judge(texts.slice(i, SLICE))]
+        # Workers outlive their task, and what Arrow keeps for them adds up.
+        pa.default_memory_pool().release_unused()
+        langs, scores = zip(*found, strict=True) if found else ((), ())
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return judge(text)

@@ -12,13 +12,16 @@ which report one link for each document and component.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from medmatch.llm.components import connected_components
 from medmatch.llm.exchange import shuffle_partitions
@@ -76,18 +79,29 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
     return np.clip(((a == b).mean(axis=1) - chance) / (1 - chance), 0, 1)
 
 
-def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _by_slices(df: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``work`` to a few rows at a time; only those are ever held as Python strings."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), SLICE):
-                part = batch.iloc[i : i + SLICE]
-                rows = [
-                    (key, len(s), xxhash.xxh3_128_digest(s.tobytes()), registers(s).tobytes()) if len(s) else (key, 0, None, None)
-                    for key, s in zip(part["id"], shingle_hashes(hash_words(part["text"], lower=True), shingle), strict=True)
-                ]
-                yield pd.DataFrame(rows, columns=["id", "n_shingles", "shingle_set", "registers"])
+                yield pa.RecordBatch.from_pandas(work(batch.slice(i, SLICE).to_pandas()), arrow_schema, preserve_index=False)
+            # Workers outlive their task, and what Arrow keeps for them adds up.
+            pa.default_memory_pool().release_unused()
+
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return df.mapInArrow(apply, schema)
+
 
-    return docs.mapInPandas(sign, "id long, n_shingles long, shingle_set binary, registers binary")
+def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
+    def sign(part: pd.DataFrame) -> pd.DataFrame:
+        rows = [
+            (key, len(s), xxhash.xxh3_128_digest(s.tobytes()), registers(s).tobytes()) if len(s) else (key, 0, None, None)
+            for key, s in zip(part["id"], shingle_hashes(hash_words(part["text"], lower=True), shingle), strict=True)
+        ]
+        return pd.DataFrame(rows, columns=["id", "n_shingles", "shingle_set", "registers"])
+
+    return _by_slices(docs, sign, "id long, n_shingles long, shingle_set binary, registers binary")
 
 
 def _judged(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -108,16 +122,13 @@ def _judged(pairs: DataFrame, signed: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets agree as far as asked."""
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i in range(0, len(batch), SLICE):
-                part = batch.iloc[i : i + SLICE]
-                sides = (shingle_hashes(hash_words(part[x], lower=True), shingle) for x in ("text_a", "text_b"))
-                shared = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in zip(*sides, strict=True)]
-                yield part.loc[[100 * n >= percent * (total - n) for n, total in shared], ["a", "b"]]
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        sides = (shingle_hashes(hash_words(part[x], lower=True), shingle) for x in ("text_a", "text_b"))
+        shared = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in zip(*sides, strict=True)]
+        return part.loc[[100 * n >= percent * (total - n) for n, total in shared], ["a", "b"]]
 
     side = lambda x: texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
-    return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").mapInPandas(compare, "a long, b long")
+    return _by_slices(pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a"), compare, "a long, b long")
 
 
 def _links_within(clusters: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
