@@ -17,23 +17,31 @@ below that part's norm, which is below t.  So candidates come from joining
 the two indexes, which hold mostly rare features, and each candidate pair is
 rescored exactly from the full vectors.
 
-Top-k per query (zero scores included) runs the same filter in a cascade of
-falling thresholds: queries that already have k pairs at or above the current
-threshold are final, the rest move to the next, lower threshold.  Only the
-queries still open after the last threshold are scored against every
-document that shares a feature with them, and zero-score slots are filled
-from the smallest document keys.
+Top-k per query ranks zero scores too, so every query meets every document.
+Both sides are dealt into blocks of bounded size, and each pair of blocks is
+one group: it multiplies only the postings that both blocks share and keeps
+the k best documents of each query.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medmatch.functions.ranking import tie_rounded, top_k_per_group
+from medmatch.functions.ranking import SCORE_TIE_DIGITS, tie_rounded, top_k_per_group
 from medmatch.operators.tfidf import unseen_idf
-from medmatch.sources.tables import stage
+
+# Documents in a block of top-k scoring, about, and products held at a time.
+BLOCK_DOCS = 2000
+CELL_PRODUCTS = 2_000_000
 
 
 def query_weights(query_tokens: DataFrame, idf: DataFrame, n_docs: int, feature: str = "term") -> DataFrame:
@@ -94,17 +102,13 @@ def feature_order(unit: DataFrame, feature: str) -> DataFrame:
     return unit.groupBy(feature).agg(F.count(F.lit(1)).alias("_df"))
 
 
-def prefix_index(
-    unit: DataFrame, threshold: float, doc_col: str, feature: str, order: DataFrame | None = None
-) -> DataFrame:
+def prefix_index(unit: DataFrame, threshold: float, doc_col: str, feature: str) -> DataFrame:
     """Entries of each document outside its leading low-norm prefix, for threshold t.
 
-    Features are ordered by falling document frequency (``order``), then by
-    value; a feature missing from ``order`` sorts last.  An entry is indexed
-    once the running sum of squares including it reaches t^2.
+    Features are ordered by falling document frequency, then by value.  An
+    entry is indexed once the running sum of squares including it reaches t^2.
     """
-    df = feature_order(unit, feature) if order is None else order
-    ordered = unit.join(df, feature, "left").withColumn("_df", F.coalesce(F.col("_df"), F.lit(0)))
+    ordered = unit.join(feature_order(unit, feature), feature)
     w = (
         Window.partitionBy(doc_col)
         .orderBy(F.col("_df").desc(), F.col(feature).asc())
@@ -195,6 +199,52 @@ def all_pairs_cosine(
     )
 
 
+def _packed(unit: DataFrame) -> DataFrame:
+    """One row per document: its features and their unit weights, as two arrays."""
+    entries = unit.groupBy("_doc").agg(F.collect_list(F.struct("_f", "u")).alias("_e"))
+    return entries.select("_doc", F.col("_e._f").alias("features"), F.col("_e.u").alias("weights"))
+
+
+def _postings(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """Document keys, and the row, feature and weight of every entry."""
+    features, weights = docs["features"].combine_chunks(), docs["weights"].combine_chunks()
+    rows = np.repeat(np.arange(len(docs)), pc.list_value_length(features).to_numpy(zero_copy_only=False))
+    return docs["_doc"].to_numpy(), rows, features.flatten(), weights.flatten().to_numpy(zero_copy_only=False)
+
+
+def _best_of_cell(queries: pa.Table, targets: pa.Table, k: int, exclude_self: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys and scores ``q, d, score`` of each query's k best targets, a few queries at a time."""
+    q_keys, q_rows, q_features, q_weights = _postings(queries)
+    t_keys, t_rows, t_features, t_weights = _postings(targets.sort_by("_doc"))
+    coded = t_features.dictionary_encode()
+    codes = coded.indices.to_numpy(zero_copy_only=False)
+    by_feature = np.argsort(codes, kind="stable")
+    t_rows, t_weights = t_rows[by_feature], t_weights[by_feature]
+    sizes = np.bincount(codes, minlength=len(coded.dictionary))
+    starts = np.cumsum(sizes) - sizes
+
+    q_codes = pc.fill_null(pc.index_in(q_features, value_set=coded.dictionary), -1).to_numpy(zero_copy_only=False)
+    shared = q_codes >= 0
+    q_codes, q_rows, q_weights = q_codes[shared], q_rows[shared], q_weights[shared]
+    n = sizes[q_codes]
+    work = np.cumsum(len(t_keys) + np.bincount(q_rows, weights=n, minlength=len(q_keys))) // CELL_PRODUCTS
+    edges = [0, *(np.flatnonzero(np.diff(work)) + 1), len(q_keys)]
+    for low, high in pairwise(edges):
+        part = slice(*np.searchsorted(q_rows, [low, high]))
+        m = n[part]
+        at = np.repeat(starts[q_codes[part]] - np.cumsum(m) + m, m) + np.arange(m.sum())
+        place = np.repeat(q_rows[part] - low, m) * len(t_keys) + t_rows[at]
+        products = np.repeat(q_weights[part], m) * t_weights[at]
+        scores = np.bincount(place, weights=products, minlength=(high - low) * len(t_keys)).reshape(high - low, -1)
+        if exclude_self:
+            scores[q_keys[low:high, None] == t_keys] = -np.inf
+        # Targets ascend by key, so a stable sort leaves ties to the smaller one.
+        best = np.argsort(-np.round(scores, SCORE_TIE_DIGITS), axis=1, kind="stable")[:, :k]
+        found = np.take_along_axis(scores, best, axis=1).ravel()
+        real = found > -np.inf
+        yield np.repeat(q_keys[low:high], best.shape[1])[real], t_keys[best.ravel()][real], np.minimum(found[real], 1.0)
+
+
 def top_k_cosine(
     query_weights_long: DataFrame,
     target_weights: DataFrame,
@@ -202,60 +252,32 @@ def top_k_cosine(
     doc_col: str = "line_no",
     feature: str = "term",
     exclude_self: bool = False,
-    thresholds: tuple[float, ...] = (0.5, 0.3, 0.2, 0.15, 0.1),
 ) -> DataFrame:
     """Per query document, the k target documents with the highest cosine.
 
     Zero scores count, null scores (zero norms) never appear, ties go to the
-    smaller target key, and a query with zero norm gets no rows.  Returns
-    ``(q, rank, d, score)``.
+    smaller target key, and a query with zero norm gets no rows.  Document keys
+    are integers.  Returns ``(q, rank, d, score)``.
     """
-    q_unit = _rename(unit_vectors(query_weights_long, doc_col, feature), doc_col, feature)
-    t_unit = _rename(unit_vectors(target_weights, doc_col, feature), doc_col, feature)
-    q_unit = q_unit.persist(StorageLevel.MEMORY_AND_DISK)
-    t_unit = t_unit.persist(StorageLevel.MEMORY_AND_DISK)
-    q_maps = vector_maps(q_unit, "_doc", "_f").persist(StorageLevel.MEMORY_AND_DISK)
-    t_maps = vector_maps(t_unit, "_doc", "_f").persist(StorageLevel.MEMORY_AND_DISK)
-    order = feature_order(t_unit, "_f").persist(StorageLevel.MEMORY_AND_DISK)
-    small = broadcast_fits(q_unit.count() + t_unit.count())
-
-    # Each round is stored in the shared folder: it cuts the growing lineage
-    # and lets a lost executor restart from the last round.
-    open_queries = stage(q_maps.select(F.col("_doc").alias("q")), "topk-open")
-    finished: list[DataFrame] = []
-    for t in thresholds:
-        if open_queries.count() == 0:
-            break
-        index = prefix_index(t_unit, t, "_doc", "_f", order).select(F.col("_doc").alias("d"), "_f")
-        open_unit = q_unit.join(open_queries.withColumnRenamed("q", "_doc"), "_doc", "left_semi")
-        probe = prefix_index(open_unit, t, "_doc", "_f", order).select(F.col("_doc").alias("q"), "_f")
-        cand = probe.join(index, "_f").select("q", "d")
-        if exclude_self:
-            cand = cand.where(F.col("q") != F.col("d"))
-        scored = score_pairs(cand.distinct(), q_maps, t_maps, small).where(F.col("score") >= t)
-        scored = stage(scored, "topk-scored")
-        done = scored.groupBy("q").count().where(F.col("count") >= k).select("q")
-        finished.append(scored.join(done, "q", "left_semi"))
-        open_queries = stage(open_queries.join(done, "q", "left_anti"), "topk-open")
-
-    # Queries still open: every target sharing a feature, plus zero-score fill.
-    probe = q_unit.join(open_queries, F.col("_doc") == F.col("q"), "left_semi").select(
-        F.col("_doc").alias("q"), "_f", F.col("u").alias("_qu")
-    )
-    targets = t_unit.select(F.col("_doc").alias("d"), "_f", F.col("u").alias("_tu"))
-    shared = probe.join(targets, "_f")
-    if exclude_self:
-        shared = shared.where(F.col("q") != F.col("d"))
-    positive = shared.groupBy("q", "d").agg(F.sum(F.col("_qu") * F.col("_tu")).alias("score"))
-    fill_ids = [r["_doc"] for r in t_maps.select("_doc").orderBy("_doc").limit(k + 1).collect()]
-    fill = open_queries.select("q", F.explode(F.array(*[F.lit(v) for v in fill_ids])).alias("d"))
-    if exclude_self:
-        fill = fill.where(F.col("q") != F.col("d"))
-    fill = fill.select("q", "d", F.lit(0.0).alias("score"))
-    rest = positive.unionByName(fill).groupBy("q", "d").agg(F.max("score").alias("score"))
-
-    candidates = rest
-    for part in finished:
-        candidates = candidates.unionByName(part.select("q", "d", "score"))
-    ranked = top_k_per_group(candidates, ["q"], [tie_rounded(F.col("score")).desc(), F.col("d").asc()], k)
-    return ranked.select("q", F.col("rank").cast("int").alias("rank"), "d", F.col("score").cast("double"))
+    partitions = int(target_weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_targets = target_weights.select(doc_col).distinct().count()
+    n_queries = n_targets if query_weights_long is target_weights else query_weights_long.select(doc_col).distinct().count()
+    columns = max(1, math.ceil(n_targets / BLOCK_DOCS))
+    rows = max(1, math.ceil(n_queries / BLOCK_DOCS), math.ceil(min(partitions, n_queries) / columns))
+
+    def dealt(weights: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        """Each document in its own block, once for every block of the other side."""
+        packed = _packed(_rename(unit_vectors(weights, doc_col, feature), doc_col, feature))
+        block = F.pmod(F.xxhash64("_doc"), F.lit(n_own)).cast("int").alias(own)
+        return packed.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+
+    def best(queries: pa.Table, targets: pa.Table) -> pa.Table:
+        parts = list(_best_of_cell(queries, targets, k, exclude_self)) if len(queries) and len(targets) else []
+        q, d, score = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else ([], [], [])
+        return pa.table({"q": pa.array(q, pa.int64()), "d": pa.array(d, pa.int64()), "score": pa.array(score, pa.float64())})
+
+    queries = dealt(query_weights_long, "_row", rows, "_column", columns).groupBy("_row", "_column")
+    targets = dealt(target_weights, "_column", columns, "_row", rows).groupBy("_row", "_column")
+    found = queries.cogroup(targets).applyInArrow(best, "q long, d long, score double")
+    ranked = top_k_per_group(found, ["q"], [tie_rounded(F.col("score")).desc(), F.col("d").asc()], k)
+    return ranked.select("q", F.col("rank").cast("int").alias("rank"), "d", "score")
