@@ -62,6 +62,25 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def extend_dictionary(keys: DataFrame, path: str) -> DataFrame:
+    """The id dictionary stored at ``path``, with keys that it lacks numbered after those it has.
+
+    Ids that ratings were written with keep their meaning when a stream resumes after doctors were added.
+    """
+    spark = keys.sparkSession
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return write_table(ids.id_dictionary(keys), path)
+    known = stored.select(F.col("doctor_key").alias("_known"))
+    added = ids.id_dictionary(keys.join(known, F.col("doctor_key").eqNullSafe(F.col("_known")), "left_anti"))
+    numbered = added.withColumn("idx", (F.col("idx") + F.lit(stored.count())).cast(stored.schema["idx"].dataType))
+    numbered.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_clean_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
@@ -85,10 +104,8 @@ def stream_ratings(
 ) -> DataFrame:
     """Rating triples from arriving feedback lines against the current orders and dictionary."""
     out_dir = out_dir or new_run_dir(spark, "stream-ratings")
-    dictionary = write_table(
-        ids.id_dictionary(ids.distinct_doctor_ids(read_table(spark, data_dir, inputs.DOCTOR_LINES))),
-        os.path.join(out_dir, "id_dictionary"),
-    )
+    doctors = ids.distinct_doctor_ids(read_table(spark, data_dir, inputs.DOCTOR_LINES))
+    dictionary = extend_dictionary(doctors, os.path.join(out_dir, "id_dictionary"))
     pairs = write_table(
         records.order_expert_pairs(inputs.valid_orders(spark, data_dir)), os.path.join(out_dir, "order_experts")
     )

@@ -174,3 +174,10 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small_dir, out_dir, job
     _arrive(paths, inbox, 3)
     final = job(spark, small_dir, out_dir=os.path.join(out_dir, "job"), source=inbox)
     assert _rows(final, cols) == _rows(batch_job(spark, small_dir), cols)
+
+
+def test_resumed_stream_keeps_the_ids_of_known_doctors(spark, tmp_path):
+    path = str(tmp_path / "dictionary")
+    for keys, expected in ((["b", "d"], {"b": 0, "d": 1}), (["a", "b", "c", "d"], {"b": 0, "d": 1, "a": 2, "c": 3})):
+        table = streaming.extend_dictionary(spark.createDataFrame([(k,) for k in keys], "doctor_key string"), path)
+        assert {r.doctor_key: r.idx for r in table.collect()} == expected
