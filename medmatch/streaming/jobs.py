@@ -169,7 +169,10 @@ def stream_similar_orders(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arriving = records.order_text(records.valid_orders(exports.read_order_export(batch)))
         lists = text.filtered_token_lists(arriving, lexicon, stops, ["line_no", "order_id"])
-        query_w = tfidf.tfidf_weights(tfidf.term_frequencies(lists), idf)
+        # Terms that the index lacks match nothing, but count towards the length of the arriving order.
+        counts = tfidf.term_frequencies(lists).join(idf.select("term", "idf"), "term", "left")
+        weight = F.col("tf") * F.coalesce("idf", F.lit(tfidf.unseen_idf(n_docs)))
+        query_w = counts.select("line_no", "term", weight.alias("weight"))
         best = similarity.top_k_cosine(query_w, weights, k, exclude_self=True)
         out = best.select(F.col("q").alias("query_line_no"), "rank", F.col("d").alias("line_no"), "score")
         out.write.mode("overwrite").parquet(os.path.join(results_dir, f"batch={batch_id}"))
