@@ -43,6 +43,13 @@ def null_if_sentinel(value: Column) -> Column:
     return F.nullif(value, F.lit(NULL_TEXT))
 
 
+def clock_seconds(text: Column) -> Column:
+    """Seconds since 1970 of a ``YYYY-MM-DD hh:mm:ss`` text, without time zones; null if it is no such time."""
+    number = lambda start: F.substring(text, start, 2).try_cast("int")
+    seconds = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long") * 86400 + number(12) * 3600 + number(15) * 60 + number(18)
+    return F.when(text.rlike(r"\A\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"), seconds)
+
+
 def term_bucket(term: Column, buckets: int = HASH_BUCKETS) -> Column:
     """Non-negative bucket of a term: 32-bit Murmur3 (seed 42) of its UTF-8 bytes mod n."""
     return F.pmod(F.hash(term), F.lit(buckets)).cast("int")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medmatch.functions.columns import clock_seconds
+
 ORDER_COLUMNS = [
     "line_no", "order_id", "user_id", "purpose", "hospital_id", "diagnosis", "direction", "expert_id",
 ]
@@ -122,6 +124,27 @@ def grade_to_rating(triples: DataFrame, mapping: dict[str, int] = GRADE_TO_RATIN
     )
 
 
+def current_orders(versions: DataFrame) -> DataFrame:
+    """The latest version of each order id, if it is a valid order.
+
+    The latest has the latest ``update_time``; a missing or impossible time comes first, ties go to the last line.
+    """
+    age = F.struct(clock_seconds(F.col("update_time")), "line_no")
+    latest = versions.where("order_id is not null").groupBy("order_id").agg(F.max_by(F.struct(*versions.columns), age).alias("_v"))
+    return latest.select("_v.*").where(valid_order_condition()).select(*ORDER_COLUMNS, "update_time")
+
+
+def feedback_time_lag(feedback: DataFrame, orders: DataFrame) -> DataFrame:
+    """Seconds from the creation of an order to each feedback on it, and whether the feedback is dated before it.
+
+    An order that was exported repeatedly counts from its earliest creation time.
+    """
+    created = orders.where("order_id is not null").groupBy("order_id").agg(F.min(clock_seconds(F.col("created"))).alias("_created"))
+    lag = clock_seconds(F.col("written")) - F.col("_created")
+    lags = feedback.join(created, "order_id").select("order_id", "line_no", lag.alias("lag_seconds"))
+    return lags.withColumn("before_order", F.col("lag_seconds") < 0)
+
+
 def head_rows(orders: DataFrame, n: int = 7) -> DataFrame:
     """The n valid orders with the smallest line numbers (a top-n, not a full sort)."""
     return orders.orderBy("line_no").limit(n)

@@ -83,16 +83,20 @@ def greedy_segment(text: str | None, terms, lengths: list[int]) -> list[str]:
     return out
 
 
-def _segment_broadcast(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFrame:
+def _segment_broadcast(
+    docs: DataFrame, terms: DataFrame, text_col: str, removed: frozenset[str] = frozenset(), keep_unlisted: bool = True
+) -> DataFrame:
+    """Add ``terms``, leaving out the removed ones and, on request, those that the lexicon lacks."""
     spark = docs.sparkSession
     term_list = [row.term for row in terms.toLocalIterator()]
     lengths = sorted({len(t) for t in term_list if len(t) > 1}, reverse=True)
-    shared = spark.sparkContext.broadcast((frozenset(term_list), lengths))
+    shared = spark.sparkContext.broadcast((frozenset(term_list), lengths, removed))
 
     @F.pandas_udf("array<string>")
     def segment(texts: pd.Series) -> pd.Series:
-        term_set, sizes = shared.value
-        return texts.map(lambda t: greedy_segment(t, term_set, sizes))
+        term_set, sizes, left_out = shared.value
+        kept = lambda t: t not in left_out and (keep_unlisted or t in term_set)
+        return texts.map(lambda text: [t for t in greedy_segment(text, term_set, sizes) if kept(t)])
 
     return docs.withColumn("terms", segment(F.col(text_col)))
 
@@ -241,11 +245,23 @@ def filtered_token_lists(
 ) -> DataFrame:
     """Segment, tag and filter each document into ``tokens`` in text order.
 
-    Documents left without tokens keep an empty list.  The token rows are
-    regrouped by the document key in a single shuffle; the lexicon and stop
-    list joins are broadcast while they are small.
+    Documents left without tokens keep an empty list.  Whether a token stays
+    depends on its term alone, so while lexicon and stop list are small enough to
+    ship, tokens are filtered where they are cut and nothing is shuffled.  Beyond
+    that, token rows are joined to both lists and regrouped by the document key.
     """
-    seg = segment_arrays(docs.select(*key_cols, text_col), lexicon, key_cols, text_col, method)
+    docs = docs.select(*key_cols, text_col)
+    if method == "auto":
+        listed = lexicon.count() + (stopwords.count() if stopwords is not None else 0)
+        method = "broadcast" if listed <= MAX_BROADCAST_TERMS else "join"
+    if method == "broadcast":
+        removed = lexicon.where(~_tag_kept(stop_tags, keep_untagged)).select("term")
+        if stopwords is not None:
+            removed = removed.union(stopwords.select("word"))
+        left_out = frozenset(row.term for row in removed.toLocalIterator())
+        seg = _segment_broadcast(docs, usable_terms(lexicon), text_col, left_out, keep_untagged)
+        return seg.select(*key_cols, F.col("terms").alias("tokens"))
+    seg = segment_arrays(docs, lexicon, key_cols, text_col, method)
     rows = seg.select(*key_cols, F.posexplode_outer("terms").alias("pos", "term"))
     rows = rows.join(lexicon.select("term", "tag"), "term", "left")
     keep = F.col("term").isNotNull() & _tag_kept(stop_tags, keep_untagged)

@@ -35,6 +35,18 @@ def read_doctor_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.doctors(spark, data_dir)
 
 
+def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose latest exported version is valid, one row per order id."""
+    return records.current_orders(exports.read_export(read_table(spark, data_dir, inputs.ORDER_LINES), exports.ORDER_VERSIONS_LAYOUT))
+
+
+def feedback_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its order each feedback was written; feedback dated before its order is flagged."""
+    feedback = exports.read_export(read_table(spark, data_dir, inputs.FEEDBACK_LINES), exports.FEEDBACK_TIMES_LAYOUT)
+    orders = exports.read_export(read_table(spark, data_dir, inputs.ORDER_LINES), exports.ORDER_TIMES_LAYOUT)
+    return records.feedback_time_lag(feedback, orders)
+
+
 def malformed_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [exports.malformed_lines(read_table(spark, data_dir, table), layout) for layout, table in EXPORT_TABLES]
     out = parts[0]
@@ -240,4 +252,26 @@ ORDER_TEXT_SQL = f"""WITH {PARSED_EXPORTS_SQL}
 SELECT line_no, order_id, concat_ws(' ', purpose, diagnosis, direction) AS text FROM valid_orders"""
 GRADE_TO_RATING_SQL = f"""WITH {PARSED_EXPORTS_SQL}
 SELECT line_no, order_id, user_id, (8 - CAST(grade AS INT))::INT AS rating FROM feedback_triples"""
+CURRENT_ORDERS_SQL = f"""WITH {PARSED_EXPORTS_SQL},
+versions AS (
+  SELECT o.order_id, o.line_no, nullif(split_part(l.line, ',', 6), 'NULL') AS update_time
+  FROM orders o JOIN consult_order_lines l USING (line_no) WHERE o.order_id IS NOT NULL
+),
+latest AS (
+  SELECT line_no, update_time FROM versions
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY try_strptime(update_time, '%Y-%m-%d %H:%M:%S') DESC NULLS LAST, line_no DESC) = 1
+)
+SELECT v.*, l.update_time FROM valid_orders v JOIN latest l USING (line_no)"""
+FEEDBACK_TIME_LAG_SQL = f"""WITH {PARSED_EXPORTS_SQL},
+created AS (
+  SELECT o.order_id, min(try_strptime(split_part(l.line, ',', 5), '%Y-%m-%d %H:%M:%S')) AS created
+  FROM orders o JOIN consult_order_lines l USING (line_no) WHERE o.order_id IS NOT NULL GROUP BY o.order_id
+),
+lags AS (
+  SELECT f.order_id, f.line_no,
+         date_diff('second', c.created, try_strptime(split_part(l.line, ',', 4), '%Y-%m-%d %H:%M:%S')) AS lag_seconds
+  FROM feedback f JOIN feedback_lines l USING (line_no) JOIN created c ON c.order_id = f.order_id
+)
+SELECT *, lag_seconds < 0 AS before_order FROM lags"""
 HEAD_ROWS_SQL = f"WITH {PARSED_EXPORTS_SQL} SELECT * FROM valid_orders ORDER BY line_no LIMIT 7"

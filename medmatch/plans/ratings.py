@@ -146,15 +146,10 @@ def recommend_experts(
     return recommend_for_user(factors, dictionary, user, k)
 
 
-def recommend_experts_all_users(
-    spark: SparkSession, data_dir: str, k: int = 3, out_dir: str | None = None
-) -> DataFrame:
-    """The k best experts for every requester with factors, with original ids."""
-    out_dir = out_dir or new_run_dir(spark, "recommend-all")
-    _, dictionary, factors = trained_factors(spark, data_dir, out_dir)
+def _best_experts(factors: DataFrame, dictionary: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
     users = collaborative.side(factors, "user", "user")
     items = collaborative.side(factors, "item", "item")
-    best = blocked.top_k_pairs(users, items, k)
+    best = blocked.top_k_pairs(users, items, k, excluded=excluded)
     names = dictionary.select("idx", "doctor_key")
     return (
         best.join(names.select(F.col("idx").alias("user"), F.col("doctor_key").alias("requester_id")), "user")
@@ -163,6 +158,22 @@ def recommend_experts_all_users(
     )
 
 
+def recommend_experts_all_users(
+    spark: SparkSession, data_dir: str, k: int = 3, out_dir: str | None = None
+) -> DataFrame:
+    """The k best experts for every requester with factors, with original ids."""
+    out_dir = out_dir or new_run_dir(spark, "recommend-all")
+    _, dictionary, factors = trained_factors(spark, data_dir, out_dir)
+    return _best_experts(factors, dictionary, k)
+
+
+def recommend_unrated_experts(spark: SparkSession, data_dir: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
+    """The k best experts for every requester among those that the requester has not rated yet."""
+    out_dir = out_dir or new_run_dir(spark, "recommend-unrated")
+    ratings, dictionary, factors = trained_factors(spark, data_dir, out_dir)
+    return _best_experts(factors, dictionary, k, excluded=ratings.select("user", "item"))
+
+
 # --- generic rating lines --------------------------------------------------------------
 
 def read_rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medmatch.functions.ranking import tie_rounded
+from medmatch.functions.ranking import tie_rounded, top_k_per_group
 from medmatch.operators import records, similarity, text, tfidf
 from medmatch.plans import inputs
 from medmatch.plans.exports import PARSED_EXPORTS_SQL
@@ -154,6 +154,19 @@ def similar_orders_for_all(spark: SparkSession, data_dir: str, k: int = 4) -> Da
     )
 
 
+def similar_orders_above_threshold(spark: SparkSession, data_dir: str, k: int = 4, min_score: float = 0.2) -> DataFrame:
+    """For every valid order, its k most similar other orders among those with a cosine of at least ``min_score``.
+
+    Only orders that share a telling term are compared, unlike where weak matches have to fill the k places.
+    """
+    pairs = similarity.all_pairs_cosine(_orders_index(spark, data_dir).weights, min_score)
+    one, other = F.col("line_no1"), F.col("line_no2")
+    sides = F.explode(F.array(F.struct(one.alias("q"), other.alias("d")), F.struct(other.alias("q"), one.alias("d"))))
+    both = pairs.select(sides.alias("s"), "score").select(F.col("s.q").alias("query_line_no"), F.col("s.d").alias("line_no"), "score")
+    best = top_k_per_group(both, ["query_line_no"], [tie_rounded(F.col("score")).desc(), F.col("line_no").asc()], k)
+    return best.select("query_line_no", F.col("rank").cast("int").alias("rank"), "line_no", "score")
+
+
 def order_profile_similarity(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each valid order's k most similar expert profiles; idf over both sets together."""
     orders = inputs.order_token_lists(spark, data_dir).select(F.lit(0).alias("_set"), "line_no", "tokens")
@@ -296,6 +309,8 @@ SELECT q AS query_line_no, rank, d AS line_no, score FROM (
   FROM candidates
 ) WHERE rank <= 4"""
 
+CLOSE_ORDER_NEIGHBOURS_SQL = f"SELECT * FROM ({ORDER_TOP_4_NEIGHBOURS_SQL}) WHERE score >= 0.2"
+
 ORDER_PROFILE_TOP_3_SQL = f"""WITH RECURSIVE {PARSED_EXPORTS_SQL}, {RESOLVED_LEXICON_SQL},
 order_docs AS (SELECT line_no, concat_ws(' ', purpose, diagnosis, direction) AS text FROM valid_orders),
 profile_docs AS (

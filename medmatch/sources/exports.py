@@ -80,6 +80,11 @@ DOCTOR_LAYOUT = ExportLayout(
     ),
 )
 
+# When orders were created and last changed, and when feedback was written.
+ORDER_TIMES_LAYOUT = ExportLayout("orders", 36, (("order_id", 0), ("created", 4)))
+ORDER_VERSIONS_LAYOUT = ExportLayout("orders", 36, (*ORDER_LAYOUT.columns, ("update_time", 5)))
+FEEDBACK_TIMES_LAYOUT = ExportLayout("feedback", 18, (("order_id", 8), ("written", 3)))
+
 LAYOUTS = {layout.name: layout for layout in (ORDER_LAYOUT, FEEDBACK_LAYOUT, DOCTOR_LAYOUT)}
 
 

@@ -43,6 +43,20 @@ def test_recommendations_agree_with_written_factors(spark, small_dir, out_dir):
     assert [r.score for r in best] == pytest.approx([-s for s, _ in scores], rel=1e-5)
 
 
+def test_unrated_recommendations_are_the_best_of_the_others(spark, small_dir, out_dir):
+    best = ratings.recommend_unrated_experts(spark, small_dir, out_dir=out_dir).collect()
+    names = {r.idx: r.doctor_key for r in spark.read.parquet(os.path.join(out_dir, "id_dictionary")).collect()}
+    rated = {(r.user, r.item) for r in spark.read.parquet(os.path.join(out_dir, "ratings")).collect()}
+    factors = spark.read.parquet(os.path.join(out_dir, "factors")).collect()
+    items = [(r.id, r.features) for r in factors if r.kind == "item"]
+    expected = {}
+    for r in factors:
+        if r.kind == "user":
+            scores = [(-round(sum(a * b for a, b in zip(r.features, v)), 12), i) for i, v in items if (r.id, i) not in rated]
+            expected |= {(names[r.id], n): names[i] for n, (_, i) in enumerate(sorted(scores)[:3], 1)}
+    assert {(r.requester_id, r.rank): r.expert_id for r in best} == expected
+
+
 def test_rating_error_and_ranking_jobs(spark, small_dir):
     err = ratings.als_rating_errors_job(spark, small_dir).first()
     assert err.rmse == pytest.approx(math.sqrt(err.mse))

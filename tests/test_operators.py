@@ -57,6 +57,29 @@ def test_feedback_filters_compare_exact_text(spark):
     assert ratings[0].rating == 5
 
 
+def test_latest_version_of_an_order_decides(spark):
+    day = "2020-01-0{} 10:00:00".format
+    rows = [  # order, status, update time
+        ("kept", "1", day(1)), ("kept", "0", day(2)), ("kept", "1", "2020-02-30 10:00:00"),
+        ("closed", "0", day(1)), ("closed", "1", day(2)),
+        ("tied", "1", day(3)), ("tied", "0", day(3)),
+        (None, "0", day(1)),
+    ]
+    cols = "line_no long, order_id string, user_id string, purpose string, hospital_id string, status string, diagnosis string, direction string, expert_id string, update_time string"
+    versions = spark.createDataFrame([(i, o, "u", "p", "h", s, "d", "r", "e", t) for i, (o, s, t) in enumerate(rows)], cols)
+    assert sorted((r.order_id, r.line_no) for r in records.current_orders(versions).collect()) == [("kept", 1), ("tied", 6)]
+
+
+def test_feedback_lag_counts_from_the_first_creation(spark):
+    orders = spark.createDataFrame([("a", "2020-03-01 00:00:10"), ("a", "2020-02-29 23:59:50"), ("b", None), (None, "2020-01-01 00:00:00")], "order_id string, created string")
+    feedback = spark.createDataFrame(
+        [(1, "a", "2020-03-01 00:00:00"), (2, "a", "2020-02-29 23:59:49"), (3, "a", "2020-13-01 00:00:00"), (4, "b", "2020-03-01 00:00:00"), (5, "c", "2020-03-01 00:00:00"), (6, None, None)],
+        "line_no long, order_id string, written string",
+    )
+    got = records.feedback_time_lag(feedback, orders).orderBy("line_no").collect()
+    assert [(r.line_no, r.lag_seconds, r.before_order) for r in got] == [(1, 10, False), (2, -1, True), (3, None, None), (4, None, None)]
+
+
 def test_dictionary_is_dense_and_ordered_by_code_point(spark):
     keys = spark.createDataFrame([("b",), ("NULL",), ("",), ("中",), ("B",), ("a",)], "doctor_key string")
     got = ids.id_dictionary(keys, partitions=3).orderBy("idx").collect()
