@@ -24,7 +24,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from medmatch.llm.components import connected_components
-from medmatch.llm.exchange import shuffle_partitions
 from medmatch.llm.hashing import Words, hash_runs, hash_words, scramble
 from medmatch.sources.tables import stage
 
@@ -131,6 +130,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -
     return _by_slices(pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a"), compare, "a long, b long")
 
 
+def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """Lay out each group's ``apart`` members against all its members, in cells ``row, column`` of bounded size.
+
+    A member is in one row of cells as one of all.  Those apart are also in one column, where ``asks`` is true.  There
+    are as many columns as those apart need, so few of them cost a large group few copies.
+    """
+    blocks = lambda n: F.ceil(n / BLOCK)
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.count_if("apart").alias("n_apart")).where("n > 1 and n_apart > 0")
+    sizes = sizes.select(group, blocks(F.col("n")).alias("rows"), blocks(F.col("n_apart")).alias("columns"))
+    own, every = lambda n: F.pmod(F.xxhash64("id"), n), lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    cell = lambda row, column, asks: F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
+    among_all = F.transform(every("columns"), lambda x: cell(own("rows"), x, False))
+    asking = F.transform(every("rows"), lambda x: cell(x, own("columns"), True))
+    cells = F.explode(F.when(F.col("apart"), F.concat(among_all, asking)).otherwise(among_all)).alias("cell")
+    return members.join(sizes, group).select(*members.columns, cells).select(*members.columns, "cell.*").drop("apart")
+
+
 def _links_within(clusters: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links between components of the same cluster, given ``cluster, component, id``.
 
@@ -138,37 +154,31 @@ def _links_within(clusters: DataFrame, texts: DataFrame, shingle: int, percent:
     ones against a block of the others.  For each of them, one link to each component in the block is enough.
     """
     sizes = clusters.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("cluster").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
-    main = stage(main.where("parts > 1").select("cluster", F.col("top.component").alias("main"), F.ceil(F.col("n") / BLOCK).alias("blocks")), "clusters")
-    own, every = F.pmod(F.xxhash64("id"), "blocks"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    placed = clusters.join(main, "cluster").withColumn("apart", F.col("component") != F.col("main"))
-    others = placed.select("cluster", "component", "id", F.lit(False).alias("apart"), own.alias("row"), F.explode(every).alias("column"))
-    apart = placed.where("apart").select("cluster", "component", "id", "apart", F.explode(every).alias("row"), own.alias("column"))
-    cells = F.pmod(F.xxhash64("cluster", "row", "column"), F.lit(4 * shuffle_partitions(texts))).alias("cell")
-    cells = others.union(apart).select("*", cells).join(texts, "id")
+    main = sizes.groupBy("cluster").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+    split = clusters.join(main.where("parts > 1"), "cluster").select("cluster", "component", "id", (F.col("component") != F.col("main")).alias("apart"))
+    cells = _in_blocks(stage(split, "clusters"), "cluster").join(texts, "id")
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         links = []
-        for _, block in cell.groupby(["cluster", "row", "column"]):
-            ones, rest = block[block["apart"]], block[~block["apart"]]
-            if not len(ones) or not len(rest):
-                continue
-            sets = list(shingle_hashes(hash_words(rest["text"], lower=True), shingle))
-            sizes, every = np.array([len(x) for x in sets]), np.concatenate(sets)
-            ids, components = rest["id"].to_numpy(), rest["component"].to_numpy()
-            order = np.argsort(every, kind="stable")
-            ordered, owner = every[order], np.repeat(np.arange(len(sets)), sizes)[order]
-            for key, component, own in zip(ones["id"], ones["component"], shingle_hashes(hash_words(ones["text"], lower=True), shingle), strict=True):
-                low, high = np.searchsorted(ordered, own, "left"), np.searchsorted(ordered, own, "right")
-                n = high - low
-                at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-                shared = np.bincount(owner[at], minlength=len(sets))
-                linked = np.flatnonzero((100 * shared >= percent * (len(own) + sizes - shared)) & (components != component))
-                _, first = np.unique(components[linked], return_index=True)
-                links += [(key, ids[i]) for i in linked[first]]
+        ones, rest = cell[cell["asks"]], cell[~cell["asks"]]
+        if not len(ones) or not len(rest):
+            return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+        sets = list(shingle_hashes(hash_words(rest["text"], lower=True), shingle))
+        sizes, every = np.array([len(x) for x in sets]), np.concatenate(sets)
+        ids, components = rest["id"].to_numpy(), rest["component"].to_numpy()
+        order = np.argsort(every, kind="stable")
+        ordered, owner = every[order], np.repeat(np.arange(len(sets)), sizes)[order]
+        for key, component, own in zip(ones["id"], ones["component"], shingle_hashes(hash_words(ones["text"], lower=True), shingle), strict=True):
+            low, high = np.searchsorted(ordered, own, "left"), np.searchsorted(ordered, own, "right")
+            n = high - low
+            at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            shared = np.bincount(owner[at], minlength=len(sets))
+            linked = np.flatnonzero((100 * shared >= percent * (len(own) + sizes - shared)) & (components != component))
+            _, first = np.unique(components[linked], return_index=True)
+            links += [(key, ids[i]) for i in linked[first]]
         return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
-    return cells.groupBy("cell").applyInPandas(compare, "a long, b long")
+    return cells.groupBy("cluster", "row", "column").applyInPandas(compare, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 75) -> DataFrame:

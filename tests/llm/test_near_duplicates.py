@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 
 from medmatch.llm import near_duplicates
 from medmatch.llm.hashing import hash_words
@@ -70,6 +71,19 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r["id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == plain_groups({r[0]: r[1] for r in rows})
 
 
+def test_no_worker_gets_more_than_two_blocks(spark, monkeypatch):
+    """One cluster without any link yet, and one with few documents outside its main component."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    clusters = spark.range(800).selectExpr("id div 400 as cluster", "if(id < 410, id, 410) as component", "id")
+    grouped = type(clusters.groupBy("id"))
+    apply = grouped.applyInPandas
+    sizes = lambda group: pd.DataFrame({"a": [group["cluster"].iloc[0]], "b": [len(group)]})
+    monkeypatch.setattr(grouped, "applyInPandas", lambda self, _, schema: apply(self, sizes, schema))
+    rows = near_duplicates._links_within(clusters, clusters.selectExpr("id", "'' as text"), 5, 75).collect()
+    assert max(r["b"] for r in rows) <= 4 * 20
+    assert sum(r["b"] for r in rows if r["a"] == 1) == 400 + 10 * 20
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
