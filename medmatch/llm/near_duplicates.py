@@ -6,8 +6,9 @@ for chance collisions thins them out, and the full shingle sets confirm what is
 
 Documents with equal shingle sets count as one from the start.  A band that many documents share is never expanded
 into pairs.  Each member is compared with one document of the band, picked at random, and its most similar pick is
-confirmed.  What is still apart then, but not far from the same documents, is compared within blocks of bounded size,
-which report one link for each document and component.
+confirmed.  Members far from the pick are compared with the rest of the band by their registers.  What is still apart
+then, but not far from the same documents, is compared by full sets.  Both happen within blocks of bounded size, which
+report one link for each document and component.
 """
 
 from __future__ import annotations
@@ -103,19 +104,28 @@ def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
     return _by_slices(docs, sign, "id long, n_shingles long, shingle_set binary, registers binary")
 
 
+def _judge(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The estimated similarity of rows of registers, and the highest that it may be: 4 standard errors more."""
+    low, high = np.minimum(size_a, size_b), np.maximum(size_a, size_b)
+    estimate = estimate_similarity(a, b, low, high)
+    error = 4 * np.sqrt(np.maximum(estimate * (1 - estimate), 0.01) / np.minimum(high, REGISTERS))
+    return np.minimum(estimate, low / high), np.minimum(estimate + error, low / high)
+
+
+def _unpacked(packed: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), np.uint16).reshape(-1, REGISTERS)
+
+
 def _judged(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` with the highest similarity that they may have: the estimate and 4 standard errors."""
+    """Pairs ``a, b`` with their ``estimate`` and the highest ``similarity`` that they may have."""
 
-    @F.pandas_udf("double")
-    def judge(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
-        both = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
-        low, high = np.minimum(size_a, size_b).to_numpy(), np.maximum(size_a, size_b).to_numpy()
-        estimate = estimate_similarity(*both, low, high)
-        error = 4 * np.sqrt(np.maximum(estimate * (1 - estimate), 0.01) / np.minimum(high, REGISTERS))
-        return pd.Series(np.minimum(estimate + error, low / high))
+    @F.pandas_udf("estimate double, similarity double")
+    def judge(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.DataFrame:
+        estimate, highest = _judge(_unpacked(a), _unpacked(b), size_a.to_numpy(), size_b.to_numpy())
+        return pd.DataFrame({"estimate": estimate, "similarity": highest})
 
     side = lambda x: signed.select(F.col("id").alias(x), F.col("registers").alias(f"r{x}"), F.col("n_shingles").alias(f"n{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", judge("ra", "rb", "na", "nb").alias("similarity"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", judge("ra", "rb", "na", "nb").alias("judged")).select("a", "b", "judged.*")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -147,6 +157,29 @@ def _in_blocks(members: DataFrame, group: str) -> DataFrame:
     return members.join(sizes, group).select(*members.columns, cells).select(*members.columns, "cell.*").drop("apart")
 
 
+def _near_within(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b, similarity`` that connect whatever may be linked in a band, given ``band, id, apart``.
+
+    Those apart are compared with all members.  A block reports no pair that others of its pairs already connect.
+    """
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        pairs = []
+        ones, rest = cell[cell["asks"]], cell[~cell["asks"]]
+        if len(ones) and len(rest):
+            ids, others, sizes, part = rest["id"].to_numpy(), _unpacked(rest["registers"]), rest["n_shingles"].to_numpy(), np.arange(len(rest))
+            for key, own, size in zip(ones["id"], _unpacked(ones["registers"]), ones["n_shingles"], strict=True):
+                highest = _judge(own[None], others, np.full(len(rest), size), sizes)[1]
+                linked = np.flatnonzero((highest >= percent / 100) & (ids != key))
+                parts, first = np.unique(part[linked], return_index=True)
+                pairs += [(key, ids[i], highest[i]) for i in linked[first] if part[i] != part[ids == key].max(initial=-1)]
+                part[np.isin(part, parts) | ((ids == key) & (len(parts) > 0))] = parts.min(initial=len(rest))
+        return pd.DataFrame(pairs, columns=["a", "b", "similarity"]).astype({"a": np.int64, "b": np.int64, "similarity": float})
+
+    cells = _in_blocks(members, "band").join(signed.select("id", "n_shingles", "registers"), "id")
+    return cells.groupBy("band", "row", "column").applyInPandas(compare, "a long, b long, similarity double")
+
+
 def _links_within(clusters: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links between components of the same cluster, given ``cluster, component, id``.
 
@@ -204,9 +237,15 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     picked = bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band").alias("draw"), "id"))["id"].alias("a"), F.count(F.lit(1)).alias("n"))
     picked = stage(picked.where("n > 1").select("band", "a"), "bands")
     pairs = stage(bands.join(picked, "band").where("id <> a").select("a", F.col("id").alias("b")).distinct(), "pairs")
+    judged = stage(_judged(pairs, classes), "judged")
     # By the triangle inequality of the Jaccard distance, whatever is linked to a document linked to the pick is at
     # least this similar to the pick.
-    near = stage(_judged(pairs, classes).where(F.col("similarity") >= 2 * percent / 100 - 1), "near")
+    close = F.col("similarity") >= 2 * percent / 100 - 1
+    # That does not hold for members less similar to the pick: one may be close to it and its link far from it.
+    loose = judged.where(F.col("estimate") < percent / 100).select("a", F.col("b").alias("id"), (~close).alias("apart"))
+    loose = stage(bands.join(picked, "band").join(loose, ["a", "id"]).select("band", "id", "apart"), "loose")
+    near = judged.where(close).select("a", "b", "similarity").union(_near_within(loose, classes, percent))
+    near = stage(near, "near")
     involved = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
     # The ids grow with the corpus, so they are never broadcast.
     texts = stage(texts.join(involved.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
