@@ -80,12 +80,13 @@ def mix_sources(
     powered = shares.withColumn("power", F.when(F.col("share") > 0, F.pow("share", F.lit(exponent))).otherwise(0.0))
     sums = powered.agg(F.sum("power").alias("all"), F.max(F.when(F.col("power") > 0, F.col("tokens") / F.col("power"))).alias("whole")).first()
     scale = budget / sums["all"] if budget is not None and sums["all"] else sums["whole"] or 0.0
+    # A budget of 0 stands for a source without words.
+    tokens = F.when(F.col("power") > 0, F.greatest(F.round(F.col("power") * scale).cast("long"), F.lit(1) if budget is not None else F.col("tokens"))).otherwise(0)
     sources = stage(
         powered.select(
             "source",
             (F.col("power") / F.lit(sums["all"] or 1.0)).alias("weight"),
-            # Rounding must not cost a source that is to be read once its last document.
-            F.ceil(F.col("power") * scale - 1e-6 * F.col("tokens")).alias("budget"),
+            tokens.alias("budget"),
             "tokens",
             F.greatest(F.ceil(F.col("tokens") / block_tokens), F.lit(1)).alias("blocks"),
         ),

@@ -51,6 +51,11 @@ def test_every_document_is_read_and_repeats_are_limited(spark):
     assert all(abs(n / total - weights[s]) < 0.01 for s, n in tokens.items())
 
 
+def test_the_last_documents_of_a_long_source_are_read(spark):
+    docs = spark.range(1001).selectExpr("id as doc_id", "repeat('word ', if(id = 0, 4000000, 1)) as text", "'a' as source")
+    assert sorted(r["id"] for r in mix_sources(docs).select("id").collect()) == list(range(1001))
+
+
 def test_entropy_and_budget_are_met(spark):
     docs, _ = made_up_sources(spark)
     plan = mix_sources(docs, entropy=0.9, budget=5000, block_tokens=200).collect()
