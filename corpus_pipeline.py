@@ -26,8 +26,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without a recognisable language; fill in the language where it is missing."""
-    judged = docs.select(*COLUMNS, predict_language(F.col("text"), learn_languages(docs)).alias("found"))
+    """Leave out documents without a recognisable language; fill in the language where it is missing.
+
+    Where no document has a language to learn from, only those without letters are left out.
+    """
+    languages = learn_languages(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\pL")).select(*COLUMNS)
+    judged = docs.select(*COLUMNS, predict_language(F.col("text"), languages).alias("found"))
     return judged.where(F.col("found.lang") != UNKNOWN).withColumn("lang", F.coalesce("lang", "found.lang")).select(*COLUMNS)
 
 

@@ -2,6 +2,8 @@
 
 import corpus_pipeline
 
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
 
 def test_stages_keep_the_columns_of_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
@@ -13,3 +15,9 @@ def test_stages_keep_the_columns_of_documents(spark, small_dir):
     rows = docs.collect()
     assert all(r["restored"] and r["token_ids"] is not None for r in rows)
     assert len(rows) >= counts[3] > 0 and counts[3] <= counts[2] < counts[1] <= counts[0]
+
+
+def test_documents_stay_when_none_has_a_language(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "a", 10), (2, "né", None, "a", 2), (3, None, None, "a", None), (4, "12 !", None, "a", 4)], SCHEMA)
+    rows = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {(r["doc_id"], r["lang"]) for r in rows} == {(1, None), (2, None)}
