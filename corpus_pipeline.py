@@ -44,9 +44,10 @@ def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates, and one row of each document."""
     first = group_near_duplicates(docs).where("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    rows = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct(*COLUMNS)).alias("row"))
+    return rows.select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,3 +21,9 @@ def test_documents_stay_when_none_has_a_language(spark):
     docs = spark.createDataFrame([(1, "some words", None, "a", 10), (2, "né", None, "a", 2), (3, None, None, "a", None), (4, "12 !", None, "a", 4)], SCHEMA)
     rows = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert {(r["doc_id"], r["lang"]) for r in rows} == {(1, None), (2, None)}
+
+
+def test_repeated_rows_are_kept_once(spark):
+    rows = [(1, "some words", "en", "a", 10), (1, "some words", "en", "a", 10), (2, "other words", "en", "a", 11)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(map(tuple, kept)) == rows[1:]
