@@ -71,15 +71,15 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r["id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == plain_groups({r[0]: r[1] for r in rows})
 
 
-def test_links_are_found_among_many_texts_that_share_a_passage(spark, monkeypatch):
+def test_links_are_found_among_many_texts_of_the_same_lines(spark, monkeypatch):
     """Made up for the test: short bands, so that few texts of similarity 0.2 to 0.3 already crowd each of them."""
     monkeypatch.setattr(near_duplicates, "ROWS", 2)
-    monkeypatch.setattr(near_duplicates, "BANDS", 12)
+    monkeypatch.setattr(near_duplicates, "BANDS", 6)
     monkeypatch.setattr(near_duplicates, "BLOCK", 20)
     rng = random.Random(4)
-    passage = [f"w{i}" for i in range(80)]
-    texts = [passage + [f"v{rng.randrange(10**6)}" for _ in range(110)] for _ in range(400)]
-    texts += [text[:-8] + [f"u{i}"] * 8 for i, text in enumerate(texts[:40])]
+    lines = [[f"w{i}x{k}" for k in range(25)] for i in range(40)]
+    texts = [sum((lines[i] for i in sorted(rng.sample(range(40), 16))), []) for _ in range(300)]
+    texts += [text[:-12] + [f"u{i}"] * 12 for i, text in enumerate(texts[:30])]
     rows = [(i, " ".join(text), None, None) for i, text in enumerate(texts)]
     got = group_near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     assert {r["id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == plain_groups({r[0]: r[1] for r in rows})
