@@ -17,11 +17,14 @@ from medmatch.llm.nearest_vectors import nearest_vectors
 from medmatch.llm.repeated_lines import drop_repeated_lines
 from medmatch.llm.repeated_passages import drop_repeated_passages
 from medmatch.llm.url_filters import judge_urls
+from medmatch.llm.whitening import whiten
+from medmatch.llm.word_pairs import WordPairs, little_endian
 from medmatch.sources.tables import read_table
 
 #: Hosts and paths that the crawl allows or blocks.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def _hex_digest(text):
@@ -109,3 +112,28 @@ def tokenize_documents(documents: DataFrame, vocabulary_dir: str | None = None)
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-pair tokens of every document, as digests of the ids and of the decoded text."""
     return tokenize_documents(read_table(spark, data_dir, "documents"))
+
+
+def tokenize_words_of_documents(documents: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
+    """``doc_id``, the number and digest of the tokens of a vocabulary of words, and the digest of the decoded text."""
+    pairs = WordPairs(os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY), documents)
+    encoded = documents.select("doc_id", pairs.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        _hex_digest(pairs.decode(F.col("ids"))).alias("decoded_sha256"),
+    )
+
+
+def document_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-folded word tokens of every document, as digests of the ids and of the decoded text."""
+    return tokenize_words_of_documents(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading components of every embedding, one row for each."""
+    rows = whiten(read_table(spark, data_dir, "embeddings"))
+    return rows.select(
+        F.col("id").alias("vec_id"), "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    ).select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
