@@ -212,10 +212,10 @@ def _postings(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndar
     return docs["_doc"].to_numpy(), rows, features.flatten(), weights.flatten().to_numpy(zero_copy_only=False)
 
 
-def _best_of_cell(queries: pa.Table, targets: pa.Table, k: int, exclude_self: bool) -> Iterator[tuple[np.ndarray, ...]]:
-    """Keys and scores ``q, d, score`` of each query's k best targets, a few queries at a time."""
+def _cell_scores(queries: pa.Table, targets: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of a few queries at a time, and their cosines with every target of the cell."""
     q_keys, q_rows, q_features, q_weights = _postings(queries)
-    t_keys, t_rows, t_features, t_weights = _postings(targets.sort_by("_doc"))
+    _, t_rows, t_features, t_weights = _postings(targets)
     coded = t_features.dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False)
     by_feature = np.argsort(codes, kind="stable")
@@ -227,22 +227,66 @@ def _best_of_cell(queries: pa.Table, targets: pa.Table, k: int, exclude_self: bo
     shared = q_codes >= 0
     q_codes, q_rows, q_weights = q_codes[shared], q_rows[shared], q_weights[shared]
     n = sizes[q_codes]
-    work = np.cumsum(len(t_keys) + np.bincount(q_rows, weights=n, minlength=len(q_keys))) // CELL_PRODUCTS
+    work = np.cumsum(len(targets) + np.bincount(q_rows, weights=n, minlength=len(q_keys))) // CELL_PRODUCTS
     edges = [0, *(np.flatnonzero(np.diff(work)) + 1), len(q_keys)]
     for low, high in pairwise(edges):
         part = slice(*np.searchsorted(q_rows, [low, high]))
         m = n[part]
         at = np.repeat(starts[q_codes[part]] - np.cumsum(m) + m, m) + np.arange(m.sum())
-        place = np.repeat(q_rows[part] - low, m) * len(t_keys) + t_rows[at]
+        place = np.repeat(q_rows[part] - low, m) * len(targets) + t_rows[at]
         products = np.repeat(q_weights[part], m) * t_weights[at]
-        scores = np.bincount(place, weights=products, minlength=(high - low) * len(t_keys)).reshape(high - low, -1)
+        yield q_keys[low:high], np.bincount(place, weights=products, minlength=(high - low) * len(targets)).reshape(high - low, -1)
+
+
+def _best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best columns of each row and their scores; columns ascend by key, so ties go to the smaller one."""
+    best = np.argsort(-np.round(scores, SCORE_TIE_DIGITS), axis=1, kind="stable")[:, :k]
+    return best, np.take_along_axis(scores, best, axis=1)
+
+
+def _best_of_cell(queries: pa.Table, targets: pa.Table, k: int, exclude_self: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys and scores ``q, d, score`` of each query's k best targets, a few queries at a time."""
+    targets = targets.sort_by("_doc")
+    t_keys = targets["_doc"].to_numpy()
+    for q_keys, scores in _cell_scores(queries, targets):
         if exclude_self:
-            scores[q_keys[low:high, None] == t_keys] = -np.inf
-        # Targets ascend by key, so a stable sort leaves ties to the smaller one.
-        best = np.argsort(-np.round(scores, SCORE_TIE_DIGITS), axis=1, kind="stable")[:, :k]
-        found = np.take_along_axis(scores, best, axis=1).ravel()
+            scores[q_keys[:, None] == t_keys] = -np.inf
+        best, found = _best_columns(scores, k)
         real = found > -np.inf
-        yield np.repeat(q_keys[low:high], best.shape[1])[real], t_keys[best.ravel()][real], np.minimum(found[real], 1.0)
+        yield np.repeat(q_keys, best.shape[1])[real.ravel()], t_keys[best[real]], np.minimum(found[real], 1.0)
+
+
+def _best_groups_of_cell(queries: pa.Table, targets: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys and scores ``q, group, score`` of the k groups with each query's best targets, a few queries at a time."""
+    targets = targets.sort_by("_group")
+    groups = targets["_group"].combine_chunks().dictionary_encode()
+    starts = np.flatnonzero(np.diff(groups.indices.to_numpy(), prepend=-1))
+    names = groups.dictionary.to_numpy(zero_copy_only=False)
+    for q_keys, scores in _cell_scores(queries, targets):
+        best, found = _best_columns(np.maximum.reduceat(scores, starts, axis=1), k)
+        real = found > 0
+        yield np.repeat(q_keys, best.shape[1])[real.ravel()], names[best[real]], np.minimum(found[real], 1.0)
+
+
+def _cells(queries: DataFrame, targets: DataFrame, doc_col: str, feature: str, groups: DataFrame | None = None):
+    """Both sides packed by document and grouped by cell, so that each pair of blocks of documents is one group.
+
+    ``groups`` gives target documents a ``_group``; targets without one are left out.
+    """
+    partitions = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_targets = targets.select(doc_col).distinct().count()
+    n_queries = n_targets if queries is targets else queries.select(doc_col).distinct().count()
+    columns = max(1, math.ceil(n_targets / BLOCK_DOCS))
+    rows = max(1, math.ceil(n_queries / BLOCK_DOCS), math.ceil(min(partitions, n_queries) / columns))
+
+    def dealt(weights: DataFrame, own: str, n_own: int, other: str, n_other: int, names: DataFrame | None = None):
+        """Each document in its own block, once for every block of the other side."""
+        packed = _packed(_rename(unit_vectors(weights, doc_col, feature), doc_col, feature))
+        packed = packed if names is None else packed.join(names.select(F.col(doc_col).alias("_doc"), "_group"), "_doc")
+        block = F.pmod(F.xxhash64("_doc"), F.lit(n_own)).cast("int").alias(own)
+        return packed.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)).groupBy("_row", "_column")
+
+    return dealt(queries, "_row", rows, "_column", columns).cogroup(dealt(targets, "_column", columns, "_row", rows, groups))
 
 
 def top_k_cosine(
@@ -259,25 +303,33 @@ def top_k_cosine(
     smaller target key, and a query with zero norm gets no rows.  Document keys
     are integers.  Returns ``(q, rank, d, score)``.
     """
-    partitions = int(target_weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_targets = target_weights.select(doc_col).distinct().count()
-    n_queries = n_targets if query_weights_long is target_weights else query_weights_long.select(doc_col).distinct().count()
-    columns = max(1, math.ceil(n_targets / BLOCK_DOCS))
-    rows = max(1, math.ceil(n_queries / BLOCK_DOCS), math.ceil(min(partitions, n_queries) / columns))
-
-    def dealt(weights: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        """Each document in its own block, once for every block of the other side."""
-        packed = _packed(_rename(unit_vectors(weights, doc_col, feature), doc_col, feature))
-        block = F.pmod(F.xxhash64("_doc"), F.lit(n_own)).cast("int").alias(own)
-        return packed.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
 
     def best(queries: pa.Table, targets: pa.Table) -> pa.Table:
         parts = list(_best_of_cell(queries, targets, k, exclude_self)) if len(queries) and len(targets) else []
         q, d, score = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else ([], [], [])
         return pa.table({"q": pa.array(q, pa.int64()), "d": pa.array(d, pa.int64()), "score": pa.array(score, pa.float64())})
 
-    queries = dealt(query_weights_long, "_row", rows, "_column", columns).groupBy("_row", "_column")
-    targets = dealt(target_weights, "_column", columns, "_row", rows).groupBy("_row", "_column")
-    found = queries.cogroup(targets).applyInArrow(best, "q long, d long, score double")
+    found = _cells(query_weights_long, target_weights, doc_col, feature).applyInArrow(best, "q long, d long, score double")
     ranked = top_k_per_group(found, ["q"], [tie_rounded(F.col("score")).desc(), F.col("d").asc()], k)
     return ranked.select("q", F.col("rank").cast("int").alias("rank"), "d", "score")
+
+
+def top_k_groups_cosine(
+    query_weights_long: DataFrame, target_weights: DataFrame, groups: DataFrame, k: int, doc_col: str = "line_no", feature: str = "term"
+) -> DataFrame:
+    """Per query document, the k groups that hold the target documents with the highest cosine.
+
+    ``groups`` names the group of each target document, ``(doc, _group string)``; a group scores as its best document
+    does.  Only scores above 0 count, ties go to the smaller group.  A cell passes on its k best groups: one that
+    isn't among them has k better groups in that cell alone, so no group is lost.  Returns ``(q, rank, group, score)``.
+    """
+
+    def best(queries: pa.Table, targets: pa.Table) -> pa.Table:
+        parts = list(_best_groups_of_cell(queries, targets, k)) if len(queries) and len(targets) else []
+        q, group, score = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else ([], [], [])
+        return pa.table({"q": pa.array(q, pa.int64()), "group": pa.array(group, pa.string()), "score": pa.array(score, pa.float64())})
+
+    found = _cells(query_weights_long, target_weights, doc_col, feature, groups).applyInArrow(best, "q long, group string, score double")
+    per_group = found.groupBy("q", "group").agg(F.max("score").alias("score"))
+    ranked = top_k_per_group(per_group, ["q"], [tie_rounded(F.col("score")).desc(), F.col("group").asc()], k)
+    return ranked.select("q", F.col("rank").cast("int").alias("rank"), "group", "score")

@@ -11,15 +11,17 @@ independently of any training run.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medmatch.functions.columns import dot
-from medmatch.operators import blocked, collaborative, evaluation, ids, records
+from medmatch.operators import blocked, collaborative, evaluation, holdout, ids, rating_trace, records
 from medmatch.plans import inputs
 from medmatch.plans.exports import PARSED_EXPORTS_SQL
 from medmatch.session import new_run_dir
+from medmatch.sources import exports
 from medmatch.sources.tables import read_table, write_table
 
 EVALUATION_K = 2000
@@ -89,6 +91,13 @@ def expert_rating_summary(spark: SparkSession, data_dir: str, out_dir: str | Non
     return summary.join(names, "item").select("expert_id", "ratings", "mean_rating", "requesters")
 
 
+def feedback_rating_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every feedback line, whether it became a rating, or the step at which it was lost."""
+    feedback = exports.parse_export(read_table(spark, data_dir, inputs.FEEDBACK_LINES), exports.FEEDBACK_LAYOUT)
+    orders = exports.parse_export(read_table(spark, data_dir, inputs.ORDER_LINES), exports.ORDER_LAYOUT)
+    return rating_trace.trace_feedback(feedback, orders, distinct_doctor_ids(spark, data_dir))
+
+
 # --- ALS on expert ratings ------------------------------------------------------------------
 
 def trained_factors(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -239,14 +248,14 @@ def ranked_vs_relevant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP of the fixed-factor rankings against the rated items."""
-    ratings = inputs.rating_triples(spark, data_dir)
-    return evaluation.mean_average_precision(rank_all_items(spark, data_dir), ratings)
+    ratings, user_f, item_f = _stand_in(spark, data_dir)
+    return evaluation.mean_average_precision(blocked.rank_pairs(user_f, item_f, ratings), ratings, user_f)
 
 
 def map_at_k(spark: SparkSession, data_dir: str, k: int = EVALUATION_K) -> DataFrame:
     """MAP at k of the fixed-factor rankings."""
-    ratings = inputs.rating_triples(spark, data_dir)
-    return evaluation.map_at_k(rank_all_items(spark, data_dir), ratings, k)
+    ratings, user_f, item_f = _stand_in(spark, data_dir)
+    return evaluation.map_at_k(blocked.rank_pairs(user_f, item_f, ratings), ratings, k, user_f)
 
 
 # --- trained evaluation jobs --------------------------------------------------------------
@@ -266,17 +275,37 @@ def als_rating_errors_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return evaluation.rating_errors(evaluation.actual_vs_predicted(ratings, predictions))
 
 
+def holdout_rating_errors(
+    spark: SparkSession, data_dir: str, ranks: tuple[int, ...] = (collaborative.EVALUATION_RANK, collaborative.RECOMMENDER_RANK), out_dir: str | None = None
+) -> DataFrame:
+    """Train on about four fifths of the rated pairs and report the error on the others, for each rank.
+
+    All ranks share one split.  Ratings with their side, and each rank's predictions, are written.
+    """
+    out_dir = out_dir or new_run_dir(spark, "holdout")
+    ratings = write_table(holdout.split_pairs(inputs.rating_triples(spark, data_dir)), os.path.join(out_dir, "ratings"))
+    training, ranks, rows = ratings.where(~F.col("held_out")), tuple(dict.fromkeys(ranks)), []
+    for rank in ranks:
+        factors = holdout.factors_or_none(training, rank)
+        factors = write_table(factors, os.path.join(out_dir, f"factors_{rank}"))
+        predicted = holdout.with_predictions(ratings, factors)
+        rows.append(write_table(predicted, os.path.join(out_dir, f"predictions_{rank}")).withColumn("rank", F.lit(rank)))
+    return holdout.holdout_errors(ratings, reduce(DataFrame.unionByName, rows), ranks)
+
+
 def als_ranking_metrics_job(
     spark: SparkSession, data_dir: str, k: int = EVALUATION_K, out_dir: str | None = None
 ) -> DataFrame:
-    """Train rank-50 ALS and report MAP and MAP at k of its full item rankings."""
+    """Train rank-50 ALS and report MAP and MAP at k of its full item rankings.
+
+    The places of the rated items in those rankings are written.
+    """
     out_dir = out_dir or new_run_dir(spark, "als-ranking")
     ratings, factors = _evaluation_model(spark, data_dir, out_dir)
     users = collaborative.side(factors, "user", "user")
     items = collaborative.side(factors, "item", "item")
-    ranks = evaluation.rank_items(blocked.score_all_pairs(users, items))
-    ranks = write_table(ranks, os.path.join(out_dir, "rankings"))
-    metrics = evaluation.ranking_metrics(ranks, ratings, k)
+    ranks = write_table(blocked.rank_pairs(users, items, ratings), os.path.join(out_dir, "rated_places"))
+    metrics = evaluation.ranking_metrics(ranks, ratings, k, users)
     return metrics.select("map", F.col("map_at_k").alias(f"map_at_{k}"))
 
 
@@ -317,6 +346,21 @@ WITH triples AS ({RATING_TRIPLES_SQL}), keys AS ({DOCTOR_ID_DICTIONARY_SQL})
 SELECT doctor_key AS expert_id, count(*) AS ratings, avg(rating) AS mean_rating, count(DISTINCT "user") AS requesters
 FROM triples JOIN keys ON item = idx GROUP BY doctor_key"""
 
+FEEDBACK_RATING_TRACE_SQL = f"""WITH {PARSED_EXPORTS_SQL}, {DOCTOR_KEYS_SQL}, {MATCHED_FEEDBACK_SQL},
+counts AS (SELECT fb_line_no, count(*) AS n FROM ratings GROUP BY fb_line_no),
+keys AS (SELECT doctor_key FROM doctor_keys WHERE doctor_key IS NOT NULL)
+SELECT l.line_no,
+       CASE WHEN l.line_no NOT IN (SELECT line_no FROM feedback) THEN 'malformed'
+            WHEN t.line_no IS NULL THEN 'filtered'
+            WHEN t.order_id NOT IN (SELECT order_id FROM orders WHERE order_id IS NOT NULL) THEN 'order missing'
+            WHEN t.order_id NOT IN (SELECT order_id FROM valid_orders WHERE order_id IS NOT NULL) THEN 'order invalid'
+            WHEN t.order_id NOT IN (SELECT order_id FROM order_expert_pairs) THEN 'no expert'
+            WHEN t.user_id NOT IN (SELECT doctor_key FROM keys) THEN 'author unknown'
+            WHEN t.order_id NOT IN (SELECT order_id FROM order_expert_pairs WHERE expert_id IN (SELECT doctor_key FROM keys)) THEN 'expert unknown'
+            ELSE 'rated' END AS outcome,
+       coalesce(c.n, 0) AS ratings
+FROM feedback_lines l LEFT JOIN feedback_triples t USING (line_no) LEFT JOIN counts c ON c.fb_line_no = l.line_no"""
+
 # Rating lines: the first three '::' fields; integer ids of 32 bits and a
 # finite decimal rating, anything else dropped.
 PARSED_RATING_LINES_SQL = """

@@ -64,6 +64,70 @@ def test_rating_error_and_ranking_jobs(spark, small_dir):
     assert 0.0 <= metrics.map <= 1.0 and 0.0 <= metrics.map_at_2000 <= 1.0
 
 
+def test_holdout_errors_follow_from_the_written_tables(spark, small_dir, out_dir):
+    found = {r["rank"]: r for r in ratings.holdout_rating_errors(spark, small_dir, ranks=(2, 5, 2), out_dir=out_dir).collect()}
+    rated = spark.read.parquet(os.path.join(out_dir, "ratings")).collect()
+    train, test = ([r for r in rated if r.held_out == side] for side in (False, True))
+    assert not {(r.user, r.item) for r in train} & {(r.user, r.item) for r in test}
+    assert 0.15 < len({(r.user, r.item) for r in test}) / len({(r.user, r.item) for r in rated}) < 0.25
+    users, items = {r.user for r in train}, {r.item for r in train}
+    scored = sorted(r.line_no for r in test if r.user in users and r.item in items)
+    mean = sum(r.rating for r in train) / len(train)
+    rmse = lambda rows, value: math.sqrt(sum((r.actual - value(r)) ** 2 for r in rows) / len(rows))
+    assert set(found) == {2, 5}
+    for rank, row in found.items():
+        predicted = spark.read.parquet(os.path.join(out_dir, f"predictions_{rank}")).collect()
+        sides = [[r for r in predicted if r.held_out == side] for side in (False, True)]
+        assert [sorted(r.line_no for r in side) for side in sides] == [sorted(r.line_no for r in train), scored]
+        assert (row.train_rows, row.test_rows, row.scored_rows) == (len(train), len(test), len(scored))
+        want = (rmse(sides[0], lambda r: r.predicted), rmse(sides[1], lambda r: r.predicted), rmse(sides[1], lambda r: mean))
+        assert (row.train_rmse, row.test_rmse, row.baseline_rmse) == pytest.approx(want)
+        assert row.train_rmse < row.baseline_rmse
+
+
+def test_holdout_errors_of_no_ratings(spark, out_dir):
+    spark.createDataFrame([(0, "a::b::c")], "line_no long, line string").write.parquet(os.path.join(out_dir, "rating_lines.parquet"))
+    rows = ratings.holdout_rating_errors(spark, out_dir, out_dir=os.path.join(out_dir, "run")).orderBy("rank").collect()
+    assert [tuple(r) for r in rows] == [(50, 0, 0, 0, None, None, None), (100, 0, 0, 0, None, None, None)]
+
+
+def test_order_topics_follow_from_the_written_centres(spark, small_dir, out_dir):
+    placed = {r.line_no: r for r in vectors.order_topics(spark, small_dir, k=6, out_dir=out_dir).collect()}
+    centres = {r.topic: r.centre for r in spark.read.parquet(os.path.join(out_dir, "centres")).collect()}
+    means, by_tokens = {}, {}
+    for r in vectors.token_vectors(spark, small_dir).where(F.size("vectors") > 0).collect():
+        means[r.line_no] = [sum(x) / len(r.vectors) for x in zip(*r.vectors)]
+        by_tokens.setdefault(str(r.vectors), set()).add(placed[r.line_no].topic)
+    assert placed.keys() == means.keys() and sorted(centres) == list(range(6))
+    for line_no, mean in means.items():
+        distances = {t: math.dist(mean, c) for t, c in centres.items()}
+        assert placed[line_no].distance == pytest.approx(min(distances.values()), abs=1e-9)
+        assert distances[placed[line_no].topic] == pytest.approx(min(distances.values()), abs=1e-9)
+    assert all(len(found) == 1 for found in by_tokens.values())
+    middle = [sum(x) / len(means) for x in zip(*means.values())]
+    assert sum(r.distance**2 for r in placed.values()) < sum(math.dist(m, middle) ** 2 for m in means.values())
+    words = spark.read.parquet(os.path.join(out_dir, "topic_words"))
+    assert sorted((r.topic, r["rank"]) for r in words.collect()) == [(t, n) for t in range(6) for n in range(1, 6)]
+
+
+def test_predictions_and_recommendations_follow_from_the_written_factors(spark, small_dir, out_dir):
+    predicted = ratings.predict_ratings(spark, small_dir, out_dir=out_dir).collect()
+    factors = spark.read.parquet(os.path.join(out_dir, "factors")).collect()
+    users, items = ({r.id: r.features for r in factors if r.kind == kind} for kind in ("user", "item"))
+    rated = {(r.user, r.item) for r in spark.read.parquet(os.path.join(out_dir, "ratings")).collect()}
+    assert sorted((r.user, r.item) for r in predicted) == sorted(rated)
+    score = lambda u, i: sum(a * b for a, b in zip(users[u], items[i]))
+    assert all(r.prediction == pytest.approx(score(r.user, r.item), abs=1e-9) for r in predicted)
+    best = ratings.recommend_experts_all_users(spark, small_dir, out_dir=os.path.join(out_dir, "all")).collect()
+    factors = spark.read.parquet(os.path.join(out_dir, "all", "factors")).collect()
+    names = {r.idx: r.doctor_key for r in spark.read.parquet(os.path.join(out_dir, "all", "id_dictionary")).collect()}
+    users, items = ({r.id: r.features for r in factors if r.kind == kind} for kind in ("user", "item"))
+    expected = {}
+    for u in users:
+        expected |= {(names[u], n): names[i] for n, (_, i) in enumerate(sorted((-round(score(u, i), 12), i) for i in items)[:3], 1)}
+    assert {(r.requester_id, r["rank"]): r.expert_id for r in best} == expected
+
+
 def test_approx_pairs_have_full_precision_and_recall(spark, odd_dir):
     exact = {(r.line_no1, r.line_no2): r.score for r in similarity.all_pairs_cosine(spark, odd_dir, 0.8).collect()}
     approx = similarity.approx_all_pairs_cosine(spark, odd_dir).collect()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medmatch.functions.columns import term_bucket
-from medmatch.operators import blocked, evaluation, ids, records, similarity, text, tfidf, word_vectors
+from medmatch.operators import blocked, evaluation, ids, rating_trace, records, similarity, text, tfidf, topics, word_vectors
 from medmatch.sources import corpus, exports
 
 
@@ -292,3 +292,106 @@ def test_proportional_vectors_tie_by_item(spark):
     users = spark.createDataFrame([(u, [0.3, 0.5, 0.7]) for u in range(20)], "user int, features array<double>")
     rows = blocked.top_k_pairs(users, items, 3, block_items=2).collect()
     assert sorted((r.user, r.rank, r.item) for r in rows) == [(u, k + 1, k) for u in range(20) for k in range(3)]
+
+
+def test_places_counted_in_blocks_equal_the_full_ranking(spark, monkeypatch):
+    """Items with equal vectors tie by id, also across blocks, and a user's pairs may be spread over parts."""
+    import random
+
+    monkeypatch.setattr(blocked, "PAIRS_TOGETHER", 5)
+    rng = random.Random(4)
+    vector = lambda: [rng.choice((-1.0, 0.1, 0.3, 2.0)) for _ in range(3)]
+    items = spark.createDataFrame([(i - 20, vector()) for i in range(60)], "item int, features array<float>")
+    users = spark.createDataFrame([(u, vector()) for u in range(9)], "user int, features array<float>")
+    pairs = [(u, i) for u in range(8) for i in rng.sample(range(-20, 40), 3 * u)] + [(1, 999), (999, 1)]
+    rated = spark.createDataFrame(pairs + pairs[:4], "user int, item int")
+    full = {(r.user, r.item): r["rank"] for r in evaluation.rank_items(blocked.score_all_pairs(users, items)).collect()}
+    for size in (7, 2048):
+        places = blocked.rank_pairs(users, items, rated, size)
+        assert {(r.user, r.item): r["rank"] for r in places.collect()} == {p: full[p] for p in pairs if p in full}
+    whole = evaluation.rank_items(blocked.score_all_pairs(users, items))
+    want = evaluation.ranking_metrics(whole, rated, 10).first()
+    assert tuple(evaluation.ranking_metrics(places, rated, 10, users).first()) == pytest.approx(tuple(want))
+    assert blocked.rank_pairs(users.limit(0), items, rated).count() == 0
+
+
+def test_best_pairs_leave_out_excluded_and_own_ids(spark):
+    import random
+
+    rng = random.Random(5)
+    vectors = {f"w{i}": [rng.random() - 0.5 for _ in range(4)] for i in range(50)}
+    table = spark.createDataFrame(list(vectors.items()), "name string, features array<double>")
+    users, items = table.withColumnRenamed("name", "user"), table.withColumnRenamed("name", "item")
+    out = {(rng.choice(list(vectors)), rng.choice(list(vectors))) for _ in range(300)}
+    excluded = spark.createDataFrame([*out, ("w0", "unknown")], "user string, item string")
+    found = blocked.top_k_pairs(users, items, 3, block_items=9, exclude_same_id=True, excluded=excluded).collect()
+    expected = {}
+    for u, a in vectors.items():
+        scores = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in vectors.items() if i != u and (u, i) not in out)
+        expected |= {(u, n): i for n, (_, i) in enumerate(scores[:3], 1)}
+    assert {(r.user, r["rank"]): r.item for r in found} == expected
+
+
+def test_groups_score_as_their_best_document(spark, monkeypatch):
+    import random
+
+    monkeypatch.setattr(similarity, "BLOCK_DOCS", 15)
+    rng = random.Random(6)
+    docs = _docs(spark, [[rng.choice("abcdefghij") for _ in range(rng.randint(0, 5))] for _ in range(80)])
+    weights = tfidf.tfidf_weights(tfidf.term_frequencies(docs), tfidf.fit_idf(docs, docs.count()))
+    names = {i: f"e{rng.randint(0, 9)}" for i in range(20, 75)}
+    groups = spark.createDataFrame(list(names.items()), "line_no long, _group string")
+    best = similarity.top_k_groups_cosine(weights.where("line_no < 20"), weights.where("line_no >= 20"), groups, 3)
+    vecs = {}
+    for r in weights.collect():
+        vecs.setdefault(r.line_no, {})[r.term] = r.weight
+    norm = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    expected = {}
+    for q in (q for q in vecs if q < 20):
+        scores = {}
+        for d, name in names.items():
+            product = sum(x * vecs.get(d, {}).get(t, 0.0) for t, x in vecs[q].items())
+            if product > 0:
+                scores[name] = max(scores.get(name, 0.0), round(product / norm(vecs[q]) / norm(vecs[d]), 12))
+        expected |= {(q, n): name for n, (_, name) in enumerate(sorted((-s, name) for name, s in scores.items())[:3], 1)}
+    assert len(expected) > 40 and {(r.q, r["rank"]): r.group for r in best.collect()} == expected
+
+
+def test_feedback_is_traced_to_the_first_step_that_fails(spark):
+    """Made-up export lines, one for each outcome."""
+
+    def row(n, **fields):
+        values = ["x"] * n
+        for place, value in fields.items():
+            values[int(place[1:])] = value
+        return ",".join(values)
+
+    order = lambda i, status="0", expert="e1": row(36, _0=i, _11="p", _25=status, _30="d", _31="a", _35=expert)
+    feedback = lambda i, user="u1", grade="3": row(18, _1=user, _2="1", _8=i, _9="2", _10=grade)
+    orders = [order("o1"), order("o1", expert="e2"), order("o1", expert="?"), order("o2", status="1"), order("o3", expert="NULL"), order("o4", expert="?"), order("o5", status="2"), order("o5")]
+    found = {
+        "": "malformed", feedback("o1", grade="9"): "filtered", feedback("NULL"): "filtered", feedback("o9"): "order missing", feedback("o2"): "order invalid",
+        feedback("o3", user="?"): "no expert", feedback("o4", user="?"): "author unknown", feedback("o4"): "expert unknown", feedback("o5"): "rated", feedback("o1"): "rated",
+    }
+    doctors = spark.createDataFrame([("u1",), ("e1",), ("e2",)], "doctor_key string")
+    parsed = [exports.parse_export(lines(spark, t), layout) for t, layout in (([*found, feedback("o1")], exports.FEEDBACK_LAYOUT), (orders, exports.ORDER_LAYOUT))]
+    rows = rating_trace.trace_feedback(*parsed, doctors).orderBy("line_no").collect()
+    assert [r.outcome for r in rows] == [*found.values(), "rated"]
+    assert [r.ratings for r in rows] == [0] * 8 + [1, 2, 2]
+
+
+def test_topics_follow_from_their_centres(spark):
+    vectors = spark.createDataFrame([("a", [0.0, 1.0]), ("b", [0.0, 3.0]), ("c", [5.0, 0.0]), ("z", [0.0, 0.0])], "word string, vector array<float>")
+    docs = _docs(spark, [["a", "b", "?"], ["a", "b", "?"], ["c"], ["?"], [], ["a", "a", "b"]])
+    means = topics.mean_vectors(docs, vectors)
+    assert {tuple(r.tokens): (r.n, [round(x, 6) for x in r.vector]) for r in means.collect()} == {
+        ("a", "b", "?"): (2, [0.0, 2.0]), ("c",): (1, [5.0, 0.0]), ("a", "a", "b"): (1, [0.0, round(5 / 3, 6)]),
+    }
+    centres = spark.createDataFrame([(1, [0.0, 1.0]), (0, [0.0, 3.0]), (2, [4.0, 0.0])], "topic int, centre array<double>")
+    placed = {tuple(r.tokens): (r.topic, round(r.distance, 6)) for r in topics.nearest_centre(means, centres).collect()}
+    assert placed == {("a", "b", "?"): (0, 1.0), ("c",): (2, 1.0), ("a", "a", "b"): (1, round(2 / 3, 6))}
+    words = {(r.topic, r["rank"]): r.word for r in topics.closest_words(centres, vectors, 2).collect()}
+    assert words == {(0, 1): "a", (0, 2): "b", (1, 1): "a", (1, 2): "b", (2, 1): "c", (2, 2): "a"}
+    assert topics.learn_centres(means.limit(0)).count() == 0
+    learned = topics.learn_centres(means, 2).collect()
+    assert sorted(r.topic for r in learned) == [0, 1]
