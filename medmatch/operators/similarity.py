@@ -32,12 +32,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medmatch.functions.ranking import SCORE_TIE_DIGITS, tie_rounded, top_k_per_group
 from medmatch.operators.tfidf import unseen_idf
+from medmatch.sources.tables import stage
+
+# Documents of one frequent feature that are joined under one key, about.
+HOT_BLOCK = 1000
 
 # Documents in a block of top-k scoring, about, and products held at a time.
 BLOCK_DOCS = 2000
@@ -176,21 +179,31 @@ def _rename(unit: DataFrame, doc_col: str, feature: str) -> DataFrame:
     return unit.select(F.col(doc_col).alias("_doc"), F.col(feature).alias("_f"), "u")
 
 
+def documents_sharing_a_feature(index: DataFrame, block: int = HOT_BLOCK) -> DataFrame:
+    """Distinct pairs ``q < d`` of documents that share a feature in ``index`` (``_doc, _f``).
+
+    The documents of a frequent feature are dealt into blocks, and each pair of its blocks is joined under a key of its
+    own, so no task grows with the frequency of one feature.
+    """
+    blocks = index.groupBy("_f").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    dealt = index.join(blocks, "_f").select("_f", "_doc", "_blocks", F.pmod(F.xxhash64("_doc"), F.col("_blocks")).cast("int").alias("_own"))
+    first = dealt.select("_f", F.col("_doc").alias("a"), F.col("_own").alias("_row"), F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_column"))
+    second = dealt.select("_f", F.col("_doc").alias("b"), F.col("_own").alias("_column"), F.explode(F.sequence(F.lit(0), F.col("_own"))).alias("_row"))
+    pairs = first.join(second, ["_f", "_row", "_column"]).where((F.col("_row") < F.col("_column")) | (F.col("a") < F.col("b")))
+    return pairs.select(F.least("a", "b").alias("q"), F.greatest("a", "b").alias("d")).distinct()
+
+
 def all_pairs_cosine(
     weights: DataFrame, min_score: float = 0.5, doc_col: str = "line_no", feature: str = "term"
 ) -> DataFrame:
     """Unordered pairs of documents with cosine >= min_score, by exact prefix filtering."""
     if min_score <= 0:
         raise ValueError("all_pairs_cosine needs a positive min_score")
-    unit = _rename(unit_vectors(weights, doc_col, feature), doc_col, feature)
-    unit = unit.persist(StorageLevel.MEMORY_AND_DISK)
-    index = prefix_index(unit, min_score, "_doc", "_f").persist(StorageLevel.MEMORY_AND_DISK)
-    left = index.select(F.col("_doc").alias("q"), "_f")
-    right = index.select(F.col("_doc").alias("d"), "_f")
-    pairs = left.join(right, "_f").where(F.col("q") < F.col("d")).select("q", "d").distinct()
+    unit = stage(_rename(unit_vectors(weights, doc_col, feature), doc_col, feature), "unit-vectors")
+    index = stage(prefix_index(unit, min_score, "_doc", "_f").select("_doc", "_f"), "prefix-index")
     maps = vector_maps(unit, "_doc", "_f")
     small = broadcast_fits(unit.count())
-    scored = score_pairs(pairs, maps, maps, small).where(F.col("score") >= min_score)
+    scored = score_pairs(documents_sharing_a_feature(index), maps, maps, small).where(F.col("score") >= min_score)
     return scored.select(
         F.col("q").alias(f"{doc_col}1"),
         F.col("d").alias(f"{doc_col}2"),

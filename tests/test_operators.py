@@ -395,3 +395,12 @@ def test_topics_follow_from_their_centres(spark):
     assert topics.learn_centres(means.limit(0)).count() == 0
     learned = topics.learn_centres(means, 2).collect()
     assert sorted(r.topic for r in learned) == [0, 1]
+
+
+def test_frequent_features_pair_their_documents_in_blocks(spark):
+    """A feature of all documents, one of a few, and some of a single one."""
+    features = {d: {"all"} | ({"few"} if d % 9 == 0 else set()) | {f"own{d}"} for d in range(40)} | {100: {"few"}, 101: {"alone"}}
+    index = spark.createDataFrame([(d, f) for d, fs in features.items() for f in sorted(fs)], "_doc long, _f string")
+    expected = sorted((q, d) for q in features for d in features if q < d and features[q] & features[d])
+    for block in (7, 1000):
+        assert sorted(map(tuple, similarity.documents_sharing_a_feature(index, block).collect())) == expected
