@@ -1,20 +1,19 @@
 """Byte-pair encoding of words, with the frequent ones looked up in an automaton.
 
 Text falls into words at white space, and a word's tokens don't depend on its neighbours.  The words that make up at
-least one millionth of a corpus are encoded once, compiled into a minimal automaton and stored with their tokens in one
+least one in three millions of a corpus are encoded once, compiled into a minimal automaton and stored with their tokens in one
 file, which all workers of a machine map into memory.  Every other word is encoded where it occurs, by the same merges,
 so the tokens are those of the vocabulary whatever the automaton holds.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from medmatch.functions.columns import WHITESPACE_CLASS
+from medmatch.llm.pair_merges import PairMerges
 from medmatch.llm.word_automaton import WordAutomaton, compile_words
 from medmatch.sources.tables import stage
 
 #: A frequent word is one of so many; there can't be more frequent words than that.
-ONE_IN = 1_000_000
-#: Longer words, in bytes, are never looked up, and longer pieces are merged one by one.
+ONE_IN = 3_000_000
+#: Longer words, in bytes, are never looked up.
 LONGEST = 64
 #: Texts worked on at a time.
 SLICE = 2000
-#: The rank of a pair that no merge joins.
-NEVER = np.iinfo(np.int64).max
 
 
 class WordMerges:
@@ -46,109 +45,61 @@ class WordMerges:
         ids, word_end = described["model"]["vocab"], described["model"]["end_of_word_suffix"]
         self.special = {token["content"]: token["id"] for token in described["added_tokens"]}
         self.tokens = [token for token, _ in sorted((ids | self.special).items(), key=lambda item: item[1])]
-        merges = [(ids[a] << 32 | ids[b], rank, ids[a + b]) for rank, (a, b) in enumerate(described["model"]["merges"])]
-        #: Pairs that can be joined, their place in the order of merges, and the token that they become.
-        self.pairs, self.ranks, self.made = np.array(sorted(merges), np.int64).reshape(-1, 3).T.copy()
-        letters = [ids[letter] for letter in _byte_letters()]
-        last = [ids[letter + word_end] for letter in _byte_letters()]
+        merges = enumerate(described["model"]["merges"])
+        self.merges = PairMerges((ids[a], ids[b], rank, ids[a + b]) for rank, (a, b) in merges)
+        letters = _byte_letters()
         #: The token of each byte inside a piece, and of each byte that ends one.
-        self.bytes = np.array([letters, last], np.int64)
+        self.bytes = np.array([[ids[letter] for letter in letters], [ids[letter + word_end] for letter in letters]], np.int64)
+        self._byte_of = np.zeros(0x200, np.uint8)
+        self._byte_of[[ord(letter) for letter in letters]] = np.arange(256)
         self._normal, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self._ascii_pieces = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|\n")
-        self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        self._breaks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")|" + WHITESPACE_CLASS)
 
     def encode(self, words: list[str]) -> pa.ListArray:
         """The token ids of texts without ASCII white space."""
-        # Pieces of ASCII words are found in one go; a line feed ends each word.
-        plain = [word if word.isascii() and "<|" not in word else "" for word in words]
-        pieces = [piece.encode() for piece in self._ascii_pieces.findall("\n".join([*plain, ""]).lower())]
-        of_word = np.cumsum([piece == b"\n" for piece in pieces], dtype=np.int64)
-        kept = np.array([piece != b"\n" for piece in pieces], np.bool_)
-        pieces, of_word = [piece for piece in pieces if piece != b"\n"], of_word[kept]
-        others = [(i, piece) for i, (word, done) in enumerate(zip(words, plain)) if word and not done for piece in self._pieces(word)]
-        pieces += [piece for _, piece in others]
-        of_word = np.concatenate((of_word, np.array([i for i, _ in others], np.int64)))
-        tokens, of_piece = self._merge(pieces)
-        order = np.argsort(of_word[of_piece], kind="stable")
-        bounds = np.searchsorted(of_word[of_piece][order], np.arange(len(words) + 1))
+        ascii_words, others, specials = [""] * len(words), [], []
+        for i, word in enumerate(words):
+            if word.isascii() and "<|" not in word:
+                ascii_words[i] = word
+            else:
+                for part in filter(None, self._breaks.split(word)):
+                    (specials if part in self.special else others).append((i, len(specials) + len(others), part))
+        found = [self._merge(*self._pieces_of_ascii(ascii_words))] if words else []
+        if others:
+            piece, data, lengths = self._pieces_of_any([part for _, _, part in others])
+            of_part, _, tokens = self._merge(piece, data, lengths)
+            owner, place, _ = zip(*others)
+            found.append((np.array(owner)[of_part], np.array(place)[of_part], tokens))
+        found.append(tuple(np.array([x[k] if k < 2 else self.special[x[2]] for x in specials], np.int64) for k in range(3)))
+        owner, place, tokens = (np.concatenate([x[k] for x in found]) for k in range(3))
+        order = np.lexsort((place, owner))
+        bounds = np.searchsorted(owner[order], np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens[order], pa.int32()))
 
-    def _pieces(self, word: str) -> Iterator[bytes | int]:
-        """What a word is split into: bytes to encode, and ids of special tokens."""
-        for part in self._special.split(word):
-            if part in self.special:
-                yield self.special[part]
-            else:
-                normal = self._normal(part)
-                yield from (normal[start:end].encode() for _, (start, end) in self._split(normal))
-
-    def _merge(self, pieces: list[bytes | int]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all pieces, and the piece that each belongs to."""
-        whole = {i: [piece] if isinstance(piece, int) else self.merge_long(piece) for i, piece in enumerate(pieces) if isinstance(piece, int) or len(piece) > LONGEST}
-        short = [b"" if i in whole else piece for i, piece in enumerate(pieces)] if whole else pieces
-        lengths = np.fromiter(map(len, short), np.int64, len(short))
-        piece = np.repeat(np.arange(len(short)), lengths)
-        part = self.bytes[0][np.frombuffer(b"".join(short), np.uint8)]
-        ends = np.cumsum(lengths)[lengths > 0] - 1
-        part[ends] = self.bytes[1][np.frombuffer(b"".join(short), np.uint8)[ends]]
-        done = [(np.array(ids, np.int64), np.full(len(ids), i)) for i, ids in whole.items()]
-        rank, made = self._joined(part[:-1], part[1:])
-        rank = np.append(np.where(piece[:-1] == piece[1:], rank, NEVER), NEVER)[: len(part)]
-        made = np.append(made, 0)[: len(part)]
-        while len(part):
-            first = np.flatnonzero(np.diff(piece, prepend=-1))
-            best = np.minimum.reduceat(rank, first)
-            sizes = np.diff(first, append=len(part))
-            open_ = np.repeat(best < NEVER, sizes)
-            done.append((part[~open_], piece[~open_]))
-            at = np.flatnonzero(open_ & (rank == np.repeat(best, sizes)))
-            at = at[np.diff(piece[at], prepend=-1) != 0]  # the leftmost of each piece
-            part[at] = made[at]
-            open_[at + 1] = False
-            rank[at] = rank[at + 1]
-            left = np.cumsum(open_) - 1
-            part, piece, rank, made, at = part[open_], piece[open_], rank[open_], made[open_], left[at]
-            # Only the pairs on both sides of a new token have changed.
-            for pair in (at[(at > 0)] - 1, at):
-                pair = pair[pair + 1 < len(part)]
-                pair = pair[piece[pair] == piece[pair + 1]]
-                rank[pair], made[pair] = self._joined(part[pair], part[pair + 1])
-        tokens, of_piece = (np.concatenate([x[k] for x in done]) if done else np.empty(0, np.int64) for k in (0, 1))
-        order = np.argsort(of_piece, kind="stable")
-        return tokens[order], of_piece[order]
-
-    def _joined(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """When each pair of tokens is joined, and into which token."""
-        pair = a << 32 | b
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.ranks[at], NEVER), self.made[at]
-
-    def merge_long(self, piece: bytes) -> list[int]:
-        """The tokens of one piece, in a time that hardly grows faster than its length."""
-        merged, end = self._merged, len(piece)
-        parts = [*self.bytes[0][list(piece[:-1])].tolist(), int(self.bytes[1][piece[-1]])]
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        waiting = [(*merged[pair], i) for i, pair in enumerate(zip(parts, parts[1:])) if pair in merged]
-        heapq.heapify(waiting)
-        while waiting:
-            rank, made, i = heapq.heappop(waiting)
-            j = after[i]
-            if j >= end or merged.get((parts[i], parts[j])) != (rank, made):
-                continue  # one of the two has been joined since
-            parts[i], parts[j] = made, -1
-            after[i] = k = after[j]
-            if k < end:
-                before[k] = i
-                if (made, parts[k]) in merged:
-                    heapq.heappush(waiting, (*merged[made, parts[k]], i))
-            h = before[i]
-            if h >= 0 and (parts[h], made) in merged:
-                heapq.heappush(waiting, (*merged[parts[h], made], h))
-        return [part for part in parts if part >= 0]
-
-    @cached_property
-    def _merged(self) -> dict[tuple[int, int], tuple[int, int]]:
-        return {(pair >> 32, pair & 0xFFFFFFFF): (rank, made) for pair, rank, made in zip(self.pairs.tolist(), self.ranks.tolist(), self.made.tolist())}
+    def _pieces_of_ascii(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word of each piece, the bytes of all pieces, and their lengths; found in one go, with a line feed after each word."""
+        pieces = self._ascii_pieces.findall("\n".join([*words, ""]).lower())
+        data = np.frombuffer("".join(pieces).encode(), np.uint8)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends_word = data[np.cumsum(lengths) - 1] == 10
+        return np.cumsum(ends_word)[~ends_word], data[data != 10], lengths[~ends_word]
+
+    def _pieces_of_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for words of any letters, which the library folds and splits, with a space between them."""
+        normal = self._normal(" ".join(words))
+        pieces = self._split(normal)
+        spaces = np.flatnonzero(np.frombuffer(normal.encode("utf-32-le"), np.uint32) == 32)
+        starts = np.fromiter((start for _, (start, _) in pieces), np.int64, len(pieces))
+        letters = np.frombuffer("".join(piece for piece, _ in pieces).encode("utf-16-le"), np.uint16)
+        return np.searchsorted(spaces, starts), self._byte_of[letters], np.fromiter((len(piece) for piece, _ in pieces), np.int64, len(pieces))
+
+    def _merge(self, word: np.ndarray, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of all pieces by word and place; piece i is a part of ``word[i]`` and the next ``lengths[i]`` bytes."""
+        part, ends = self.bytes[0][data], np.cumsum(lengths) - 1
+        part[ends] = self.bytes[1][data[ends]]
+        tokens, piece = self.merges.merge(part, lengths)
+        return word[piece], piece, tokens
 
 
 def _byte_letters() -> list[str]:

@@ -47,7 +47,8 @@ def test_both_ways_of_merging_agree(path):
         merges = WordMerges(file.read())
     rng = random.Random(6)
     for piece in ("".join(rng.choices("aeinrsth", k=n)).encode() for n in range(1, 60)):
-        assert merges.merge_long(piece) == merges.encode([piece.decode()])[0].as_py()
+        start = [*merges.bytes[0][list(piece[:-1])].tolist(), int(merges.bytes[1][piece[-1]])]
+        assert merges.merges.merge_long(start) == merges.encode([piece.decode()])[0].as_py()
 
 
 def test_automaton_numbers_its_words_only():
