@@ -7,20 +7,25 @@ neighbours whose union has the lowest rank are merged until no union has a rank.
 from __future__ import annotations
 
 import base64
-import heapq
 from collections.abc import Callable, Mapping
+from functools import cache
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-#: Unicode white space, which Java's \s does not cover.
+from medmatch.llm.pair_merges import PairMerges
+
+#: Unicode white space.
 _S = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 #: Contractions, letters, digits, other signs (each with a space before it), and white space.
 SPLIT_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
-#: Pieces remembered by a Python worker, and texts worked on at a time.
-REMEMBERED, SLICE = 200_000, 250
+#: Texts worked on at a time.
+SLICE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -29,32 +34,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Token ids of one piece, merging the lowest rank first and the leftmost of equals."""
-    if piece in ranks:
-        return [ranks[piece]]
-    end = len(piece)
-    following = list(range(1, end + 1))  # start of the next part, by start of a part
-    previous = list(range(-1, end - 1))
-    waiting = [(r, i, i + 2) for i in range(end - 1) if (r := ranks.get(piece[i : i + 2])) is not None]
-    heapq.heapify(waiting)
-    while waiting:
-        _, i, stop = heapq.heappop(waiting)
-        middle = following[i]
-        if middle < 0 or middle >= end or following[middle] != stop:
-            continue  # one of the two parts has been merged since
-        following[i], following[middle] = stop, -1
-        if stop < end:
-            previous[stop] = i
-            if (r := ranks.get(piece[i : following[stop]])) is not None:
-                heapq.heappush(waiting, (r, i, following[stop]))
-        if (left := previous[i]) >= 0 and (r := ranks.get(piece[left:stop])) is not None:
-            heapq.heappush(waiting, (r, left, stop))
-    ids, i = [], 0
-    while i < end:
-        ids.append(ranks[piece[i : following[i]]])
-        i = following[i]
-    return ids
+def merges_of_ranks(ranks: Mapping[bytes, int]) -> PairMerges:
+    """Two tokens are joined wherever their union is a token, in the order of its rank."""
+    splits = ((token[:i], token[i:], rank) for token, rank in ranks.items() for i in range(1, len(token)))
+    return PairMerges((ranks[a], ranks[b], rank, rank) for a, b, rank in splits if a in ranks and b in ranks)
+
+
+@cache
+def _pattern() -> regex.Pattern:
+    return regex.compile(SPLIT_PATTERN)
 
 
 class BytePairs:
@@ -64,34 +52,39 @@ class BytePairs:
         tokens = [b""] * (1 + max(ranks.values(), default=-1))
         for token, rank in ranks.items():
             tokens[rank] = token
-        # Both have the fixed size of the vocabulary, a few megabytes at most.
-        self._ranks = spark.sparkContext.broadcast(dict(ranks))
+        single = np.array([ranks.get(bytes([i]), -1) for i in range(256)], np.int64)
+        # All have the fixed size of the vocabulary, a few megabytes at most.
+        self._shared = spark.sparkContext.broadcast((tokens, single, merges_of_ranks(ranks)))
         self._hex_tokens = ",".join(token.hex() for token in tokens)
 
     def encode(self, text: Column) -> Column:
         """Token ids of a whole text as ``array<int>``; a null or empty text has none."""
-        shared, memory = self._ranks, {}
-
-        def encode_part(pieces: pa.Array) -> pa.Array:
-            flat = pieces.flatten().dictionary_encode()
-            ranks, known = shared.value, []
-            for piece in flat.dictionary.to_pylist():
-                ids = memory.get(piece)
-                if ids is None:
-                    if len(memory) >= REMEMBERED:
-                        memory.clear()
-                    ids = merge_bytes(piece.encode("utf-8", "surrogatepass"), ranks)
-                    if len(piece) < 64:
-                        memory[piece] = ids
-                known.append(ids)
-            tokens = pa.array(known, pa.list_(pa.int32())).take(flat.indices)
-            return pa.ListArray.from_arrays(_bounds(tokens).take(_bounds(pieces)).cast(pa.int32()), tokens.flatten())
+        shared = self._shared
+
+        def encode_part(texts: pa.Array) -> pa.Array:
+            tokens, single, merges = shared.value
+            found = [_pattern().findall(text) if text else [] for text in texts.to_pylist()]
+            flat = pa.array(chain.from_iterable(found), pa.string()).dictionary_encode()
+            pieces = flat.dictionary.cast(pa.binary())
+            # Most pieces are tokens themselves; only the others are merged.
+            whole = pc.index_in(pieces, value_set=pa.array(tokens, pa.binary()))
+            known, merged = whole.is_valid().to_numpy(zero_copy_only=False), pieces.filter(whole.is_null())
+            data = np.frombuffer(b"".join(merged.to_pylist()), np.uint8)
+            ids, of_piece = merges.merge(single[data], pc.binary_length(merged).to_numpy().astype(np.int64))
+            ids = np.concatenate((whole.drop_null().to_numpy(), ids))
+            order = np.argsort(np.concatenate((np.flatnonzero(known), np.flatnonzero(~known)[of_piece])), kind="stable")
+            sizes = np.ones(len(pieces), np.int64)
+            sizes[~known] = np.bincount(of_piece, minlength=len(merged))
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(ids[order], pa.int32()))
+            found_tokens = lists.take(flat.indices)
+            places = pa.array([0, *accumulate(map(len, found))])
+            return pa.ListArray.from_arrays(_bounds(found_tokens).take(places).cast(pa.int32()), found_tokens.flatten())
 
         @F.arrow_udf("array<int>")
-        def encode_pieces(pieces: pa.Array) -> pa.Array:
-            return _by_parts(pieces, encode_part)
+        def encode_texts(texts: pa.Array) -> pa.Array:
+            return _by_parts(texts, encode_part)
 
-        return encode_pieces(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0)))
+        return encode_texts(text.cast("string"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for, joined; null ids give no bytes."""

@@ -2,12 +2,13 @@
 
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from medmatch.llm.byte_pairs import BytePairs, merge_bytes, read_ranks
+from medmatch.llm.byte_pairs import BytePairs, merges_of_ranks, read_ranks
 from medmatch.llm.languages import Phrases, learn_languages, predict_language
 from medmatch.llm.queries import VOCABULARY, document_languages
 from medmatch.sources.tables import read_table
@@ -38,8 +39,10 @@ def test_tokens_equal_the_library(spark, small_dir, ranks):
 
 def test_merges_take_the_lowest_rank_first():
     ranks = {bytes([i]): i for i in range(256)} | {b"bc": 256, b"ab": 257, b"abc": 258, b"aa": 259}
-    assert merge_bytes(b"abcd", ranks) == [258, 100]
-    assert merge_bytes(b"aaaaa", ranks) == [259, 259, 97]
+    merges = merges_of_ranks(ranks)
+    for piece, want in ((b"abcd", [258, 100]), (b"aaaaa", [259, 259, 97])):
+        assert merges.merge_long(list(piece)) == want
+        assert merges.merge(np.array([1, *piece]), np.array([0, 1, len(piece)]))[0].tolist() == [1, *want]
 
 
 def test_phrases_are_the_longest_known_substrings():
