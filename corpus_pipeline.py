@@ -51,9 +51,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice, so that sources weigh more alike; every document stays."""
-    plan = mix_sources(docs).select(F.col("id").alias("doc_id"))
-    return docs.join(plan, "doc_id").select(*COLUMNS)
+    """Repeat documents of small sources, up to twice, so that sources weigh more alike; every document stays.
+
+    Documents come in the order in which they are to be read, which keeps to the weights throughout.
+    """
+    plan = mix_sources(docs).select(F.col("id").alias("doc_id"), F.col("position").alias("_position"))
+    return docs.select(*COLUMNS).join(plan, "doc_id").orderBy("_position", "doc_id").select(*COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
