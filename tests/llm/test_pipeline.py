@@ -1,6 +1,7 @@
 """The stages one after the other over the smallest tables."""
 
 import corpus_pipeline
+from medmatch.llm.mixing import mix_sources
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -27,3 +28,22 @@ def test_repeated_rows_are_kept_once(spark):
     rows = [(1, "some words", "en", "a", 10), (1, "some words", "en", "a", 10), (2, "other words", "en", "a", 11)]
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert sorted(map(tuple, kept)) == rows[1:]
+
+
+def test_mixed_documents_come_in_reading_order(spark, out_dir):
+    """Also once they are written: file by file, and row by row."""
+    rows = [(i, "word " * (1 + i % 7), "en", "large" if i % 5 else "small", 5) for i in range(200)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    planned = [r["id"] for r in sorted(mix_sources(docs).collect(), key=lambda r: (r["position"], r["id"]))]
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert len(planned) > 200 and [r["doc_id"] for r in mixed.collect()] == planned
+    mixed.write.parquet(f"{out_dir}/mixed")
+    stored = spark.read.parquet(f"{out_dir}/mixed").select("doc_id", "_metadata.file_name", "_metadata.row_index")
+    assert [r["doc_id"] for r in stored.orderBy("file_name", "row_index").collect()] == planned
+
+
+def test_stages_of_an_empty_table(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "")
+        assert docs.count() == 0
