@@ -43,6 +43,8 @@ class CharacterClass(NamedTuple):
 
 
 WINDOW = 20
+#: Values that are folded into one array at a time.
+BLOCK = 256
 CLASSES = (
     CharacterClass("random_hex", "0123456789abcdefABCDEF", "[0-9a-fA-F]", 3.0),
     CharacterClass("random_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", "[A-Za-z0-9+/_=-]", 3.75),
@@ -60,6 +62,24 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """What ``add``, an associative function of whole numbers from 0 on, makes of each value and all before it.
+
+    Appending to an array copies it, so values are taken in blocks: a text may hold 100,000 matches.
+    """
+
+    def fold(values: Column, first: Column) -> Column:
+        return F.aggregate(values, F.array(first), lambda done, x: F.concat(done, F.array(add(F.element_at(done, -1), x))))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")), lambda i: F.slice(values, i * BLOCK + 1, F.lit(BLOCK)))
+
+    def join(blocks: Column) -> Column:
+        before = fold(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), add)), F.lit(0))
+        return _with(before, lambda before: F.flatten(F.transform(blocks, lambda b, i: F.slice(fold(b, before[i]), 2, BLOCK))))
+
+    return F.when(F.size(values) > 0, _with(blocks, join)).otherwise(F.array().cast("array<int>"))
+
+
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Array of ``start, stop, size`` of each leftmost match, in code points; size is that of the group."""
     lengths = lambda strings, name: F.transform(strings, F.length).alias(name)
@@ -68,16 +88,16 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
         lengths(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), "length"),
         lengths(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), "size"),
     )
-    none = F.array().cast("array<struct<start: int, stop: int, size: int>>")
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        match = F.struct(start.alias("start"), (start + x["length"]).alias("stop"), x["size"].alias("size"))
-        return F.struct((start + x["length"]).alias("at"), F.concat(state["spans"], F.array(match)).alias("spans"))
+    def place(found: Column) -> Column:
+        span = lambda stop, x: F.struct((stop - x["length"]).alias("start"), stop.alias("stop"), x["size"].alias("size"))
+        steps = F.transform(found, lambda x: x["gap"] + x["length"])
+        stops = _with(steps, lambda steps: _running(steps, lambda a, b: a + b))
+        return _with(stops, lambda stops: F.transform(found, lambda x, i: span(stops[i], x)))
 
     # The last gap has no match after it.
-    spans = F.aggregate(F.filter(found, lambda x: x["length"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    spans = _with(F.filter(found, lambda x: x["length"].isNotNull()), place)
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start: int, stop: int, size: int>>"))
 
 
 def highest_entropy(string: Column, alphabet: str, window: int = WINDOW) -> Column:
@@ -111,7 +131,8 @@ def find_secrets(text: Column) -> Column:
     """All findings in a whole text: an array of ``start, place, kind, stop`` in order, offsets in code points.
 
     They are the stated forms, and strings of one character class with a window of high entropy, unless the
-    allow-list knows them or a stated form covers them.  A null or empty text has none.
+    allow-list knows them or a stated form covers them.  A null or empty text has none; a very long one is searched
+    whole, in time that hardly grows faster than its length.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -131,5 +152,12 @@ def find_secrets(text: Column) -> Column:
     random = F.concat(*(
         spans(len(FORMS) + i, c.kind, F.filter(_matches(text, f"{c.pattern}{{{WINDOW},}}"), is_random(c))) for i, c in enumerate(CLASSES)
     ))
-    covered = lambda by: lambda r: F.exists(by, lambda s: (s["start"] <= r["start"]) & (s["stop"] >= r["stop"]))
-    return _with(stated, lambda known: F.array_sort(F.concat(known, F.filter(random, lambda r: ~covered(known)(r)))))
+
+    def uncovered(spans: Column) -> Column:
+        """The stated spans, and the random ones that reach beyond every stated span that starts no later."""
+        is_stated = lambda s: s["place"] < len(FORMS)
+        stops = F.transform(spans, lambda s: F.when(is_stated(s), s["stop"]).otherwise(0))
+        reach = _with(stops, lambda stops: _running(stops, lambda a, b: F.greatest(a, b)))
+        return _with(reach, lambda reach: F.filter(spans, lambda s, i: is_stated(s) | (reach[i] < s["stop"])))
+
+    return _with(F.array_sort(F.concat(stated, random)), uncovered)

@@ -59,3 +59,11 @@ def test_entropy_slides_over_every_window(spark):
     rows = spark.createDataFrame([(s,) for s in strings], "s string").select("s", highest_entropy(F.col("s"), CLASSES[1].alphabet)).collect()
     for s, found in rows:
         assert (found is None and plain(s) is None) or abs(found - plain(s)) < 1e-9
+
+
+def test_a_text_with_very_many_matches(spark):
+    """The tokens are made up for the test; every second one is hexadecimal."""
+    text = "".join(f"token={i:012d} {i * 7919:016x}g " for i in range(50_000))
+    found = spark.createDataFrame([(text,)], "text string").select(find_secrets(F.col("text"))).first()[0]
+    want = sorted((m.start(), i, kind, m.end()) for i, (kind, p, group, least) in enumerate(FORMS) for m in p.finditer(text) if len(m[group]) >= least)
+    assert len(want) == 100_000 and [tuple(s) for s in found if s["place"] < 3] == want
