@@ -1,11 +1,15 @@
 """URL verdicts and source mixing over small made-up tables."""
 
 import math
+import random
 from collections import defaultdict
+from itertools import combinations
+
+from pyspark.sql import functions as F
 
 from medmatch.llm.mixing import mix_sources
 from medmatch.llm.queries import URL_RULES
-from medmatch.llm.url_filters import judge_urls
+from medmatch.llm.url_filters import host_of, judge_urls, mine_rules, path_of, url_tokens
 
 
 def test_stated_rules(spark):
@@ -32,6 +36,34 @@ def test_mined_rules_carry_labels_over(spark):
     assert {r["id"]: r["verdict"] for r in judge_urls(pages, (), labels).collect()} == {1: "block", 2: "allow", 3: "allow"}
 
 
+def test_deep_urls_teach_about_their_hosts_and_last_folders(spark):
+    """Hosts made up for the test; each labelled URL has 15 folders that say nothing before one that does."""
+    deep = "/".join(f"f{i}" for i in range(15))
+    urls = [(f"http://{host}.net/{deep}/{last}/x", label) for host, last, label in (("bad", "a", "block"), ("good", "b", "allow"), ("mixed", "c", "block"), ("mixed", "d", "allow")) for _ in range(10)]
+    split = spark.createDataFrame(urls, "url string, label string").select(url_tokens(host_of(F.col("url")), path_of(F.col("url"))).alias("tokens"), "label")
+    new = ["http://bad.net/", "http://good.net/", "http://new.org/c/", "http://new.org/d/", None]
+    pages = spark.createDataFrame(list(enumerate(new)), "page_id long, url string")
+    assert [r["verdict"] for r in judge_urls(pages, (), split).orderBy("id").collect()] == ["block", "allow", "block", "allow", "allow"]
+
+
+def test_mined_rules_equal_plain_counting(spark):
+    rng = random.Random(4)
+    rows = [(rng.sample("abcdef", rng.randint(1, 5)), rng.choice(["allow", "block", "block"])) for _ in range(60)]
+    rows = [(tokens, "block" if {"a", "b"} <= set(tokens) else label) for tokens, label in rows]
+    found = {(r.tokens, r.label): (r.confidence, r.support) for r in mine_rules(spark.createDataFrame(rows, "tokens array<string>, label string"), 0.05, 0.8)}
+    sure = set()
+    for size in range(1, 7):
+        for tokens in map(frozenset, combinations("abcdef", size)):
+            labels = [label for own, label in rows if tokens <= set(own)]
+            for label in set(labels):
+                n = labels.count(label)
+                if n >= 0.05 * len(rows) and n >= 0.8 * len(labels):
+                    confidence, support = found[tokens, label]
+                    assert math.isclose(confidence, n / len(labels)) and math.isclose(support, n / len(rows))
+                    sure.add((tokens, label))
+    assert sure == found.keys() and (frozenset("ab"), "block") in sure
+
+
 def made_up_sources(spark):
     rows = [(i, "word " * (1 + i % 9), "big" if i % 10 else ["small", None][i // 10 % 2], 0) for i in range(3000)]
     rows += [(9001, None, "empty", 0), (9002, "", "small", 0)]
