@@ -19,6 +19,18 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: Texts worked on at a time in a task.
 SLICE = 250
+#: Up to 300 characters that end with a word, or else a part of a longer word.
+PASSAGE = r"(?s)\S.{0,299}(?!\S)|\S{1,300}"
+
+
+#: Longer words are cut, so that text without spaces is parsed side by side too.
+LONGEST_WORD = 64
+
+
+def words_of(texts: pa.Array) -> pa.Array:
+    """The words of each text, none for null; long ones in pieces."""
+    cut = pc.replace_substring_regex(pc.fill_null(texts, ""), rf"(\S{{{LONGEST_WORD}}})", r"\1 ")
+    return pc.utf8_split_whitespace(cut)
 
 
 def letters_of(words: pa.Array) -> pa.Array:
@@ -94,7 +106,7 @@ class CrossParser:
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.names, self.phrases, rates = [name for name, _ in samples], [], []
         for _, sample in samples:
-            words = letters_of(pa.array(sample.split(), pa.string()))
+            words = letters_of(words_of(pa.array([sample], pa.string())).flatten())
             cut = max(1, len(words) * 4 // 5)
             self.phrases.append(Phrases("".join(words[:cut].to_pylist()).encode()))
             rest = pa.array(words[cut:].to_pylist() or words.to_pylist(), pa.string())
@@ -103,7 +115,7 @@ class CrossParser:
 
     def judge(self, texts: pa.Array) -> list[tuple[str, float]]:
         """The best language of each text, and by what share it beats the second."""
-        words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
+        words = words_of(texts)
         flat = words.flatten().dictionary_encode()
         letters = letters_of(flat.dictionary)
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))]).astype(np.int64)
@@ -128,25 +140,29 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def learn_languages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", texts: int = 100, chars: int = 300
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", texts: int = 100, passages: int = 100
 ) -> tuple[tuple[str, str], ...]:
     """A sample of labelled text per language, ascending by name: the model.
 
-    At most ``texts`` documents per language, chosen by a hash of their id, give their first ``chars`` characters
-    each.  Rows with a null id, text or language teach nothing.
+    At most ``texts`` documents per language are drawn by a hash of their id, and cut whole into passages of up to 300
+    characters.  ``passages`` of these are drawn, by hash too and from all documents in turn, so a passage late in a
+    text counts as much as its first.  Rows with a null id, text or language teach nothing; repeated rows teach once.
     """
-    usable = docs.where(f"`{id_col}` is not null and `{lang_col}` is not null and `{text_col}` is not null")
-    hashed = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw"))
-    chosen = hashed.selectExpr("*", "row_number() over (partition by lang order by draw, id) as place").where(F.col("place") <= texts)
-    sample = usable.select(F.col(id_col).alias("id"), F.substring(text_col, 1, chars).alias("text")).join(F.broadcast(chosen), "id")
-    rows = sample.select("lang", "place", "text").distinct().collect()
-    return tuple((lang, "\n".join(r.text for r in sorted(rows, key=lambda r: (r.place, r.text)) if r.lang == lang)) for lang in sorted({r.lang for r in rows}))
+    usable = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("id is not null and text is not null and lang is not null")
+    hashed = usable.select("id", "lang", F.xxhash64("id").alias("draw")).distinct()
+    chosen = hashed.selectExpr("id", "lang", "row_number() over (partition by lang order by draw, id) as place").where(F.col("place") <= texts)
+    cut = usable.join(F.broadcast(chosen), ["id", "lang"]).select("lang", "place", F.explode(F.regexp_extract_all("text", F.lit(PASSAGE), F.lit(0))).alias("passage")).distinct()
+    turns = cut.selectExpr("*", "row_number() over (partition by lang, place order by xxhash64(passage), passage) as turn")
+    drawn = turns.selectExpr("*", "row_number() over (partition by lang order by turn, place) as n").where(F.col("n") <= passages)
+    rows = sorted(drawn.select("lang", "n", "passage").collect())
+    return tuple((lang, "\n".join(r.passage for r in rows if r.lang == lang)) for lang in sorted({r.lang for r in rows}))
 
 
 def predict_language(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
     """Struct ``lang, score`` of a whole text: the best language, and by what share it beats the second (0 to 1).
 
-    ``und`` with score 0 stands for a null text, one without letters, or no learned language.
+    ``und`` with score 0 stands for a null text, one without letters, or no learned language.  Between equally good
+    languages the first by name wins.  Very long texts count whole, and repeated rows get the same answer.
     """
 
     @F.arrow_udf("lang string, score double")

@@ -64,3 +64,12 @@ def test_texts_without_a_language(spark):
     assert [found[i]["lang"] for i in range(1, 7)] == ["de", "en", "und", "und", "und", "de"]
     nothing = learn_languages(docs.limit(0))
     assert {r[0]["lang"] for r in docs.select(predict_language(F.col("text"), nothing)).collect()} == {"und"}
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    """Words made up for the test: each language shows only after a thousand characters that both share."""
+    same = "0123 xyz " * 120
+    rows = [(i, same + word * 20, lang, "x") for i, (word, lang) in enumerate([("bado kibo ", "aa"), ("muste trelo ", "bb")] * 3)]
+    docs = spark.createDataFrame(rows + rows[:2], "doc_id long, text string, lang string, place string")
+    new = spark.createDataFrame([("kibo bado " * 9000,), ("trelo",), ("musteltrelomuste" * 5000,)], "text string")
+    assert [r[0]["lang"] for r in new.select(predict_language(F.col("text"), learn_languages(docs))).collect()] == ["aa", "bb", "bb"]
