@@ -146,11 +146,13 @@ def learn_languages(
 
     At most ``texts`` documents per language are drawn by a hash of their id, and cut whole into passages of up to 300
     characters.  ``passages`` of these are drawn, by hash too and from all documents in turn, so a passage late in a
-    text counts as much as its first.  Rows with a null id, text or language teach nothing; repeated rows teach once.
+    text counts as much as its first.  Rows with a null id, text or language teach nothing; repeated rows teach once,
+    but each takes a place among the ``texts``.
     """
     usable = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("id is not null and text is not null and lang is not null")
-    hashed = usable.select("id", "lang", F.xxhash64("id").alias("draw")).distinct()
-    chosen = hashed.selectExpr("id", "lang", "row_number() over (partition by lang order by draw, id) as place").where(F.col("place") <= texts)
+    hashed = usable.select("id", "lang", F.xxhash64("id").alias("draw"))
+    places = hashed.selectExpr("id", "lang", "row_number() over (partition by lang order by draw, id) as place").where(F.col("place") <= texts)
+    chosen = places.groupBy("id", "lang").agg(F.min("place").alias("place"))
     cut = usable.join(F.broadcast(chosen), ["id", "lang"]).select("lang", "place", F.explode(F.regexp_extract_all("text", F.lit(PASSAGE), F.lit(0))).alias("passage")).distinct()
     turns = cut.selectExpr("*", "row_number() over (partition by lang, place order by xxhash64(passage), passage) as turn")
     drawn = turns.selectExpr("*", "row_number() over (partition by lang order by turn, place) as n").where(F.col("n") <= passages)
