@@ -6,10 +6,10 @@ lexicon term starting at the current code point is taken, or one code point
 when none matches.  Two plans compute the same result:
 
 * ``"broadcast"``: when the lexicon has at most ``max_broadcast_terms`` usable
-  terms, its term set is shipped once to every executor and an Arrow-batched
-  pandas UDF walks each text.  The walk is sequential by nature (each token
-  decides where the next one starts), which SQL expressions cannot express
-  without quadratic array building.
+  terms, they are shipped once to every executor as a trie in two flat arrays
+  (see ``TermTrie``).  An Arrow-batched UDF finds the longest term at every
+  position of many texts side by side; only the walk from token to token is
+  sequential by nature, as each token decides where the next one starts.
 * ``"join"``: for an unbounded lexicon, every candidate substring is matched
   against the lexicon with a join, the longest match per position is kept,
   and the walk is done per chunk.  A position is a chunk start when no match
@@ -22,10 +22,11 @@ predicates over ``(id, pos, term)`` rows.
 
 from __future__ import annotations
 
-import re
 import sys
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,9 +46,11 @@ DEFAULT_STOP_PATTERN = "小.*?"
 # Largest lexicon that is shipped to every executor for segmentation.
 MAX_BROADCAST_TERMS = 2_000_000
 
-_PY_WHITESPACE = re.compile(
-    "[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
-)
+# Code points segmented at a time in a task: about 40 bytes of working memory each.
+SEGMENT_BATCH = 500_000
+
+# Unicode white space, as code points.
+_WHITESPACE = np.array([*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 
 
 def tokenize_corpus(texts: DataFrame, id_col: str = "text_id", text_col: str = "text") -> DataFrame:
@@ -65,38 +68,98 @@ def usable_terms(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def greedy_segment(text: str | None, terms, lengths: list[int]) -> list[str]:
-    """Greedy longest match of one text; ``lengths`` are candidate lengths, descending."""
-    out: list[str] = []
-    if not text:
-        return out
-    for piece in _PY_WHITESPACE.split(text):
-        i, n = 0, len(piece)
-        while i < n:
-            step = 1
-            for size in lengths:
-                if size <= n - i and piece[i : i + size] in terms:
-                    step = size
-                    break
-            out.append(piece[i : i + step])
-            i += step
-    return out
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+
+
+class TermTrie:
+    """Terms as a trie in flat arrays: 9 bytes a node, and at most one node a code point of the terms.
+
+    Node ``i`` is reached by the edge ``edges[i - 1]``, its parent's number and its code point in one integer.
+    Nodes are numbered level by level, so the edges ascend and a child is found by binary search.  ``flags`` says
+    whether a node ends a listed term and whether that token is to be left out.
+    """
+
+    LISTED, LEFT_OUT = 1, 2
+
+    def __init__(self, terms: Iterable[tuple[str, int]]):
+        words, flags = zip(*terms, strict=True) if (terms := list(terms)) else ((), ())
+        lengths = np.array([len(w) for w in words], np.int64)
+        starts, points = np.cumsum(lengths) - lengths, _code_points("".join(words))
+        node, levels, count = np.zeros(len(words), np.int64), [], 1
+        for depth in range(lengths.max(initial=0)):
+            alive = np.flatnonzero(lengths > depth)
+            edges, place = np.unique(node[alive] << 21 | points[starts[alive] + depth], return_inverse=True)
+            node[alive] = count + place
+            levels.append(edges)
+            count += len(edges)
+        self.edges = np.concatenate([np.zeros(0, np.int64), *levels])
+        self.flags = np.zeros(count, np.uint8)
+        np.bitwise_or.at(self.flags, node, np.array(flags, np.uint8))
+
+    def longest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Length and flags of the longest listed term at each position, or of its single code point."""
+        length, flags = np.ones(len(points), np.int64), np.zeros(len(points), np.uint8)
+        at, node, depth = np.arange(len(points)), np.zeros(len(points), np.int64), 0
+        while len(at) and len(self.edges):
+            edge = node << 21 | points[at + depth]
+            place = np.searchsorted(self.edges, edge)
+            found = self.edges[np.minimum(place, len(self.edges) - 1)] == edge
+            at, node, depth = at[found], place[found] + 1, depth + 1
+            ends = (self.flags[node] & self.LISTED > 0) | (depth == 1)
+            length[at[ends]], flags[at[ends]] = depth, self.flags[node[ends]]
+            inside = at + depth < len(points)
+            at, node = at[inside], node[inside]
+        return length, flags
+
+    def segment(self, texts: list[str], keep_unlisted: bool = True) -> pa.Array:
+        """The tokens of each text.  White space separates tokens and is in no term, so none crosses texts."""
+        joined = "\n".join(texts)
+        points = _code_points(joined)
+        length, flags = self.longest(points)
+        kept = ~np.isin(points, _WHITESPACE) & (flags & self.LEFT_OUT == 0)
+        if not keep_unlisted:
+            kept &= flags & self.LISTED > 0
+        steps, starts, i = length.tolist(), [], 0
+        while i < len(steps):
+            starts.append(i)
+            i += steps[i]
+        starts = np.array(starts, np.int64)
+        starts = starts[kept[starts]]
+        tokens = [joined[i:j] for i, j in zip(starts.tolist(), (starts + length[starts]).tolist(), strict=True)]
+        bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, bounds), pa.int32()), pa.array(tokens, pa.string()))
+
+
+def _batches(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Consecutive texts, null as empty, in lists of about ``SEGMENT_BATCH`` code points; a longer text is alone."""
+    batch, size = [], 0
+    for text in texts:
+        text = text or ""
+        if batch and size + len(text) > SEGMENT_BATCH:
+            yield batch
+            batch, size = [], 0
+        batch.append(text)
+        size += len(text) + 1
+    if batch:
+        yield batch
 
 
 def _segment_broadcast(
-    docs: DataFrame, terms: DataFrame, text_col: str, removed: frozenset[str] = frozenset(), keep_unlisted: bool = True
+    docs: DataFrame, terms: DataFrame, text_col: str, removed: DataFrame | None = None, keep_unlisted: bool = True
 ) -> DataFrame:
     """Add ``terms``, leaving out the removed ones and, on request, those that the lexicon lacks."""
-    spark = docs.sparkSession
-    term_list = [row.term for row in terms.toLocalIterator()]
-    lengths = sorted({len(t) for t in term_list if len(t) > 1}, reverse=True)
-    shared = spark.sparkContext.broadcast((frozenset(term_list), lengths, removed))
-
-    @F.pandas_udf("array<string>")
-    def segment(texts: pd.Series) -> pd.Series:
-        term_set, sizes, left_out = shared.value
-        kept = lambda t: t not in left_out and (keep_unlisted or t in term_set)
-        return texts.map(lambda text: [t for t in greedy_segment(text, term_set, sizes) if kept(t)])
+    flagged = terms.select("term", F.lit(TermTrie.LISTED).alias("flag"))
+    if removed is not None:
+        flagged = flagged.union(usable_terms(removed).select("term", F.lit(TermTrie.LEFT_OUT)))
+    rows = flagged.groupBy("term").agg(F.bit_or("flag").alias("flags"))
+    trie = TermTrie((row.term, row.flags) for row in rows.toLocalIterator())
+    shared = docs.sparkSession.sparkContext.broadcast(trie)
+
+    @F.arrow_udf("array<string>")
+    def segment(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.segment(batch, keep_unlisted) for batch in _batches(texts.to_pylist())]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.string()))
 
     return docs.withColumn("terms", segment(F.col(text_col)))
 
@@ -258,8 +321,7 @@ def filtered_token_lists(
         removed = lexicon.where(~_tag_kept(stop_tags, keep_untagged)).select("term")
         if stopwords is not None:
             removed = removed.union(stopwords.select("word"))
-        left_out = frozenset(row.term for row in removed.toLocalIterator())
-        seg = _segment_broadcast(docs, usable_terms(lexicon), text_col, left_out, keep_untagged)
+        seg = _segment_broadcast(docs, usable_terms(lexicon), text_col, removed, keep_untagged)
         return seg.select(*key_cols, F.col("terms").alias("tokens"))
     seg = segment_arrays(docs, lexicon, key_cols, text_col, method)
     rows = seg.select(*key_cols, F.posexplode_outer("terms").alias("pos", "term"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +131,30 @@ def test_greedy_longest_match(spark, method):
     assert got == {1: ["abc", "d"], 2: ["abc", "d", "cd", "ab", "x"], 4: ["a", "b"]}
 
 
+def test_trie_segments_like_a_plain_walk(monkeypatch):
+    """Random words over a few letters, white space and a code point beyond 16 bits."""
+    monkeypatch.setattr(text, "SEGMENT_BATCH", 50)
+    rng = random.Random(5)
+    draw = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    for _ in range(60):
+        listed = {draw("abc𠀀", rng.randint(1, 5)) for _ in range(rng.randrange(12))}
+        removed = {draw("abc𠀀", rng.randint(1, 3)) for _ in range(rng.randrange(4))}
+        flags = {t: (t in listed) * text.TermTrie.LISTED | (t in removed) * text.TermTrie.LEFT_OUT for t in listed | removed}
+        texts = [None, "", *(draw("abc𠀀d \u3000\n", rng.randrange(70)) for _ in range(8))]
+        for keep_unlisted in (True, False):
+            want = []
+            for line in texts:
+                tokens = []
+                for piece in (line or "").split():
+                    while piece:
+                        n = max((n for n in range(1, 6) if n <= len(piece) and piece[:n] in listed), default=1)
+                        tokens.append(piece[:n])
+                        piece = piece[n:]
+                want.append([t for t in tokens if t not in removed and (keep_unlisted or t in listed)])
+            trie = text.TermTrie(flags.items())
+            assert [t for batch in text._batches(texts) for t in trie.segment(batch, keep_unlisted).to_pylist()] == want
+
+
 def test_lexicon_keeps_highest_freq_then_smallest_tag(spark):
     lex = spark.createDataFrame(
         [("t", "N", 5), ("t", "v", 5), ("t", "a", None), ("u", "w", None), ("u ", "n", 3), ("t", "N", 5)],
