@@ -17,6 +17,7 @@ folder resumes where it stopped.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -62,17 +63,53 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where no file of it has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def extend_index(
+    docs: DataFrame, token_lists: Callable[[DataFrame], DataFrame], path: str
+) -> tuple[DataFrame, DataFrame, int]:
+    """The TF-IDF index stored at ``path``, extended by documents that it lacks: idf, weights, number of documents.
+
+    Only new rows of ``docs`` (by ``line_no``) pass through ``token_lists``; their tokens are appended to those
+    stored.  If an append is interrupted, the files that it finished count and the next call adds the rest.  New
+    documents change every idf, so they make a new version of the weights.  Documents are never taken out, so their
+    number names a version, and it is listed once it is complete.  Without new documents nothing is written.
+    """
+    spark = docs.sparkSession
+    documents, versions = os.path.join(path, "documents"), os.path.join(path, "versions")
+    tokens = _stored(spark, documents)
+    if tokens is not None:
+        known = tokens.select(F.col("line_no").alias("_known"))
+        docs = docs.join(known, F.col("line_no").eqNullSafe(F.col("_known")), "left_anti")
+    if tokens is None or not docs.isEmpty():
+        token_lists(docs).write.mode("append").parquet(documents)
+        tokens = spark.read.parquet(documents)
+    n_docs = tokens.count()
+    idf_path, weights_path = (os.path.join(path, f"{name}-{n_docs}") for name in ("idf", "weights"))
+    complete = _stored(spark, versions)
+    if complete is None or complete.where(F.col("n_docs") == n_docs).isEmpty():
+        idf = write_table(tfidf.fit_idf(tokens, n_docs), idf_path)
+        write_table(tfidf.tfidf_weights(tfidf.term_frequencies(tokens), idf), weights_path)
+        spark.range(1).select(F.lit(n_docs).cast("long").alias("n_docs")).write.mode("append").parquet(versions)
+    return spark.read.parquet(idf_path), spark.read.parquet(weights_path), n_docs
+
+
 def extend_dictionary(keys: DataFrame, path: str) -> DataFrame:
     """The id dictionary stored at ``path``, with keys that it lacks numbered after those it has.
 
     Ids that ratings were written with keep their meaning when a stream resumes after doctors were added.
     """
     spark = keys.sparkSession
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    stored = _stored(spark, path)
+    if stored is None:
         return write_table(ids.id_dictionary(keys), path)
     known = stored.select(F.col("doctor_key").alias("_known"))
     added = ids.id_dictionary(keys.join(known, F.col("doctor_key").eqNullSafe(F.col("_known")), "left_anti"))
@@ -153,22 +190,21 @@ def stream_segment_corpus(
 def stream_similar_orders(
     spark: SparkSession, data_dir: str, k: int = 4, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Score arriving valid orders against the stored TF-IDF index of all valid orders."""
+    """Score arriving valid orders against the stored TF-IDF index of all valid orders.
+
+    A resumed stream reads the index of the earlier run, and adds only the orders that came since.
+    """
     out_dir = out_dir or new_run_dir(spark, "stream-similar")
     lexicon = write_table(inputs.lexicon(spark, data_dir), os.path.join(out_dir, "lexicon"))
     stops = write_table(inputs.stopwords(spark, data_dir), os.path.join(out_dir, "stopwords"))
-    corpus = inputs.order_token_lists(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    n_docs = corpus.count()
-    idf = write_table(tfidf.fit_idf(corpus, n_docs), os.path.join(out_dir, "index_idf"))
-    weights = write_table(
-        tfidf.tfidf_weights(tfidf.term_frequencies(corpus), idf), os.path.join(out_dir, "index_weights")
-    )
-    corpus.unpersist()
+    token_lists = lambda orders: text.filtered_token_lists(orders, lexicon, stops, ["line_no", "order_id"])
+    all_orders = records.order_text(inputs.valid_orders(spark, data_dir))
+    idf, weights, n_docs = extend_index(all_orders, token_lists, os.path.join(out_dir, "index"))
     results_dir = os.path.join(out_dir, "results")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arriving = records.order_text(records.valid_orders(exports.read_order_export(batch)))
-        lists = text.filtered_token_lists(arriving, lexicon, stops, ["line_no", "order_id"])
+        lists = token_lists(arriving)
         # Terms that the index lacks match nothing, but count towards the length of the arriving order.
         counts = tfidf.term_frequencies(lists).join(idf.select("term", "idf"), "term", "left")
         weight = F.col("tf") * F.coalesce("idf", F.lit(tfidf.unseen_idf(n_docs)))

@@ -259,3 +259,27 @@ def test_resumed_stream_keeps_the_ids_of_known_doctors(spark, tmp_path):
     for keys, expected in ((["b", "d"], {"b": 0, "d": 1}), (["a", "b", "c", "d"], {"b": 0, "d": 1, "a": 2, "c": 3})):
         table = streaming.extend_dictionary(spark.createDataFrame([(k,) for k in keys], "doctor_key string"), path)
         assert {r.doctor_key: r.idx for r in table.collect()} == expected
+
+
+def test_index_is_extended_and_not_built_again(spark, tmp_path):
+    """Each call may only tokenise the orders that the index lacks."""
+    seen = []
+
+    def token_lists(docs):
+        seen.append(sorted(r.line_no for r in docs.collect()))
+        return docs.select("line_no", F.filter(F.split("text", " "), lambda t: t != "").alias("tokens"))
+
+    texts = ["a b b", "b c", "", "c d a"]
+    docs = [spark.createDataFrame(list(enumerate(texts[:n])), "line_no long, text string") for n in (2, 2, 4)]
+    stored = set()
+    for i, table in enumerate(docs):
+        idf, weights, n_docs = streaming.extend_index(table, token_lists, str(tmp_path / "index"))
+        own = [t.split() for t in texts[: table.count()]]
+        df = {t: sum(t in tokens for tokens in own) for tokens in own for t in tokens}
+        want = {(n, t): tokens.count(t) * math.log((len(own) + 1) / (df[t] + 1)) for n, tokens in enumerate(own) for t in tokens}
+        assert n_docs == len(own) and {r.term: r.df for r in idf.collect()} == df
+        assert {(r.line_no, r.term): pytest.approx(r.weight) for r in weights.collect()} == want
+        files = {str(f) for f in tmp_path.rglob("*.parquet")}
+        assert stored <= files and (files == stored) == (i == 1)
+        stored = files
+    assert seen == [[0, 1], [2, 3]]
