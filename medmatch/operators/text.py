@@ -82,7 +82,12 @@ class TermTrie:
 
     LISTED, LEFT_OUT = 1, 2
 
-    def __init__(self, terms: Iterable[tuple[str, int]]):
+    def __init__(self, edges: np.ndarray, flags: np.ndarray):
+        self.edges, self.flags = edges, flags
+
+    @classmethod
+    def of(cls, terms: Iterable[tuple[str, int]]) -> TermTrie:
+        """The trie of terms and their flags."""
         words, flags = zip(*terms, strict=True) if (terms := list(terms)) else ((), ())
         lengths = np.array([len(w) for w in words], np.int64)
         starts, points = np.cumsum(lengths) - lengths, _code_points("".join(words))
@@ -93,9 +98,9 @@ class TermTrie:
             node[alive] = count + place
             levels.append(edges)
             count += len(edges)
-        self.edges = np.concatenate([np.zeros(0, np.int64), *levels])
-        self.flags = np.zeros(count, np.uint8)
-        np.bitwise_or.at(self.flags, node, np.array(flags, np.uint8))
+        ends = np.zeros(count, np.uint8)
+        np.bitwise_or.at(ends, node, np.array(flags, np.uint8))
+        return cls(np.concatenate([np.zeros(0, np.int64), *levels]), ends)
 
     def longest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Length and flags of the longest listed term at each position, or of its single code point."""
@@ -153,12 +158,14 @@ def _segment_broadcast(
     if removed is not None:
         flagged = flagged.union(usable_terms(removed).select("term", F.lit(TermTrie.LEFT_OUT)))
     rows = flagged.groupBy("term").agg(F.bit_or("flag").alias("flags"))
-    trie = TermTrie((row.term, row.flags) for row in rows.toLocalIterator())
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
+    trie = TermTrie.of((row.term, row.flags) for row in rows.toLocalIterator())
+    # Plain arrays: unlike functions, broadcast values of own classes need the package on every executor.
+    shared = docs.sparkSession.sparkContext.broadcast((trie.edges, trie.flags))
 
     @F.arrow_udf("array<string>")
     def segment(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.segment(batch, keep_unlisted) for batch in _batches(texts.to_pylist())]
+        trie = TermTrie(*shared.value)
+        parts = [trie.segment(batch, keep_unlisted) for batch in _batches(texts.to_pylist())]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.string()))
 
     return docs.withColumn("terms", segment(F.col(text_col)))

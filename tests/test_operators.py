@@ -151,7 +151,7 @@ def test_trie_segments_like_a_plain_walk(monkeypatch):
                         tokens.append(piece[:n])
                         piece = piece[n:]
                 want.append([t for t in tokens if t not in removed and (keep_unlisted or t in listed)])
-            trie = text.TermTrie(flags.items())
+            trie = text.TermTrie.of(flags.items())
             assert [t for batch in text._batches(texts) for t in trie.segment(batch, keep_unlisted).to_pylist()] == want
 
 
