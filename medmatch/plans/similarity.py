@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from medmatch.plans import inputs
 from medmatch.plans.exports import PARSED_EXPORTS_SQL
 from medmatch.plans.text import RESOLVED_LEXICON_SQL, SEGMENTED_DOCS_SQL
 from medmatch.session import new_run_dir
-from medmatch.sources.tables import write_table
+from medmatch.sources.tables import stage, write_table
 
 
 class TfidfIndex:
@@ -24,7 +23,7 @@ class TfidfIndex:
         self.doc_col = doc_col
         self.feature = "bucket" if hashed else "term"
         lists = tfidf.hashed_features(token_lists) if hashed else token_lists
-        self.lists = lists.persist(StorageLevel.MEMORY_AND_DISK)
+        self.lists = stage(lists, "index-tokens")
         self.n_docs = self.lists.count()
         self.idf = tfidf.fit_idf(self.lists, self.n_docs, doc_col, self.feature)
         tf = tfidf.term_frequencies(self.lists, doc_col, self.feature)
@@ -172,7 +171,7 @@ def order_profile_similarity(spark: SparkSession, data_dir: str, k: int = 3) ->
     orders = inputs.order_token_lists(spark, data_dir).select(F.lit(0).alias("_set"), "line_no", "tokens")
     profiles = inputs.profile_token_lists(spark, data_dir)
     both = orders.unionByName(profiles.select(F.lit(1).alias("_set"), "line_no", "tokens"))
-    both = both.withColumn("_doc", F.struct("_set", "line_no")).persist(StorageLevel.MEMORY_AND_DISK)
+    both = stage(both, "order-profile-tokens").withColumn("_doc", F.struct("_set", "line_no"))
     n_docs = both.count()
     idf = tfidf.fit_idf(both, n_docs, "_doc")
     weights = tfidf.tfidf_weights(tfidf.term_frequencies(both, "_doc"), idf, "_doc")
