@@ -17,6 +17,8 @@ SPACES = b" \t\n\v\f\r"
 CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
+#: Hashes runs of words independently of the first base.
+SECOND_BASE = 0xC2B2AE3D27D4EB4F
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_SPACE = np.isin(np.arange(256, dtype=np.uint8), np.frombuffer(SPACES, np.uint8))
 
@@ -84,14 +86,23 @@ def hash_words(texts: list[str | None], lower: bool = False) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
-def hash_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_runs(words: Words, length: int, base: int = _BASE) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of ``length`` consecutive words of one text: the runs' first words, and the hashes."""
     n = len(words.hashes) - length + 1
     if n <= 0:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     total = np.zeros(n, np.uint64)
     for k in range(length):
-        total = total * np.uint64(_BASE) + words.hashes[k : k + n]
+        total = total * np.uint64(base) + words.hashes[k : k + n]
     text_end = np.repeat(words.bounds[1:], np.diff(words.bounds))[:n]
     first = np.flatnonzero(np.arange(n) + length <= text_end)
     return first, scramble(total[first])
+
+
+def first_of_equals(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Where a new key begins when the columns ``keys`` are read in ``order``, which sorts them."""
+    new = np.zeros(len(order), np.bool_)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order[1:]] != key[order[:-1]]
+    return new

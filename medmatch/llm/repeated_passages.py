@@ -2,7 +2,8 @@
 
 Fixed-block anchors find them.  Any run of ``window`` words covers a whole block of ``(window + 1) // 2`` words on
 the grid of its own document, so indexing those non-overlapping blocks and probing the index with every rolling
-block meets each repeat at least once.  Only windows around such a hit are compared in full; the windows found to
+block meets each repeat at least once.  A hit is extended to every window that holds it, and those windows are told
+apart by 96 bits of hash, so that false matches are not to be expected in a hundred terabytes.  The windows found to
 occur earlier, laid over each other, are the maximal repeats.
 """
 
@@ -13,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from medmatch.llm import exchange
-from medmatch.llm.hashing import Words, hash_runs, hash_words
+from medmatch.llm.hashing import SECOND_BASE, Words, first_of_equals, hash_runs, hash_words
 
 RESULT = "id long, n_words long, n_removed long, text string"
 
@@ -40,7 +41,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Earlier means in a document with a smaller id, or further up in the same one.  Runs are judged on the input, not
     on what is left of it.  Returns ``id, n_words, n_removed, text`` for each row with an id, the kept words joined
     by one space.  A null or empty text has no words and gives an empty text; a text shorter than the window keeps
-    all of them; rows that share an id count as one document after the other; other columns play no part.
+    all of them; a text may have any length; rows that share an id count as one document after the other; other columns play no part.
     """
     block, shards = (window + 1) // 2, exchange.shuffle_partitions(docs)
     dealt = exchange.deal_documents(docs, id_col, text_col)
@@ -89,45 +90,64 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         before = np.cumsum(hits)
         start, hashes = hash_runs(words, window)
         near = before[start + window - block + 1] > before[start]
-        hashes, at = np.unique(hashes[near], return_index=True)
-        text = np.searchsorted(words.bounds, start[near][at], "right") - 1
-        ids, shard = group["id"].to_numpy()[text], hashes % np.uint64(shards)
+        start, hashes, more = start[near], hashes[near], hash_runs(words, window, SECOND_BASE)[1][near].astype(np.uint32)
+        if not len(start):
+            return exchange.packed([])
+        order = np.lexsort((more, hashes))
+        first = np.zeros(len(start), np.bool_)
+        first[order[first_of_equals(order, hashes, more)]] = True
+        again, start, hashes, more = start[~first], start[first], hashes[first], more[first]
+        ids = group["id"].to_numpy()[np.searchsorted(words.bounds, start, "right") - 1]
+        shard, bucket = (hashes % np.uint64(shards)).astype(np.int32), int(group["bucket"][0])
         order = np.argsort(shard, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        return exchange.packed([
-            (k, int(group["bucket"][0]), [exchange.to_bytes(np.diff(hashes[s], prepend=np.uint64(0))), exchange.to_bytes(ids[s])])
+        hashes, more, ids = hashes[order], more[order], ids[order]
+        asked = [
+            (k, bucket, [exchange.to_bytes(hashes[s]), exchange.to_bytes(more[s]), exchange.to_bytes(np.diff(ids[s], prepend=0))])
             for k, s in exchange.by_shard(shard[order], shards)
-        ])
+        ]
+        # A note to the bucket itself: which windows it asked about, and which repeat one of its own.
+        note = [exchange.to_bytes(np.diff(start, prepend=0)), exchange.to_bytes(shard), exchange.to_bytes(np.diff(again, prepend=0))]
+        return exchange.packed([*asked, (-1 - bucket, bucket, note)])
 
     def find_earlier(asked: pd.DataFrame) -> pd.DataFrame:
-        questions = [
-            (shard, bucket, np.cumsum(exchange.from_bytes(hashes, np.uint64), dtype=np.uint64), exchange.from_bytes(ids, np.int64))
-            for shard, bucket, (hashes, ids) in _answers(asked)
-        ]
-        hashes, ids = (np.concatenate([q[i] for q in questions]) for i in (2, 3))
-        order = np.lexsort((ids, hashes))
-        known, at = np.unique(hashes[order], return_index=True)
-        owner = ids[order][at]
+        if asked["shard"].iloc[0] < 0:
+            return asked[["shard", "bucket", "data"]]
+        questions = _answers(asked)
+        hashes, more, ids = (
+            np.concatenate([read(data[i]) for _, _, data in questions])
+            for i, read in enumerate((
+                lambda x: exchange.from_bytes(x, np.uint64),
+                lambda x: exchange.from_bytes(x, np.uint32),
+                lambda x: np.cumsum(exchange.from_bytes(x, np.int64)),
+            ))
+        )
+        order = np.lexsort((ids, more, hashes))
+        new = first_of_equals(order, hashes, more)
+        late = np.empty(len(ids), np.bool_)
+        late[order] = ids[order] > ids[order][new][np.cumsum(new) - 1]
+        ends = np.cumsum([len(data[1]) // 4 for _, _, data in questions])
         return exchange.packed([
-            (shard, bucket, [exchange.to_bytes(np.diff(late, prepend=np.uint64(0)))])
-            for shard, bucket, own, own_ids in questions
-            if len(late := own[owner[np.searchsorted(known, own)] < own_ids])
+            (shard, bucket, [np.packbits(part).tobytes()])
+            for (shard, bucket, _), part in zip(questions, np.split(late, ends[:-1]), strict=True)
+            if part.any()
         ])
 
     def remove(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         group = exchange.in_order(group)
         words = hash_words(group["text"])
-        start, hashes = hash_runs(words, window)
-        known, at, place = np.unique(hashes, return_index=True, return_inverse=True)
-        late = np.arange(len(hashes)) != at[place] if len(known) else np.zeros(0, np.bool_)
-        for _, _, (data,) in _answers(answers):
-            elsewhere = np.searchsorted(known, np.cumsum(exchange.from_bytes(data, np.uint64), dtype=np.uint64))
-            marked = np.zeros(len(known), np.bool_)
-            marked[elsewhere] = True
-            late |= marked[place]
+        found = {shard: data for shard, _, data in _answers(answers)}
+        late = np.empty(0, np.int64)
+        note = found.pop(-1 - int(group["bucket"][0]), None)
+        if note is not None:
+            start, late = (np.cumsum(exchange.from_bytes(note[i], np.int64)) for i in (0, 2))
+            shard = exchange.from_bytes(note[1], np.int32)
+            order = np.argsort(shard, kind="stable")
+            slices = ((found[k][0], start[order[s]]) for k, s in exchange.by_shard(shard[order], shards) if k in found)
+            earlier = [at[np.unpackbits(np.frombuffer(bits, np.uint8), count=len(at)).astype(np.bool_)] for bits, at in slices]
+            late = np.concatenate([late, *earlier])
         change = np.zeros(len(words.hashes) + 1, np.int64)
-        np.add.at(change, start[late], 1)
-        np.add.at(change, start[late] + window, -1)
+        np.add.at(change, late, 1)
+        np.add.at(change, late + window, -1)
         stays = np.cumsum(change)[:-1] == 0
         rows = []
         for i, key in enumerate(group["id"]):

@@ -78,6 +78,17 @@ def test_lines_match_a_plain_search(spark):
     assert {r["shard"] for r in got} == {"other"} and sum(r["n_dropped"] for r in got) > 10
 
 
+def test_very_long_texts(spark):
+    """Made up for the test: texts of 200,000 words, the second of which repeats the first but for a new start."""
+    words = [f"w{i}" for i in range(200_000)]
+    texts = {1: " ".join(words), 2: "\n".join(["new", "start", *words]), 3: "x" * 1_000_000, 4: "\n".join(["x" * 1_000_000] * 2)}
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in texts.items()], SCHEMA)
+    passages = {r["id"]: (r["n_words"], r["n_removed"]) for r in drop_repeated_passages(docs).collect()}
+    assert passages == {1: (200_000, 0), 2: (200_002, 200_000), 3: (1, 0), 4: (2, 0)}
+    lines = {r["id"]: (r["n_lines"], r["n_dropped"]) for r in drop_repeated_lines(docs).collect()}
+    assert lines == {1: (1, 0), 2: (200_002, 0), 3: (1, 0), 4: (2, 2)}
+
+
 def test_tables_without_rows_or_ids(spark):
     for operator in (drop_repeated_passages, drop_repeated_lines):
         assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
