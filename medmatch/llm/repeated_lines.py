@@ -2,18 +2,20 @@
 
 Distinct line hashes are dealt into shards.  Each shard numbers its hashes with a minimal perfect hash and keeps, by
 number, compact arrays: a fingerprint, the count of documents and the first document.  Documents probe those arrays
-with their own distinct lines; no line text is shuffled or joined.
+with their own distinct lines and get one bit for each; no line text is shuffled or joined.
 """
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 
 from medmatch.llm import exchange
-from medmatch.llm.hashing import SPACES
+from medmatch.llm.hashing import SPACES, first_of_equals
 from medmatch.llm.perfect_hash import PerfectHash
 
 
@@ -55,9 +57,25 @@ def _line_keys(text: str, min_chars: int) -> list[bytes | None]:
     return keys
 
 
-def _halves(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    both = np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)
-    return both[:, 0].copy(), both[:, 1].copy()
+class Lines:
+    """The distinct long lines of a bucket of documents, ascending by hash, and where they stand."""
+
+    def __init__(self, group: pd.DataFrame, min_chars: int):
+        keys = [_line_keys(text, min_chars) for text in group["text"]]
+        self.sizes = np.array([len(k) for k in keys], np.int64)
+        self.long = np.array([k is not None for text in keys for k in text], np.bool_)
+        high, low = np.frombuffer(b"".join(k for text in keys for k in text if k), np.uint64).reshape(-1, 2).T
+        ids = np.repeat(group["id"].to_numpy(np.int64), self.sizes)[self.long]
+        order = np.lexsort((low, high))  # stable, so documents stay in order
+        new = first_of_equals(order, high, low)
+        first = np.flatnonzero(new)
+        self.high, self.low, self.owner = high[order[first]], low[order[first]], ids[order[first]]
+        another = first_of_equals(order, high, low, ids)
+        self.count = np.add.reduceat(another, first, dtype=np.uint32) if len(first) else np.empty(0, np.uint32)
+        #: For each long line its number among the distinct ones, and whether it is only there after the first document.
+        self.number = np.empty(len(order), np.int64)
+        self.number[order] = np.cumsum(new) - 1
+        self.later = self.owner[self.number] != ids
 
 
 def drop_repeated_lines(
@@ -68,25 +86,18 @@ def drop_repeated_lines(
     Lines are compared without white space at their ends and with A-Z in lower case; those shorter than
     ``min_chars`` always stay, and so do repeats within the document that keeps a line.  Returns ``id, n_lines``
     (before dropping), ``n_dropped, text`` and the string columns ``carry`` for each row with an id.  A null or
-    empty text is one empty line; rows that share an id count as one document; other columns play no part.
+    empty text is one empty line, and a text may have any length; rows that share an id count as one document; other columns play no part.
     """
     shards = exchange.shuffle_partitions(docs)
     dealt = exchange.deal_documents(docs, id_col, text_col, carry)
 
     def ask_lines(group: pd.DataFrame) -> pd.DataFrame:
-        first: dict[bytes, int] = {}
-        count: dict[bytes, int] = {}
-        for key, rows in exchange.in_order(group).groupby("id")["text"]:
-            for line in {k for text in rows for k in _line_keys(text, min_chars) if k}:
-                first.setdefault(line, key)
-                count[line] = count.get(line, 0) + 1
-        high, low = _halves(list(first))
-        owner, counts = np.array(list(first.values()), np.int64), np.array(list(count.values()), np.uint32)
-        shard = high % np.uint64(shards)
+        lines = Lines(exchange.in_order(group), min_chars)
+        shard = lines.high % np.uint64(shards)
         order = np.argsort(shard, kind="stable")
-        columns = [a[order] for a in (high, low, owner, counts)]
+        columns = [a[order] for a in (lines.high, lines.low, lines.owner, lines.count)]
         return exchange.packed([
-            (k, int(group["bucket"][0]), [exchange.to_bytes(a[s]) for a in columns])
+            (k, int(group["bucket"].iloc[0]), [exchange.to_bytes(a[s]) for a in columns])
             for k, s in exchange.by_shard(shard[order], shards)
         ])
 
@@ -95,26 +106,28 @@ def drop_repeated_lines(
         questions = [[exchange.from_bytes(b, k) for b, k in zip(data, kinds, strict=True)] for data in asked["data"]]
         index = LineIndex(*(np.concatenate(column) for column in zip(*questions, strict=True)))
         rows = []
-        for shard, bucket, (high, low, _, _) in zip(asked["shard"], asked["bucket"], questions, strict=True):
+        for shard, bucket, (high, low, own, _) in zip(asked["shard"], asked["bucket"], questions, strict=True):
             count, owner = index.probe(high, low)
-            many = count > 1
-            if many.any():
-                rows.append((shard, bucket, [exchange.to_bytes(a[many]) for a in (high, low, owner)]))
+            if (earlier := (count > 1) & (owner < own)).any():
+                rows.append((shard, bucket, [np.packbits(earlier).tobytes()]))
         return exchange.packed(rows)
 
     def remove(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        owners: dict[bytes, int] = {}
-        for high, low, owner in answers["data"]:
-            keys = np.stack([exchange.from_bytes(high, np.uint64), exchange.from_bytes(low, np.uint64)], axis=1).tobytes()
-            owners.update(zip((keys[i : i + 16] for i in range(0, len(keys), 16)), exchange.from_bytes(owner, np.int64).tolist(), strict=True))
         group = exchange.in_order(group)
-        texts, lines, dropped = [], [], []
-        for key, text in zip(group["id"].tolist(), group["text"], strict=True):
-            stays = [k is None or owners.get(k, key) == key for k in _line_keys(text, min_chars)]
-            lines.append(len(stays))
-            dropped.append(len(stays) - sum(stays))
-            texts.append("\n".join(line for line, stay in zip(text.split("\n"), stays, strict=True) if stay) if dropped[-1] else text)
-        out = {"id": group["id"], "n_lines": lines, "n_dropped": dropped, "text": texts}
+        lines, bits = Lines(group, min_chars), dict(zip(answers["shard"], answers["data"], strict=True))
+        shard = lines.high % np.uint64(shards)
+        order = np.argsort(shard, kind="stable")
+        earlier = np.zeros(len(order), np.bool_)
+        for k, s in exchange.by_shard(shard[order], shards):
+            if k in bits:
+                earlier[order[s]] = np.unpackbits(np.frombuffer(bits[k][0], np.uint8), count=s.stop - s.start)
+        stays = np.ones(len(lines.long), np.bool_)
+        stays[lines.long] = ~(lines.later | earlier[lines.number])
+        texts, dropped = [], []
+        for text, stay in zip(group["text"], np.split(stays, np.cumsum(lines.sizes)[:-1]), strict=True):
+            dropped.append(len(stay) - int(stay.sum()))
+            texts.append("\n".join(compress(text.split("\n"), stay)) if dropped[-1] else text)
+        out = {"id": group["id"], "n_lines": lines.sizes, "n_dropped": dropped, "text": texts}
         return pd.DataFrame(out | {c: group[f"carry_{c}"] for c in carry})
 
     schema = ", ".join(["id long, n_lines long, n_dropped long, text string", *(f"`{c}` string" for c in carry)])
