@@ -148,7 +148,8 @@ def _in_blocks(members: DataFrame, group: str) -> DataFrame:
     """
     blocks = lambda n: F.ceil(n / BLOCK)
     sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.count_if("apart").alias("n_apart")).where("n > 1 and n_apart > 0")
-    sizes = sizes.select(group, blocks(F.col("n")).alias("rows"), blocks(F.col("n_apart")).alias("columns"))
+    # Written first, so that Spark knows its size: if small, members are joined where they are, not moved to their group.
+    sizes = stage(sizes.select(group, blocks(F.col("n")).alias("rows"), blocks(F.col("n_apart")).alias("columns")), "sizes")
     own, every = lambda n: F.pmod(F.xxhash64("id"), n), lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     cell = lambda row, column, asks: F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
     among_all = F.transform(every("columns"), lambda x: cell(own("rows"), x, False))
