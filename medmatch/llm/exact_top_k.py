@@ -15,7 +15,11 @@ from medmatch.llm.vector_blocks import best_first, search_blocks, usable_vectors
 
 def score_by_terms(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Integer inner products of each query with all rows."""
-    postings = [(at := np.flatnonzero(column), column[at]) for column in rows.T]
+    postings = []
+    for column in np.ascontiguousarray(rows.T):
+        at = np.flatnonzero(column)
+        # Adding a term to all rows in turn is faster than finding most of them one by one.
+        postings.append((at, column[at]) if 8 * len(at) < len(column) else (np.arange(len(column)), column))
     scores = np.zeros((len(queries), len(rows)), np.int64)
     for total, query in zip(scores, queries, strict=True):
         for term in np.flatnonzero(query):

@@ -1,20 +1,26 @@
 """Search of query vectors against all vectors, block by block.
 
 Vectors are packed into blocks of bounded size.  Every block of queries meets every block of vectors in a cell of a
-grid, which is one unit of work; each cell returns its best rows per query, and those are merged.
+grid, which is one unit of work; each cell returns its best rows per query, and those are merged.  Cells are groups of
+their own, not rows of a join: Spark may decide to broadcast a side of a join before it is copied for every cell.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Vectors and queries in a block, about.
-BLOCK_ROWS, BLOCK_QUERIES = 4096, 1024
+from medmatch.llm.exchange import shuffle_partitions
+
+#: Vectors and queries in a block, about.  Each block is copied for every block of the other side.
+BLOCK_ROWS, BLOCK_QUERIES = 16384, 8192
+#: Vectors and queries of a cell that are scored together.
+ROWS_TOGETHER, QUERIES_TOGETHER = 4096, 1024
 #: (ids, vectors, query ids, query vectors) to (query number, vector number, score), at least each query's k best.
 Score = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -35,17 +41,39 @@ def best_first(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return at[np.lexsort((ids[at], -scores[at]))][:k]
 
 
-def _blocks(vectors: DataFrame, size: int, kind: str) -> tuple[DataFrame, int]:
-    """Rows ``dim, block, ids, data`` and the number of blocks."""
-    blocks = max(1, -(-vectors.count() // size))
+def grid(vectors: DataFrame, queries: DataFrame, block_rows: int, block_queries: int) -> tuple[int, int]:
+    """Numbers of blocks of vectors and of queries; small tables get smaller blocks, so that all tasks have cells."""
+    rows, asked = vectors.count(), queries.count()
+    columns = max(1, -(-asked // block_queries))
+    return max(1, -(-rows // block_rows), min(-(-rows // ROWS_TOGETHER), -(-shuffle_partitions(vectors) // columns))), columns
+
+
+def in_cells(packed: DataFrame, blocks: int, asked: DataFrame, asked_blocks: int, step: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``step`` to every block of vectors (``v_block``) with every block of queries (``q_block``) of its dimension.
+
+    Either argument of ``step`` has one row, or none where the other side lacks the dimension.
+    """
+    every = lambda count, name: F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
+    cells = [side.groupBy("dim", "q_block", "v_block") for side in (packed.select("*", every(asked_blocks, "q_block")), asked.select("*", every(blocks, "v_block")))]
+    return cells[0].cogroup(cells[1]).applyInPandas(step, schema)
+
+
+def _blocks(vectors: DataFrame, blocks: int, kind: str) -> DataFrame:
+    """Rows ``dim, block, ids, data``."""
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id", kind="stable")
         data = np.stack(group["vector"].to_numpy()).astype(np.float64)
-        return pd.DataFrame({"dim": [data.shape[1]], f"{kind}_block": [int(group["block"].iloc[0])], f"{kind}_ids": [group["id"].to_numpy(np.int64).tobytes()], f"{kind}_data": [data.tobytes()]})
+        return pd.DataFrame({"dim": [data.shape[1]], f"{kind}_block": [int(group["block"].iloc[0])], "ids": [group["id"].to_numpy(np.int64).tobytes()], "data": [data.tobytes()]})
 
     keyed = vectors.select("id", "vector", F.size("vector").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
-    return keyed.groupBy("dim", "block").applyInPandas(pack, f"dim int, {kind}_block int, {kind}_ids binary, {kind}_data binary"), blocks
+    return keyed.groupBy("dim", "block").applyInPandas(pack, f"dim int, {kind}_block int, ids binary, data binary")
+
+
+def _unpacked(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a block."""
+    row = block.iloc[0]
+    return np.frombuffer(row["ids"], np.int64), np.frombuffer(row["data"], np.float64).reshape(-1, row["dim"])
 
 
 def search_blocks(vectors: DataFrame, queries: DataFrame, k: int, score: Score, score_type: str) -> DataFrame:
@@ -53,20 +81,20 @@ def search_blocks(vectors: DataFrame, queries: DataFrame, k: int, score: Score,
 
     Only the k + 1 smallest ids of equal vectors can be among a query's best, so further copies are set aside first.
     """
+    n, m = grid(vectors, queries, BLOCK_ROWS, BLOCK_QUERIES)
     copy = "row_number() over (partition by vector order by id) as copy"
-    packed, n = _blocks(vectors.selectExpr("id", "vector", copy).where(F.col("copy") <= k + 1), BLOCK_ROWS, "v")
-    asked, m = _blocks(queries, BLOCK_QUERIES, "q")
-    every = lambda count, name: F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
-    cells = packed.select("*", every(m, "q_block")).join(asked.select("*", every(n, "v_block")), ["dim", "q_block", "v_block"])
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                ids, query_ids = np.frombuffer(row.v_ids, np.int64), np.frombuffer(row.q_ids, np.int64)
-                data, query_data = (np.frombuffer(x, np.float64).reshape(-1, row.dim) for x in (row.v_data, row.q_data))
-                q, v, found = score(ids, data, query_ids, query_data)
-                yield pd.DataFrame({"query_id": query_ids[q], "id": ids[v], "score": found})
-
-    found = cells.mapInPandas(search, f"query_id long, id long, score {score_type}")
+    packed = _blocks(vectors.selectExpr("id", "vector", copy).where(F.col("copy") <= k + 1), n, "v")
+
+    def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(block) and len(asked):
+            (ids, data), (query_ids, query_data) = _unpacked(block), _unpacked(asked)
+            for i, j in product(range(0, len(ids), ROWS_TOGETHER), range(0, len(query_ids), QUERIES_TOGETHER)):
+                rows, some = slice(i, i + ROWS_TOGETHER), slice(j, j + QUERIES_TOGETHER)
+                q, v, scores = score(ids[rows], data[rows], query_ids[some], query_data[some])
+                found.append(pd.DataFrame({"query_id": query_ids[some][q], "id": ids[rows][v], "score": scores}))
+        return pd.concat(found) if found else pd.DataFrame(columns=["query_id", "id", "score"])
+
+    found = in_cells(packed, n, _blocks(queries, m, "q"), m, search, f"query_id long, id long, score {score_type}")
     ranked = found.selectExpr("query_id", "cast(row_number() over (partition by query_id order by score desc, id) as int) as rank", "id", "score")
     return ranked.where(F.col("rank") <= k)

@@ -57,3 +57,12 @@ def test_small_tables(spark):
     for search in (nearest_vectors, top_k_rows):
         assert [r["id"] for r in search(few, few.where("vec_id = 0")).orderBy("rank").collect()] == [1, 2]
         assert search(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_blocks_are_never_broadcast(spark, vectors):
+    """Blocks are copied for every cell after Spark has judged their size, so a broadcast could fill the driver's memory."""
+    table = spark.createDataFrame([(i, v, "x", None) for i, v in vectors[0].items()], SCHEMA)
+    for search in (nearest_vectors, top_k_rows):
+        found = search(table, table.where("vec_id % 20 = 0"))
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
