@@ -16,12 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medmatch.llm.vector_blocks import BLOCK_QUERIES, BLOCK_ROWS, best_first
+from medmatch.llm.vector_blocks import BLOCK_QUERIES, BLOCK_ROWS, best_first, grid, in_cells
 from medmatch.sources.tables import stage
 
 #: Anchor, score and id as unsigned numbers, most significant byte first, so that keys sort as bytes.
 KEY = np.dtype([("anchor", ">u8"), ("score", ">u8"), ("id", ">u8")])
 _SIGN = np.uint64(1 << 63)
+#: Scores that a cell holds at a time.
+CELL_SCORES = 4_000_000
 #: A positive score whose window is empty.
 _NO_WINDOW = -1
 
@@ -63,10 +65,8 @@ def _products(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return anchors.astype(np.int64) @ rows.astype(np.int64).T
 
 
-def _blocks(rows: DataFrame, size: int, kind: str) -> tuple[DataFrame, int]:
-    """Rows ``id, label, vector, windows`` packed into blocks by dimension, and the number of blocks."""
-    blocks = max(1, -(-rows.count() // size))
-    schema = f"dim int, {kind}_block int, {kind}_ids binary, {kind}_labels binary, {kind}_data binary, {kind}_windows binary"
+def _blocks(rows: DataFrame, blocks: int, kind: str) -> DataFrame:
+    """Rows ``id, label, vector, windows`` packed into blocks by dimension."""
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         # Rows that share an id share a block, and the last of them in order takes part.
@@ -76,25 +76,22 @@ def _blocks(rows: DataFrame, size: int, kind: str) -> tuple[DataFrame, int]:
         return pd.DataFrame([[data.shape[1], int(group["block"].iloc[0]), *(x.tobytes() for x in packed)]])
 
     keyed = rows.select("id", "label", "vector", "windows", F.size("vector").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
-    return keyed.groupBy("dim", "block").applyInPandas(pack, schema), blocks
+    return keyed.groupBy("dim", "block").applyInPandas(pack, f"dim int, {kind}_block int, ids binary, labels binary, data binary, windows binary")
 
 
-def _cells(rows: tuple[DataFrame, int], anchors: tuple[DataFrame, int]) -> DataFrame:
-    """Every block of rows with every block of anchors."""
-    every = lambda count, name: F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
-    return rows[0].select("*", every(anchors[1], "a_block")).join(anchors[0].select("*", every(rows[1], "r_block")), ["dim", "a_block", "r_block"])
-
-
-def _scored(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each anchor of each cell: its id, its windows, and the ids, scores and equality of label of the cell's other rows."""
-    for batch in batches:
-        for cell in batch.itertuples():
-            row_ids, row_labels, anchor_ids, anchor_labels = (np.frombuffer(x, np.int64) for x in (cell.r_ids, cell.r_labels, cell.a_ids, cell.a_labels))
-            rows, anchors = (np.frombuffer(x, np.float64).reshape(-1, cell.dim) for x in (cell.r_data, cell.a_data))
-            windows = np.frombuffer(cell.a_windows, np.int64).reshape(len(anchor_ids), -1)
-            for anchor, label, wanted, scores in zip(anchor_ids, anchor_labels, windows, _products(anchors, rows), strict=True):
-                others = row_ids != anchor
-                yield int(anchor), wanted, row_ids[others], scores[others], row_labels[others] == label
+def _scored(block: pd.DataFrame, asked: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each anchor of a cell: its id, its windows, and the ids, scores and equality of label of the cell's other rows."""
+    if not len(block) or not len(asked):
+        return
+    (row_ids, row_labels), (anchor_ids, anchor_labels) = ([np.frombuffer(side[c].iloc[0], np.int64) for c in ("ids", "labels")] for side in (block, asked))
+    rows, anchors = (np.frombuffer(side["data"].iloc[0], np.float64).reshape(-1, side["dim"].iloc[0]) for side in (block, asked))
+    windows = np.frombuffer(asked["windows"].iloc[0], np.int64).reshape(len(anchor_ids), -1)
+    size = max(1, CELL_SCORES // len(rows))
+    for low in range(0, len(anchors), size):
+        some = slice(low, low + size)
+        for anchor, label, wanted, scores in zip(anchor_ids[some], anchor_labels[some], windows[some], _products(anchors[some], rows), strict=True):
+            others = row_ids != anchor
+            yield int(anchor), wanted, row_ids[others], scores[others], row_labels[others] == label
 
 
 def mine_hard_negatives(
@@ -120,27 +117,32 @@ def mine_hard_negatives(
         weights = F.transform(vector, lambda x: F.floor(x * scale).cast("double"))
         return usable.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"), weights.alias("vector"), F.array(F.lit(_NO_WINDOW).cast("long")).alias("windows"))
 
-    packed, blocks = _blocks(weighted(table), BLOCK_ROWS, "r")
-    rows, asked = (stage(packed, "negative-blocks"), blocks), weighted(anchors)
+    usable, asked = weighted(table), weighted(anchors)
+    n, m = grid(usable, asked, BLOCK_ROWS, BLOCK_QUERIES)
+    rows = stage(_blocks(usable, n, "v"), "negative-blocks")
 
-    def own_kind(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for anchor, _, ids, scores, same in _scored(batches):
+    def own_kind(block: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
+        out = [np.empty((3, 0), np.int64)]
+        for anchor, _, ids, scores, same in _scored(block, some):
             best = np.flatnonzero(same)
             best = best[best_first(scores[best], ids[best], positives)]
-            yield pd.DataFrame({"anchor": np.full(len(best), anchor), "id": ids[best], "score": scores[best]})
+            out.append(np.stack([np.full(len(best), anchor), ids[best], scores[best]]))
+        return pd.DataFrame(np.concatenate(out, axis=1).T, columns=["anchor", "id", "score"])
 
-    found = _cells(rows, _blocks(asked, BLOCK_QUERIES, "a")).mapInPandas(own_kind, "anchor long, id long, score long")
+    found = in_cells(rows, n, _blocks(asked, m, "q"), m, own_kind, "anchor long, id long, score long")
     ranked = found.selectExpr("*", "row_number() over (partition by anchor order by score desc, id) as place")
     near = stage(ranked.where(F.col("place") <= positives).drop("place"), "positives")
 
-    def other_kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for anchor, windows, ids, scores, same in _scored(batches):
+    def other_kinds(block: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
+        keys = []
+        for anchor, windows, ids, scores, same in _scored(block, some):
             kept = [np.empty(0, np.int64)]
             for positive in set(windows.tolist()):
                 at = np.flatnonzero(~same & (100 * scores >= least * positive) & (100 * scores <= most * positive))
                 kept.append(at[best_first(scores[at], ids[at], negatives)])
             at = np.unique(np.concatenate(kept))
-            yield pd.DataFrame({"keys": [pack_keys(np.full(len(at), anchor), scores[at], ids[at], False)]})
+            keys.append(pack_keys(np.full(len(at), anchor), scores[at], ids[at], False))
+        return pd.DataFrame({"keys": keys})
 
     def as_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -150,7 +152,7 @@ def mine_hard_negatives(
     scores = near.groupBy(F.col("anchor").alias("id")).agg(F.collect_list("score").alias("scores"))
     windows = F.transform(F.sequence(F.lit(0), F.lit(positives - 1)), lambda i: F.coalesce(F.get("scores", i), F.lit(_NO_WINDOW).cast("long")))
     opened = asked.drop("windows").join(scores, "id").withColumn("windows", windows)
-    pairs = _cells(rows, _blocks(opened, BLOCK_QUERIES, "a")).mapInPandas(other_kinds, "keys binary").union(near.mapInPandas(as_keys, "keys binary"))
+    pairs = in_cells(rows, n, _blocks(opened, m, "q"), m, other_kinds, "keys binary").union(near.mapInPandas(as_keys, "keys binary"))
 
     session, size = table.sparkSession, KEY.itemsize
     keys = pairs.rdd.flatMap(lambda row: ((bytes(row[0][i : i + size]), None) for i in range(0, len(row[0]), size)))
