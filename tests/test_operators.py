@@ -287,6 +287,19 @@ def test_token_vectors_example(spark):
     assert got == {0: [[0.0, 1.0], [1.0, 0.0], [0.0, 1.0]], 1: [], 2: []}
 
 
+def test_topics_join_without_a_broadcast(spark):
+    """Small files can hold token lists that fill the driver's memory."""
+    lists = _docs(spark, [["a"], ["a"], ["b", "a"]])
+    placed = spark.createDataFrame([(["a"], 3, 0.5), (["b", "a"], 1, 0.0)], "tokens array<string>, topic int, distance double")
+    found = topics.with_topics(lists, placed)
+    assert sorted((r.line_no, r.topic) for r in found.collect()) == [(0, 3), (1, 3), (2, 1)]
+    vecs = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "word string, vector array<float>")
+    means = topics.mean_vectors(lists, vecs)
+    assert sorted((r.tokens, r.n, r.vector) for r in means.collect()) == [(["a"], 2, [1.0, 0.0]), (["b", "a"], 1, [0.5, 0.5])]
+    for joined in (found, means):
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_word2vec_vocabulary_law(spark):
     sentences = spark.createDataFrame(
         [(i, ["x", "y", "", "x"] if i % 2 else ["y", "z"] if i % 4 == 0 else ["y"]) for i in range(12)], "line_no long, tokens array<string>"
