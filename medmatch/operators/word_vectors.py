@@ -6,6 +6,9 @@ lookups are joins on it and synonyms are cosine scores in double.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from medmatch.functions.columns import dot, squared_norm
 from medmatch.functions.ranking import tie_rounded
 from medmatch.operators.blocked import top_k_pairs
+from medmatch.sources.tables import stage
 
 # Word-vector settings: 100 dimensions, min count 5, window 5, one pass.
 VECTOR_SIZE = 100
@@ -27,6 +31,9 @@ W2V_SEED = 42
 # data; raise it with the corpus and the cluster.
 TRAINING_PARTITIONS = 4
 
+# Token lists whose vectors are put in place together, about.
+LISTS_TOGETHER = 8192
+
 
 def vocabulary(token_lists: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """``(word, count)`` of every token occurring at least ``min_count`` times."""
@@ -111,10 +118,27 @@ def synonyms_for_all_words(vectors: DataFrame, n: int = 5) -> DataFrame:
 
 
 def token_vectors(token_lists: DataFrame, vectors: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Replace each token by its vector, in order; unknown tokens are skipped, empty lists kept."""
-    rows = token_lists.select(*key_cols, F.posexplode_outer("tokens").alias("pos", "word"))
-    rows = rows.join(vectors.select("word", "vector"), "word", "left")
-    grouped = rows.groupBy(*key_cols).agg(
-        F.array_sort(F.collect_list(F.when(F.col("vector").isNotNull(), F.struct("pos", "vector")))).alias("_v")
-    )
-    return grouped.select(*key_cols, F.transform("_v", lambda x: x["vector"]).alias("vectors"))
+    """Replace each token by its vector, in order; unknown tokens are skipped, empty lists kept.
+
+    Lists are dealt into groups of bounded size.  A group is sent the vector of each of its words once, however often
+    the word occurs in it.  Lists with equal keys become one, in which tokens are ordered by their place.
+    """
+    placed = F.transform("tokens", lambda token, place: F.struct(place.alias("place"), token.alias("token")))
+    merged = token_lists.groupBy(*key_cols).agg(F.array_sort(F.flatten(F.collect_list(placed))).alias("_placed"))
+    lists = stage(merged.select(*key_cols, F.col("_placed.token").alias("tokens")), "token-lists")
+    groups = max(1, -(-lists.count() // LISTS_TOGETHER))
+    lists = lists.withColumn("_group", F.pmod(F.xxhash64(*key_cols), F.lit(groups)).cast("int"))
+    known = vectors.where("word is not null and vector is not null").groupBy("word").agg(F.array_sort(F.collect_list("vector")).alias("_vectors"))
+    wanted = lists.select("_group", F.explode("tokens").alias("word")).distinct().join(known, "word").withColumnRenamed("_group", "_of")
+
+    def place(some: pa.Table, words: pa.Table) -> pa.Table:
+        tokens = some["tokens"].combine_chunks()
+        at = pc.index_in(tokens.flatten(), value_set=words["word"].combine_chunks())
+        found = words["_vectors"].combine_chunks().take(at.drop_null())
+        owners = pc.list_parent_indices(tokens).filter(at.is_valid()).to_numpy()
+        sizes = np.bincount(owners, weights=pc.list_value_length(found).to_numpy(), minlength=len(some)).astype(np.int64)
+        ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+        return some.select(key_cols).append_column("vectors", pa.ListArray.from_arrays(ends, found.flatten()))
+
+    keys = [f"`{c}` {token_lists.schema[c].dataType.simpleString()}" for c in key_cols]
+    return lists.groupBy("_group").cogroup(wanted.groupBy("_of")).applyInArrow(place, ", ".join([*keys, "vectors array<array<float>>"]))
