@@ -287,6 +287,18 @@ def test_token_vectors_example(spark):
     assert got == {0: [[0.0, 1.0], [1.0, 0.0], [0.0, 1.0]], 1: [], 2: []}
 
 
+def test_token_vectors_in_groups(spark, monkeypatch):
+    """A group gets each vector once; rows with equal keys become one list."""
+    monkeypatch.setattr(word_vectors, "LISTS_TOGETHER", 2)
+    vecs = spark.createDataFrame([(w, [float(i), 1.0]) for i, w in enumerate("abc")], "word string, vector array<float>")
+    rows = [(i, None if i % 2 else "o", list("abzca"[i % 5 :])) for i in range(11)]
+    docs = spark.createDataFrame([*rows, rows[4]], "line_no long, order_id string, tokens array<string>")
+    found = word_vectors.token_vectors(docs, vecs, ["line_no", "order_id"])
+    want = {(i, o): ["abc".index(t) for t in tokens if t != "z"] * (2 if i == 4 else 1) for i, o, tokens in rows}
+    assert {(r.line_no, r.order_id): [int(v[0]) for v in r.vectors] for r in found.collect()} == want
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_topics_join_without_a_broadcast(spark):
     """Small files can hold token lists that fill the driver's memory."""
     lists = _docs(spark, [["a"], ["a"], ["b", "a"]])
