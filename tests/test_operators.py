@@ -454,3 +454,25 @@ def test_frequent_features_pair_their_documents_in_blocks(spark):
     expected = sorted((q, d) for q in features for d in features if q < d and features[q] & features[d])
     for block in (7, 1000):
         assert sorted(map(tuple, similarity.documents_sharing_a_feature(index, block).collect())) == expected
+
+
+def test_close_pairs_are_found_in_blocks_without_writing_candidates(spark, monkeypatch, capsys):
+    import random
+
+    monkeypatch.setattr(similarity, "BLOCK_ENTRIES", 100)
+    rng = random.Random(5)
+    docs = _docs(spark, [[rng.choice("abcdefghijkl") for _ in range(rng.randint(0, 6))] for _ in range(90)])
+    weights = tfidf.tfidf_weights(tfidf.term_frequencies(docs), tfidf.fit_idf(docs, docs.count()))
+    vecs = {}
+    for r in weights.collect():
+        vecs.setdefault(r.line_no, {})[r.term] = r.weight
+    norm = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    score = lambda a, b: sum(x * b.get(t, 0.0) for t, x in a.items()) / norm(a) / norm(b)
+    expected = {(i, j): s for i in vecs for j in vecs if i < j and (s := score(vecs[i], vecs[j])) >= 0.4}
+    for share in (0, 10**9):  # products summed by sorting, and by counting
+        monkeypatch.setattr(similarity, "SPARSE_SHARE", share)
+        pairs = similarity.all_pairs_cosine(weights, 0.4)
+        found = {(r.line_no1, r.line_no2): r.score for r in pairs.collect()}
+        assert found.keys() == expected.keys() and all(abs(s - expected[p]) < 1e-9 for p, s in found.items())
+    pairs.explain()
+    assert "Join" not in capsys.readouterr().out
