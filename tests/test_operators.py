@@ -476,3 +476,23 @@ def test_close_pairs_are_found_in_blocks_without_writing_candidates(spark, monke
         assert found.keys() == expected.keys() and all(abs(s - expected[p]) < 1e-9 for p, s in found.items())
     pairs.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_documents_are_copied_to_few_blocks():
+    """A million and a half orders of 22 terms among themselves, and against 60,000 profiles."""
+    orders, profiles = (1_500_000, 33_000_000), (60_000, 6_000_000)
+    assert sum(similarity.grid(orders, orders, 12)) <= 40 and sum(similarity.grid(orders, profiles, 12)) <= 25
+    rows, columns = similarity.grid((3000, 60_000), (3000, 60_000), 12)
+    assert rows * columns >= 12 and rows + columns <= 25
+    assert similarity.grid((0, 0), (0, 0), 12) == (1, 1)
+
+
+def test_best_columns_equal_a_full_sort():
+    import numpy as np
+
+    scores = np.random.default_rng(2).integers(-1, 4, (60, 25)) / 3.0
+    scores[0], scores[1], scores[2, 3:] = 0.0, -np.inf, 0.0
+    for k in (1, 4, 25, 30):
+        best, found = similarity._best_columns(scores, k)
+        expected = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        assert (best == expected).all() and (found == np.take_along_axis(scores, expected, axis=1)).all()
