@@ -496,3 +496,13 @@ def test_best_columns_equal_a_full_sort():
         best, found = similarity._best_columns(scores, k)
         expected = np.argsort(-scores, axis=1, kind="stable")[:, :k]
         assert (best == expected).all() and (found == np.take_along_axis(scores, expected, axis=1)).all()
+
+
+def test_all_scores_come_from_products_of_blocks(spark, capsys):
+    vectors = {i: [float(i % 5), 1.0 - i % 3, 0.5 * i] for i in range(30)}
+    side = lambda name, ids: spark.createDataFrame([(i, vectors[i]) for i in ids], f"{name} int, features array<float>")
+    scored = blocked.score_all_pairs(side("user", range(12)), side("item", range(30)), block_items=7)
+    found = {(r.user, r.item): r.score for r in scored.collect()}
+    assert scored.count() == 360 and found == {(u, i): sum(x * y for x, y in zip(vectors[u], vectors[i])) for u in range(12) for i in range(30)}
+    scored.explain()
+    assert "explode(transform" not in capsys.readouterr().out
