@@ -506,3 +506,21 @@ def test_all_scores_come_from_products_of_blocks(spark, capsys):
     assert scored.count() == 360 and found == {(u, i): sum(x * y for x, y in zip(vectors[u], vectors[i])) for u in range(12) for i in range(30)}
     scored.explain()
     assert "explode(transform" not in capsys.readouterr().out
+
+
+def test_rankings_are_sorted_where_they_are_scored(spark, monkeypatch, capsys):
+    """Equal vectors tie by item; rankings in lists, and as rows for very many items, equal a sort of all scores."""
+    vectors = {i: [float(i % 5), 1.0 - i % 3] for i in range(40)}
+    side = lambda name, ids: spark.createDataFrame([(i, vectors[i]) for i in ids], f"{name} int, features array<float>")
+    users, items = side("user", range(12)), side("item", range(5, 40))
+    dot = lambda u, i: sum(x * y for x, y in zip(vectors[u], vectors[i]))
+    want = {u: sorted(range(5, 40), key=lambda i: (-dot(u, i), i)) for u in range(12)}
+    for most, together in ((250_000, 70), (250_000, 10**6), (3, 70)):
+        monkeypatch.setattr(evaluation, "ITEMS_TOGETHER", most)
+        monkeypatch.setattr(blocked, "RANKED_TOGETHER", together)
+        rows = evaluation.ranked_items(users, items)
+        assert sorted((r.user, r["rank"], r.item) for r in rows.collect()) == [(u, k + 1, i) for u in want for k, i in enumerate(want[u])]
+        if most > 3:
+            rows.explain()
+            assert "Window" not in capsys.readouterr().out
+    assert evaluation.ranked_items(users, items.limit(0)).count() == 0
