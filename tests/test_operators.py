@@ -513,6 +513,7 @@ def test_rankings_are_sorted_where_they_are_scored(spark, monkeypatch, capsys):
     vectors = {i: [float(i % 5), 1.0 - i % 3] for i in range(40)}
     side = lambda name, ids: spark.createDataFrame([(i, vectors[i]) for i in ids], f"{name} int, features array<float>")
     users, items = side("user", range(12)), side("item", range(5, 40))
+    ratings = spark.createDataFrame([(1, 7), (1, 6), (1, 7), (3, 99), (77, 5)], "user int, item int")
     dot = lambda u, i: sum(x * y for x, y in zip(vectors[u], vectors[i]))
     want = {u: sorted(range(5, 40), key=lambda i: (-dot(u, i), i)) for u in range(12)}
     for most, together in ((250_000, 70), (250_000, 10**6), (3, 70)):
@@ -520,6 +521,8 @@ def test_rankings_are_sorted_where_they_are_scored(spark, monkeypatch, capsys):
         monkeypatch.setattr(blocked, "RANKED_TOGETHER", together)
         rows = evaluation.ranked_items(users, items)
         assert sorted((r.user, r["rank"], r.item) for r in rows.collect()) == [(u, k + 1, i) for u in want for k, i in enumerate(want[u])]
+        both = evaluation.ranked_vs_relevant(users, items, ratings).collect()
+        assert {r.user: (r.ranked, r.relevant) for r in both} == {1: (want[1], [6, 7]), 3: (want[3], [99])}
         if most > 3:
             rows.explain()
             assert "Window" not in capsys.readouterr().out
