@@ -527,3 +527,15 @@ def test_rankings_are_sorted_where_they_are_scored(spark, monkeypatch, capsys):
             rows.explain()
             assert "Window" not in capsys.readouterr().out
     assert evaluation.ranked_items(users, items.limit(0)).count() == 0
+
+
+def test_best_places_equal_a_full_sort():
+    import numpy as np
+
+    rng = np.random.default_rng(6)
+    scores = rng.integers(-2, 9, (50, 200)) / 3.0 + rng.integers(-3, 4, (50, 200)) * 1e-16
+    scores[0], scores[1, 4:] = -np.inf, -np.inf
+    for k in (1, 3, 13, 200, 300):
+        row, column = blocked._best_places(scores, k)
+        expected = np.argsort(-np.round(scores, 12), axis=1, kind="stable")[:, :k]
+        assert (column.reshape(50, -1) == expected).all() and (row == np.repeat(np.arange(50), expected.shape[1])).all()
