@@ -539,3 +539,14 @@ def test_best_places_equal_a_full_sort():
         row, column = blocked._best_places(scores, k)
         expected = np.argsort(-np.round(scores, 12), axis=1, kind="stable")[:, :k]
         assert (column.reshape(50, -1) == expected).all() and (row == np.repeat(np.arange(50), expected.shape[1])).all()
+
+
+def test_places_need_one_sort_of_the_scores():
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    scores, ids = rng.integers(0, 30, 500) / 7.0, rng.permutation(500)
+    wanted = np.append(np.arange(0, 500, 9), 900)
+    reached = np.append([scores[ids == i][0] for i in wanted[:-1]], 2.0)
+    expected = [((scores > r + 1e-12) | ((abs(scores - r) <= 1e-12) & (ids < w))).sum() for r, w in zip(reached, wanted)]
+    assert blocked._numbers_ahead(scores, ids, reached, wanted).tolist() == expected
