@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import product
 from typing import NamedTuple
 
 import pandas as pd
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Ambiguous tokens of a labelled URL that are combined; it bounds the combinations to 2**12 a URL.
-COMBINED_TOKENS = 12
 
 
 class MinedRule(NamedTuple):
@@ -61,30 +60,39 @@ def mine_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0
     """Token combinations of ``tokens, label`` rows that go with one label, as often and as surely as asked.
 
     Every token of every labelled URL is counted on its own first, however deep it stands.  Tokens below the support
-    can't be part of a rule, and a token that always has the same label needs no company.  FP-growth combines the
-    others, for a URL with more than 12 of them the 12 most frequent.  On average a URL has few tokens, and at most
-    that average / ``support`` of them are frequent, whatever the input's size.  No labelled row, no rule.
+    can't be part of a rule, and a token that always has the same label needs no company.  FP-growth combines all the
+    others.  Tokens that stand in the same URLs, like the folders of one deep path, count as one there, as a rule gains
+    nothing from a second of them; its rules are then stated for each of them.  On average a URL has few tokens, and at
+    most that average / ``support`` of them are frequent, whatever the input's size.  No labelled row, no rule.
     """
     baskets = labelled.where("label is not null and size(tokens) > 0").select(F.array_distinct("tokens").alias("tokens"), "label")
     total = baskets.count()
     if not total:
         return []
-    by_label = baskets.select(F.explode("tokens").alias("token"), "label").groupBy("token", "label").agg(F.count("*").alias("n"))
-    counted = by_label.groupBy("token").agg(F.sum("n").alias("uses"), F.max(F.struct("n", "label")).alias("top"))
+    # Tokens stand in the same URLs if their numbers of URLs and the sums over hashes of those URLs agree.
+    url = [F.xxhash64(F.array_sort("tokens"), F.lit(seed)).cast("decimal(20,0)").alias(f"url{seed}") for seed in (0, 1)]
+    uses = baskets.select(F.explode("tokens").alias("token"), "label", *url)
+    by_label = uses.groupBy("token", "label").agg(F.count("*").alias("n"), F.sum("url0").alias("url0"), F.sum("url1").alias("url1"))
+    counted = by_label.groupBy("token").agg(
+        F.sum("n").alias("uses"), F.max(F.struct("n", "label")).alias("top"), F.sum("url0").alias("url0"), F.sum("url1").alias("url1")
+    )
     frequent = counted.where(F.col("uses") >= support * total).orderBy(F.desc("uses"), "token").collect()
     rules = [
         MinedRule(frozenset([r.token]), r.top.label, r.top.n / r.uses, r.top.n / total)
         for r in frequent if r.top.n >= confidence * r.uses and r.top.n >= support * total
     ]
-    ambiguous = [r.token for r in frequent if r.top.n < r.uses]
-    if ambiguous:
-        # The intersection keeps the order of its first array: most frequent tokens first.
-        known = F.slice(F.array_intersect(F.lit(ambiguous), "tokens"), 1, COMBINED_TOKENS)
+    alike: dict[tuple, list[str]] = defaultdict(list)
+    for r in frequent:
+        if r.top.n < r.uses:
+            alike[r.uses, r.url0, r.url1].append(r.token)
+    if alike:
+        members = {tokens[0]: tokens for tokens in alike.values()}
+        known = F.array_intersect(F.lit(list(members)), "tokens")
         items = baskets.select(F.concat(known, F.array(F.concat(F.lit("label:"), "label"))).alias("items"))
         found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
         label = F.substring(F.col("consequent")[0], 7, 1000).alias("label")
         rows = found.where("consequent[0] like 'label:%' and size(antecedent) > 1").select("antecedent", label, "confidence", "support").collect()
-        rules += [MinedRule(frozenset(r[0]), *r[1:]) for r in rows]
+        rules += [MinedRule(frozenset(tokens), *r[1:]) for r in rows for tokens in product(*(members[t] for t in r[0]))]
     return sorted(rules, key=lambda r: (-r.confidence, -r.support, len(r.tokens), sorted(r.tokens)))
 
 

@@ -64,6 +64,15 @@ def test_mined_rules_equal_plain_counting(spark):
     assert sure == found.keys() and (frozenset("ab"), "block") in sure
 
 
+def test_rules_combine_rare_tokens_of_deep_urls(spark):
+    """URLs made up for the test: only the two rarest of many tokens tell the label, and only together."""
+    deep = [f"path:d{i}" for i in range(40)]
+    rows = [(deep + ["path:a", "path:b"], "block")] * 10 + [(deep + ["path:a"], "allow"), (deep + ["path:b"], "allow")] * 5 + [(deep, "allow")] * 10
+    found = {(r.tokens, r.label): r for r in mine_rules(spark.createDataFrame(rows, "tokens array<string>, label string"))}
+    assert found[frozenset(["path:a", "path:b"]), "block"].confidence == 1
+    assert (frozenset(["path:a", "path:b", "path:d7"]), "block") in found
+
+
 def made_up_sources(spark):
     rows = [(i, "word " * (1 + i % 9), "big" if i % 10 else ["small", None][i // 10 % 2], 0) for i in range(3000)]
     rows += [(9001, None, "empty", 0), (9002, "", "small", 0)]
