@@ -21,6 +21,8 @@ from medmatch.llm.exchange import shuffle_partitions
 BLOCK_ROWS, BLOCK_QUERIES = 16384, 8192
 #: Vectors and queries of a cell that are scored together.
 ROWS_TOGETHER, QUERIES_TOGETHER = 4096, 1024
+#: Numbers in a block of short vectors, about, and the fewest queries that get a block of their own.
+BLOCK_VALUES, LEAST_QUERIES = 2**22, 512
 #: (ids, vectors, query ids, query vectors) to (query number, vector number, score), at least each query's k best.
 Score = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -48,6 +50,17 @@ def grid(vectors: DataFrame, queries: DataFrame, block_rows: int, block_queries:
     return max(1, -(-rows // block_rows), min(-(-rows // ROWS_TOGETHER), -(-shuffle_partitions(vectors) // columns))), columns
 
 
+def search_grid(vectors: DataFrame, queries: DataFrame) -> tuple[int, int]:
+    """Numbers of blocks of vectors and of queries, where each cell returns rows for every query that it has.
+
+    So vectors are cut into as few blocks as memory allows, and queries into enough for all tasks.
+    """
+    size = vectors.agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("dim")).first()
+    rows = max(1, -(-size.rows // max(BLOCK_ROWS, BLOCK_VALUES // (size.dim or 1))))
+    asked = queries.count()
+    return rows, max(1, -(-asked // BLOCK_QUERIES), min(-(-asked // LEAST_QUERIES), -(-shuffle_partitions(vectors) // rows)))
+
+
 def in_cells(packed: DataFrame, blocks: int, asked: DataFrame, asked_blocks: int, step: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``step`` to every block of vectors (``v_block``) with every block of queries (``q_block``) of its dimension.
 
@@ -81,7 +94,7 @@ def search_blocks(vectors: DataFrame, queries: DataFrame, k: int, score: Score,
 
     Only the k + 1 smallest ids of equal vectors can be among a query's best, so further copies are set aside first.
     """
-    n, m = grid(vectors, queries, BLOCK_ROWS, BLOCK_QUERIES)
+    n, m = search_grid(vectors, queries)
     copy = "row_number() over (partition by vector order by id) as copy"
     packed = _blocks(vectors.selectExpr("id", "vector", copy).where(F.col("copy") <= k + 1), n, "v")
 
@@ -93,7 +106,11 @@ def search_blocks(vectors: DataFrame, queries: DataFrame, k: int, score: Score,
                 rows, some = slice(i, i + ROWS_TOGETHER), slice(j, j + QUERIES_TOGETHER)
                 q, v, scores = score(ids[rows], data[rows], query_ids[some], query_data[some])
                 found.append(pd.DataFrame({"query_id": query_ids[some][q], "id": ids[rows][v], "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame(columns=["query_id", "id", "score"])
+        if not found:
+            return pd.DataFrame(columns=["query_id", "id", "score"])
+        # The parts of a cell are merged here, so that it returns k rows for each query, however many parts it has.
+        best = pd.concat(found).sort_values(["query_id", "score", "id"], ascending=[True, False, True])
+        return best[best.groupby("query_id").cumcount() < k]
 
     found = in_cells(packed, n, _blocks(queries, m, "q"), m, search, f"query_id long, id long, score {score_type}")
     ranked = found.selectExpr("query_id", "cast(row_number() over (partition by query_id order by score desc, id) as int) as rank", "id", "score")

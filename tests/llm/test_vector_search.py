@@ -5,8 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from medmatch.llm import vector_blocks
 from medmatch.llm.exact_top_k import top_k_rows
+from medmatch.llm import vector_blocks
 from medmatch.llm.nearest_vectors import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, id string, rank string"
@@ -66,3 +66,19 @@ def test_blocks_are_never_broadcast(spark, vectors):
         found = search(table, table.where("vec_id % 20 = 0"))
         found.collect()
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cells_return_the_best_rows_of_all_their_parts(spark, monkeypatch):
+    """A cell that scores its vectors in many parts still returns k rows for each query."""
+    monkeypatch.setattr(vector_blocks, "ROWS_TOGETHER", 10)
+    sizes, in_cells = [], vector_blocks.in_cells
+
+    def counted(*args):
+        found = in_cells(*args)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(vector_blocks, "in_cells", counted)
+    rng = np.random.default_rng(3)
+    table = spark.createDataFrame([(i, rng.standard_normal(8).tolist()) for i in range(200)], "vec_id long, embedding array<double>")
+    assert nearest_vectors(table, table.where("vec_id % 20 = 0"), 5).count() == 50 and sizes == [50]
