@@ -536,7 +536,7 @@ def test_best_places_equal_a_full_sort():
     scores = rng.integers(-2, 9, (50, 200)) / 3.0 + rng.integers(-3, 4, (50, 200)) * 1e-16
     scores[0], scores[1, 4:] = -np.inf, -np.inf
     for k in (1, 3, 13, 200, 300):
-        row, column = blocked._best_places(scores, k)
+        row, column = blocked.best_places(scores, k)
         expected = np.argsort(-np.round(scores, 12), axis=1, kind="stable")[:, :k]
         assert (column.reshape(50, -1) == expected).all() and (row == np.repeat(np.arange(50), expected.shape[1])).all()
 
@@ -550,3 +550,16 @@ def test_places_need_one_sort_of_the_scores():
     reached = np.append([scores[ids == i][0] for i in wanted[:-1]], 2.0)
     expected = [((scores > r + 1e-12) | ((abs(scores - r) <= 1e-12) & (ids < w))).sum() for r, w in zip(reached, wanted)]
     assert blocked._numbers_ahead(scores, ids, reached, wanted).tolist() == expected
+
+
+def test_best_matches_above_a_threshold(spark):
+    """Of many close documents, only the k best leave the cell where they are scored; weak ones are not filled in."""
+    rows = [(d, f"t{t}", 1.0 + (d * t) % 5) for d in range(60) for t in range(d % 3, 9, 3)] + [(99, "alone", 1.0)]
+    weights = spark.createDataFrame(rows, "line_no long, term string, weight double")
+    pairs = {(r.q, r.d): r.score for r in similarity.top_k_cosine(weights, weights, 61, exclude_self=True).collect()}
+    want = []
+    for q in {q for q, _ in pairs}:
+        close = sorted((-round(s, 12), d) for (a, d), s in pairs.items() if a == q and s >= 0.6)
+        want += [(q, k + 1, d) for k, (_, d) in enumerate(close[:4])]
+    found = similarity.top_k_cosine(weights, weights, 4, exclude_self=True, min_score=0.6).collect()
+    assert sorted((r.q, r["rank"], r.d) for r in found) == sorted(want) and 99 not in {r.q for r in found}
