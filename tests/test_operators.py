@@ -487,6 +487,21 @@ def test_documents_are_copied_to_few_blocks():
     assert similarity.grid((0, 0), (0, 0), 12) == (1, 1)
 
 
+def test_large_tables_are_copied_to_fewer_than_twenty_blocks():
+    """What is shuffled is each document once for every block of the other side."""
+    orders = (1_500_000, 33_000_000)
+    assert sum(similarity.grid(orders, orders, 12)) < 20
+
+
+def test_best_places_need_no_full_sort_where_zeros_fill_them():
+    import numpy as np
+
+    scores = np.zeros(1000)
+    scores[[5, 700]], scores[0] = (0.25, 0.5), -np.inf
+    assert similarity._best_places(scores, 4).tolist() == [700, 5, 1, 2]
+    assert similarity._best_places(scores, 4, 0.3).tolist() == [700]
+
+
 def test_best_columns_equal_a_full_sort():
     import numpy as np
 
