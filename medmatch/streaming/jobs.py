@@ -34,14 +34,18 @@ from medmatch.sources.tables import read_table, table_path, write_table
 LINE_SCHEMA = "line_no long, line string"
 TEXT_SCHEMA = "text_id long, text string"
 
+# Bytes of new files that one micro-batch takes.  Every batch joins or scores its rows against whole stored tables, so many
+# small batches would read those again and again.
+BATCH_BYTES = 1_000_000_000
 
-def line_stream(spark: SparkSession, path: str, schema: str = LINE_SCHEMA, files_per_batch: int = 1) -> DataFrame:
+
+def line_stream(spark: SparkSession, path: str, schema: str = LINE_SCHEMA, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the rows of the Parquet files at ``path``.
 
     ``path`` is a folder that receives new files, or a single file; a single
     file is watched through its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if "://" not in path and os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)

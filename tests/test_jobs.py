@@ -254,6 +254,15 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small_dir, out_dir, job
     assert _rows(final, cols) == _rows(batch_job(spark, small_dir), cols)
 
 
+def test_small_new_files_are_taken_together(spark, small_dir, out_dir):
+    inbox = os.path.join(out_dir, "inbox")
+    os.makedirs(inbox)
+    _arrive(_split_source(spark, small_dir, "feedback_lines", os.path.join(out_dir, "staging"), 3), inbox, 3)
+    streaming.stream_ratings(spark, small_dir, out_dir=os.path.join(out_dir, "job"), source=inbox)
+    batches = os.listdir(os.path.join(out_dir, "job", "checkpoint", "commits"))
+    assert [b for b in batches if b.isdigit()] == ["0"]
+
+
 def test_resumed_stream_keeps_the_ids_of_known_doctors(spark, tmp_path):
     path = str(tmp_path / "dictionary")
     for keys, expected in ((["b", "d"], {"b": 0, "d": 1}), (["a", "b", "c", "d"], {"b": 0, "d": 1, "a": 2, "c": 3})):
